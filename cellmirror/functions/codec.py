@@ -92,17 +92,19 @@ def _strip_sign_bytes(h: Column) -> Column:
     return F.regexp_replace(h, "^(FF)+(?=[89A-F])", "")
 
 
-@F.pandas_udf(T.BinaryType())
-def _integral_decimal_bytes(values: pd.Series) -> pd.Series:
+def _integral_decimal_bytes(c: Column) -> Column:
     """Shortest two's-complement bytes of integral decimals wider than 64 bits."""
 
-    def one(v):
-        if v is None or (isinstance(v, float) and pd.isna(v)):
-            return None
-        n = int(v)
-        return n.to_bytes((n + (n < 0)).bit_length() // 8 + 1, "big", signed=True)
+    def shortest(values: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None or (isinstance(v, float) and pd.isna(v)):
+                return None
+            n = int(v)
+            return n.to_bytes((n + (n < 0)).bit_length() // 8 + 1, "big", signed=True)
 
-    return values.map(one)
+        return values.map(one)
+
+    return F.pandas_udf(shortest, T.BinaryType())(c)
 
 
 def decimal_bytes(c: Column, precision: int, scale: int) -> Column:
