@@ -80,13 +80,27 @@ def change_row_key(fields: Column, primary: Column) -> Column:
     return concat_values(key_fields)
 
 
+def named_cells(fields: Column) -> Column:
+    """``array<struct<qualifier, value>>`` with lower-cased field names, in array order."""
+    return F.transform(fields, lambda f: F.struct(F.lower(f["fieldname"]).alias("qualifier"), f["value"].alias("value")))
+
+
+def keep_last_names(cells: Column) -> Column:
+    """Drop cells whose name occurs again later in the array: the last one wins.
+
+    ``cells`` should be a column reference (not an expression) so it is
+    computed once.  Arrays without repeated names are returned as they are.
+    """
+    names = F.transform(cells, lambda c: c["qualifier"])
+    backwards = F.reverse(names)
+    n = F.size(cells)
+    deduped = F.filter(cells, lambda c, i: F.array_position(backwards, c["qualifier"]) == n - i)
+    return F.when(F.size(F.array_distinct(names)) == n, cells).otherwise(deduped)
+
+
 def last_cells(fields: Column) -> Column:
-    """``array<struct<qualifier, value>>`` with lower-cased names; a repeated name keeps its last field."""
-    cells = F.transform(fields, lambda f: F.struct(F.lower(f["fieldname"]).alias("qualifier"), f["value"].alias("value")))
-    return F.filter(
-        cells,
-        lambda c, i: ~F.exists(F.slice(cells, i + 2, F.greatest(F.size(cells), F.lit(1))), lambda d: d["qualifier"] == c["qualifier"]),
-    )
+    """Named cells of a field list; a repeated name keeps its last field."""
+    return keep_last_names(named_cells(fields))
 
 
 def complete(records: DataFrame) -> Column:
@@ -114,9 +128,18 @@ def to_mutations(records: DataFrame, image: int = 0) -> tuple[DataFrame, DataFra
     rows = filter_change_types(records)
     bad = rows.where(~complete(rows)).withColumn("reason", incomplete_reason())
     good = rows.where(complete(rows))
-    new_image = image_fields(F.col("fields"), F.col("record_type"), image)
-    old_image = image_fields(F.col("fields"), F.col("record_type"), 1 - image)
-    mutations = good.select(
+    imaged = good.select(
+        *POSITION,
+        "record_id",
+        "db",
+        "table_name",
+        "record_type",
+        "primary",
+        "timestamp",
+        image_fields(F.col("fields"), F.col("record_type"), image).alias("_new"),
+        F.when(F.col("record_type") == "update", image_fields(F.col("fields"), F.col("record_type"), 1 - image)).alias("_old"),
+    )
+    keyed = imaged.select(
         *POSITION,
         "record_id",
         seq_of(F.col("record_id")).alias("seq"),
@@ -125,11 +148,13 @@ def to_mutations(records: DataFrame, image: int = 0) -> tuple[DataFrame, DataFra
         F.lower("db").alias("namespace"),
         F.lower("table_name").alias("target"),
         F.col("record_type").alias("op"),
-        change_row_key(new_image, F.col("primary")).alias("row_key"),
-        F.when(F.col("record_type") == "update", change_row_key(old_image, F.col("primary"))).alias("old_key"),
-        last_cells(new_image).alias("cells"),
+        change_row_key(F.col("_new"), F.col("primary")).alias("row_key"),
+        change_row_key(F.col("_old"), F.col("primary")).alias("old_key"),
+        named_cells(F.col("_new")).alias("_cells"),
         commit_time(F.col("timestamp")).alias("committed_at"),
     )
+    cols = [c for c in keyed.columns if c not in ("_cells", "committed_at")]
+    mutations = keyed.select(*cols, keep_last_names(F.col("_cells")).alias("cells"), "committed_at")
     return mutations, bad
 
 

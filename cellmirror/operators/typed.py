@@ -49,8 +49,16 @@ def parse_cell(raw: Column, spec: TableSpec, name: str) -> Column:
     return parse_text_value(raw, col.data_type, col.column_type).cast(col.spark_type)
 
 
-def _image_key(cells_map: Column, spec: TableSpec) -> Column:
-    typed = {n.lower(): parse_cell(F.element_at(cells_map, n.lower()), spec, n) for n in spec.row_key_columns}
+def _key_value(fields: Column, name: str) -> Column:
+    """Raw value of the last field named ``name`` (case ignored) in a field list."""
+    named = F.filter(fields, lambda f: F.lower(f["fieldname"]) == name.lower())
+    return F.element_at(named, -1)["value"]
+
+
+def _image_key(fields: Column, spec: TableSpec) -> Column:
+    typed = {
+        n.lower(): parse_cell(F.when(F.size(fields) > 0, _key_value(fields, n)), spec, n) for n in spec.row_key_columns
+    }
     key = typed_row_key(spec, typed)
     if spec.keyless:
         return key
@@ -68,22 +76,32 @@ def typed_mutations(records: DataFrame, spec: TableSpec, image: int = 0) -> Data
     Output: ``seq, op, row_key, old_key, cells`` plus ``record_id``.
     """
     names = [c.name.lower() for c in spec.columns]
-    new_cells = ch.last_cells(ch.image_fields(F.col("fields"), F.col("record_type"), image))
-    old_cells = ch.last_cells(ch.image_fields(F.col("fields"), F.col("record_type"), 1 - image))
-    new_map = F.map_from_entries(new_cells)
-    old_map = F.map_from_entries(old_cells)
-    return records.select(
+    imaged = records.select(
+        *ch.POSITION,
+        "record_id",
+        "record_type",
+        "db",
+        "table_name",
+        "timestamp",
+        ch.image_fields(F.col("fields"), F.col("record_type"), image).alias("_new"),
+        F.when(
+            F.col("record_type") == "update", ch.image_fields(F.col("fields"), F.col("record_type"), 1 - image)
+        ).alias("_old"),
+    )
+    keyed = imaged.select(
         *ch.POSITION,
         "record_id",
         ch.seq_of(F.col("record_id")).alias("seq"),
         F.col("record_type").alias("op"),
-        _image_key(new_map, spec).alias("row_key"),
-        F.when(F.col("record_type") == "update", _image_key(old_map, spec)).alias("old_key"),
-        F.filter(new_cells, lambda c: c["qualifier"].isin(*names)).alias("cells"),
+        _image_key(F.col("_new"), spec).alias("row_key"),
+        F.when(F.col("_old").isNotNull(), _image_key(F.col("_old"), spec)).alias("old_key"),
+        F.filter(ch.named_cells(F.col("_new")), lambda c: c["qualifier"].isin(*names)).alias("_cells"),
         ch.commit_time(F.col("timestamp")).alias("committed_at"),
         F.lower("db").alias("namespace"),
         F.lower("table_name").alias("target"),
     )
+    cols = [c for c in keyed.columns if c != "_cells"]
+    return keyed.select(*cols, ch.keep_last_names(F.col("_cells")).alias("cells"))
 
 
 def pivot_state(state: DataFrame, spec: TableSpec, keys: Sequence[str] = ("row_key",)) -> DataFrame:
