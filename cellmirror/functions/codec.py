@@ -32,8 +32,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_FF = F.unhex(F.lit("FF"))
-_00 = F.unhex(F.lit("00"))
+def _byte_ff() -> Column:
+    return F.unhex(F.lit("FF"))
+def _byte_00() -> Column:
+    return F.unhex(F.lit("00"))
 
 
 def _hex16(c: Column) -> Column:
@@ -58,7 +60,7 @@ def utf8_bytes(c: Column) -> Column:
 
 
 def bool_bytes(c: Column) -> Column:
-    return F.when(c, _FF).when(~c, _00)
+    return F.when(c, _byte_ff()).when(~c, _byte_00())
 
 
 def double_bytes(c: Column) -> Column:
@@ -185,7 +187,7 @@ def bytes_to_float(v: Column) -> Column:
 
 
 def bytes_to_bool(v: Column) -> Column:
-    return F.when(v == _FF, F.lit(True)).when(v == _00, F.lit(False))
+    return F.when(v == _byte_ff(), F.lit(True)).when(v == _byte_00(), F.lit(False))
 
 
 def bytes_to_text(v: Column) -> Column:

@@ -23,7 +23,8 @@ ROW_CHANGE_TYPES = ("insert", "update", "delete")
 PUT_TYPES = ("insert", "update")
 POSITION = ["kafka_partition", "kafka_offset"]
 
-_EMPTY = F.unhex(F.lit(""))
+def _no_bytes() -> Column:
+    return F.unhex(F.lit(""))
 
 
 def distinct_messages(records: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def has_named_key(primary: Column) -> Column:
 
 def concat_values(fields: Column) -> Column:
     """Concatenation of the fields' raw values, in array order, no separator."""
-    return F.aggregate(fields, _EMPTY, lambda acc, f: F.concat(acc, F.coalesce(f["value"], _EMPTY)))
+    return F.aggregate(fields, _no_bytes(), lambda acc, f: F.concat(acc, F.coalesce(f["value"], _no_bytes())))
 
 
 def change_row_key(fields: Column, primary: Column) -> Column:

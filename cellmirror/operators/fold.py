@@ -46,6 +46,7 @@ def resolve(events: DataFrame, row_keys: Sequence[str], version: str = "seq") ->
     folding the full history.
     """
     keys = list(row_keys)
+    value_type = events.schema["value"].dataType
     is_put = F.col("kind") == PUT
     per_cell = events.groupBy(*keys, "qualifier").agg(
         F.max(F.when(is_put, F.struct(F.col(version).alias("v"), F.col("value").alias("value")))).alias("last_put"),
@@ -63,11 +64,11 @@ def resolve(events: DataFrame, row_keys: Sequence[str], version: str = "seq") ->
         F.when(live, F.struct(F.lit(PUT).alias("kind"), F.col("last_put.v").alias("v"), F.col("last_put.value").alias("value"))),
         F.when(
             F.col("qualifier").isNull() & F.col("row_deleted").isNotNull(),
-            F.struct(F.lit(DELETE_ROW).alias("kind"), F.col("row_deleted").alias("v"), F.lit(None).cast("binary").alias("value")),
+            F.struct(F.lit(DELETE_ROW).alias("kind"), F.col("row_deleted").alias("v"), F.lit(None).cast(value_type).alias("value")),
         ),
         F.when(
             F.col("qualifier").isNotNull() & newer_cell_mark & ~live,
-            F.struct(F.lit(DELETE_CELL).alias("kind"), F.col("cell_deleted").alias("v"), F.lit(None).cast("binary").alias("value")),
+            F.struct(F.lit(DELETE_CELL).alias("kind"), F.col("cell_deleted").alias("v"), F.lit(None).cast(value_type).alias("value")),
         ),
     )
     out = masked.select(*keys, "qualifier", F.inline(F.filter(entries, lambda e: e.isNotNull())))
@@ -78,8 +79,3 @@ def live_cells(events: DataFrame, row_keys: Sequence[str], version: str = "seq")
     """Live cells only: ``row_keys, qualifier, value, version``."""
     state = resolve(events, row_keys, version)
     return state.where(F.col("kind") == PUT).drop("kind")
-
-
-def state_as_events(state: DataFrame) -> DataFrame:
-    """A saved compacted state is itself a valid set of events."""
-    return state

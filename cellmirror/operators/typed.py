@@ -20,12 +20,13 @@ from cellmirror.operators import changes as ch
 from cellmirror.operators.fold import DELETE_ROW, PUT, resolve
 from cellmirror.sources.catalog import TableSpec
 
-_EMPTY = F.unhex(F.lit(""))
+def _no_bytes() -> Column:
+    return F.unhex(F.lit(""))
 
 
 def row_key_of(parts: Sequence[Column]) -> Column:
     """Separator-free key: the parts' bytes concatenated, NULL parts skipped."""
-    return F.concat(*[F.coalesce(p, _EMPTY) for p in parts]) if parts else _EMPTY
+    return F.concat(*[F.coalesce(p, _no_bytes()) for p in parts]) if parts else _no_bytes()
 
 
 def length_prefixed_key(parts: Sequence[Column]) -> Column:
@@ -34,7 +35,7 @@ def length_prefixed_key(parts: Sequence[Column]) -> Column:
         F.when(p.isNull(), F.unhex(F.lit("FFFFFFFF"))).otherwise(F.concat(codec.int_bytes(F.octet_length(p)), p))
         for p in parts
     ]
-    return F.concat(*framed) if framed else _EMPTY
+    return F.concat(*framed) if framed else _no_bytes()
 
 
 def typed_row_key(spec: TableSpec, columns: dict[str, Column] | None = None, length_prefixed: bool = False) -> Column:
