@@ -35,7 +35,7 @@ keys AS (
 cells AS (
   SELECT p, o, any_value(record_id) AS record_id, any_value(seq) AS seq, any_value(op) AS op,
          any_value(db) AS db, any_value(table_name) AS table_name, any_value(ns) AS ns, any_value(tbl) AS tbl,
-         lower(fld.fieldname) AS q, arg_max(fld.value, i) AS v
+         lower(fld.fieldname) AS q, arg_max_null(fld.value, i) AS v
   FROM img WHERE image = 0 GROUP BY p, o, q
 ),
 msgs AS (
@@ -61,7 +61,7 @@ dels AS (
 ),
 d AS (SELECT ns, tbl, rk, max(seq) AS d FROM dels GROUP BY ALL),
 live AS (
-  SELECT puts.ns, puts.tbl, puts.rk, q, arg_max(v, seq) AS v, max(seq) AS seq
+  SELECT puts.ns, puts.tbl, puts.rk, q, arg_max_null(v, seq) AS v, max(seq) AS seq
   FROM puts LEFT JOIN d USING (ns, tbl, rk)
   WHERE d.d IS NULL OR puts.seq > d.d
   GROUP BY ALL
@@ -195,19 +195,19 @@ unmasked AS (
   LEFT JOIN df ON df.row_key = puts.row_key AND df.family = puts.family
   WHERE (dc.t IS NULL OR dc.t < puts.cell_ts) AND (df.t IS NULL OR df.t < puts.cell_ts)
 )
-SELECT row_key, qualifier, arg_max(value, cell_ts) AS value, max(cell_ts) AS cell_ts FROM unmasked GROUP BY ALL
+SELECT row_key, qualifier, arg_max_null(value, cell_ts) AS value, max(cell_ts) AS cell_ts FROM unmasked GROUP BY ALL
 """
 
 KEYED_RANGE_SCAN = (
     KEYED_SCAN.replace("'accounts'", "'legacyimport'")
-    .replace("SELECT row_key, qualifier, arg_max(value, cell_ts) AS value, max(cell_ts) AS cell_ts",
-             "SELECT row_key, qualifier, arg_max(value, cell_ts) AS value")
+    .replace("SELECT row_key, qualifier, arg_max_null(value, cell_ts) AS value, max(cell_ts) AS cell_ts",
+             "SELECT row_key, qualifier, arg_max_null(value, cell_ts) AS value")
     .replace("FROM unmasked GROUP BY ALL", "FROM unmasked WHERE row_key >= '1'::BLOB AND row_key < '2'::BLOB GROUP BY ALL")
 )
 
 KEYED_GET = (
-    KEYED_SCAN.replace("SELECT row_key, qualifier, arg_max(value, cell_ts) AS value, max(cell_ts) AS cell_ts",
-                       "SELECT qualifier, arg_max(value, cell_ts) AS value")
+    KEYED_SCAN.replace("SELECT row_key, qualifier, arg_max_null(value, cell_ts) AS value, max(cell_ts) AS cell_ts",
+                       "SELECT qualifier, arg_max_null(value, cell_ts) AS value")
     .replace("FROM unmasked GROUP BY ALL", "FROM unmasked WHERE row_key = unhex('000000E8990A4601') GROUP BY ALL")
 )
 
@@ -269,7 +269,7 @@ _ACCOUNT_KEY = """
 k{n} AS (
   SELECT p, o, TRY_CAST(TRY(decode(v)) AS BIGINT) AS acct
   FROM (
-    SELECT p, o, arg_max(fld.value, i) AS v
+    SELECT p, o, arg_max_null(fld.value, i) AS v
     FROM img WHERE image = {n} AND ns = 'crm' AND tbl = 'accounts' AND lower(fld.fieldname) = 'account_id'
     GROUP BY p, o
   )
@@ -301,7 +301,7 @@ dels AS (
 ),
 d AS (SELECT k, max(seq) AS d FROM dels GROUP BY k),
 live AS (
-  SELECT puts.k, q, arg_max(v, seq) AS v FROM puts LEFT JOIN d USING (k)
+  SELECT puts.k, q, arg_max_null(v, seq) AS v FROM puts LEFT JOIN d USING (k)
   WHERE d.d IS NULL OR puts.seq > d.d GROUP BY ALL
 ),
 typed AS (
