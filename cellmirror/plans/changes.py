@@ -264,25 +264,59 @@ def row_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Validity intervals of each crm.accounts row's balance."""
-    m = _account_mutations(_records(spark, folder)).where(F.col("seq").isNotNull())
+    """Validity intervals of each crm.accounts row's balance.
+
+    The balance after a mutation is the row's state as the fold would give
+    it: the newest balance put after the row's last delete, where deletes
+    include key-changing updates that moved this key away.
+    """
+    recs = _records(spark, folder)
+    m = _account_mutations(recs).where(F.col("seq").isNotNull())
+    moved = (
+        mutations(recs)
+        .where((F.col("namespace") == "crm") & (F.col("target") == "accounts") & (F.col("op") == "update"))
+        .where(F.col("old_key") != F.col("row_key"))
+        .select(F.col("old_key").alias("row_key"), "seq")
+        .where(F.col("seq").isNotNull())
+        .distinct()
+    )
     balance = F.filter("cells", lambda c: c["qualifier"] == "balance")
-    m = m.withColumn("_bal", F.when(F.col("op").isin(*ch.PUT_TYPES) & (F.size(balance) > 0), F.struct(F.col("seq"), balance[F.size(balance) - 1]["value"].alias("v"))))
-    m = m.withColumn("_del", F.when(F.col("op") == "delete", F.col("seq")))
-    scanned = ordered.running(
-        m,
-        ["row_key"],
-        ["seq"],
-        {"_last_bal": ("max", F.col("_bal")), "_last_del": ("max", F.col("_del"))},
+    real = m.select(
+        "row_key",
+        "seq",
+        "record_id",
+        "op",
+        "committed_at",
+        F.when(
+            F.col("op").isin(*ch.PUT_TYPES) & (F.size(balance) > 0),
+            F.struct(F.col("seq").alias("seq"), F.element_at(balance, -1)["value"].alias("v")),
+        ).alias("_bal"),
+        F.when(F.col("op") == "delete", F.col("seq")).alias("_del"),
+        F.lit(True).alias("_real"),
     )
-    scanned = ordered.running(
-        scanned, ["row_key"], ["seq"], {"_next": ("next", F.col("committed_at"))}
+    marks = moved.select(
+        "row_key",
+        "seq",
+        F.lit(None).cast("string").alias("record_id"),
+        F.lit("delete").alias("op"),
+        F.lit(None).cast("timestamp").alias("committed_at"),
+        F.lit(None).cast(real.schema["_bal"].dataType).alias("_bal"),
+        F.col("seq").alias("_del"),
+        F.lit(False).alias("_real"),
     )
+    # a key-change delete and a put of the same row at one seq: the delete sorts first
+    state = ordered.running(
+        real.unionByName(marks).withColumn("_rank", F.col("_real").cast("int")),
+        ["row_key"],
+        ["seq", "_rank"],
+        {"_last_bal": ("max", F.col("_bal")), "_last_del": ("max", F.col("_del"))},
+    ).where("_real")
+    nexts = ordered.running(state, ["row_key"], ["seq"], {"_next": ("next", F.col("committed_at"))})
     value = F.when(
         F.col("_last_bal").isNotNull() & (F.col("_last_del").isNull() | (F.col("_last_bal.seq") > F.col("_last_del"))),
         F.col("_last_bal.v"),
     )
-    return scanned.where(F.col("op").isin(*ch.PUT_TYPES)).select(
+    return nexts.where(F.col("op").isin(*ch.PUT_TYPES)).select(
         "row_key",
         "record_id",
         F.col("committed_at").alias("valid_from"),

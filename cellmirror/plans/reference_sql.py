@@ -321,7 +321,49 @@ FROM ids LEFT JOIN typed t ON t.k = ids.k LEFT JOIN snap s ON s.account_id = ids
 """
 )
 
+CHANGE_HISTORY_INTERVALS = f"""
+WITH {_FIELDS},
+acc AS (
+  SELECT DISTINCT record_id, seq, op, row_key, CAST(ts AS BIGINT) AS t
+  FROM muts WHERE ns = 'crm' AND tbl = 'accounts' AND seq IS NOT NULL
+),
+bal AS (
+  SELECT DISTINCT c.record_id, c.seq, m.row_key, c.v
+  FROM cells c JOIN muts m ON m.p = c.p AND m.o = c.o
+  WHERE c.ns = 'crm' AND c.tbl = 'accounts' AND c.q = 'balance' AND c.op IN ('insert', 'update') AND c.seq IS NOT NULL
+),
+dels AS (
+  SELECT row_key AS rk, seq FROM muts WHERE ns = 'crm' AND tbl = 'accounts' AND op = 'delete'
+  UNION ALL
+  SELECT old_key, seq FROM muts WHERE ns = 'crm' AND tbl = 'accounts' AND op = 'update' AND old_key <> row_key
+),
+r AS (
+  SELECT a.*, lead(t) OVER (PARTITION BY row_key ORDER BY seq) AS next_t,
+         (SELECT max(seq) FROM dels d WHERE d.rk = a.row_key AND d.seq <= a.seq) AS last_del,
+         (SELECT arg_max(b.v, b.seq) FROM bal b WHERE b.row_key = a.row_key AND b.seq <= a.seq) AS bal_v,
+         (SELECT max(b.seq) FROM bal b WHERE b.row_key = a.row_key AND b.seq <= a.seq) AS bal_seq
+  FROM acc a
+)
+SELECT row_key, record_id, to_timestamp(t) AS valid_from, to_timestamp(next_t) AS valid_to,
+       CASE WHEN bal_seq IS NOT NULL AND (last_del IS NULL OR bal_seq > last_del) THEN bal_v END AS balance
+FROM r WHERE op IN ('insert', 'update')
+"""
+
+HEARTBEAT_GAPS = """
+WITH t AS (
+  SELECT DISTINCT instance, TRY_CAST("timestamp" AS BIGINT) AS t FROM change_records
+  WHERE record_type = 'heartbeat' AND TRY_CAST("timestamp" AS BIGINT) IS NOT NULL
+),
+g AS (SELECT instance, t AS s, lead(t) OVER (PARTITION BY instance ORDER BY t) AS e FROM t),
+gaps AS (SELECT instance, s, e, e - s AS gap FROM g WHERE e IS NOT NULL),
+m AS (SELECT instance, quantile_disc(gap, 0.5) AS m FROM gaps GROUP BY instance)
+SELECT instance, to_timestamp(s) AS gap_start, to_timestamp(e) AS gap_end, gap AS gap_s
+FROM gaps JOIN m USING (instance) WHERE gap > 3 * m
+"""
+
 QUERIES = {
+    "change_history_intervals": CHANGE_HISTORY_INTERVALS,
+    "heartbeat_gaps": HEARTBEAT_GAPS,
     "replica_state": REPLICA_STATE,
     "apply_changes": APPLY_CHANGES,
     "replica_state_as_of": REPLICA_STATE_AS_OF,
