@@ -361,7 +361,245 @@ SELECT instance, to_timestamp(s) AS gap_start, to_timestamp(e) AS gap_end, gap A
 FROM gaps JOIN m USING (instance) WHERE gap > 3 * m
 """
 
+
+def _enc(col: str, kind: str) -> str:
+    """DuckDB expression for the stored bytes of ``col`` of source type ``kind``."""
+    be = f"lpad(to_hex(CAST({col} AS BIGINT)), 16, '0')"
+    if kind == "bigint":
+        return f"unhex({be})"
+    if kind == "int":
+        return f"unhex(right({be}, 8))"
+    if kind == "tinyint":
+        return f"unhex(right({be}, 4))"
+    if kind == "smallint":
+        return f"encode(CAST({col} AS VARCHAR))"
+    if kind.startswith("decimal"):
+        scale = int(kind.split(",")[1].rstrip(")"))
+        u = f"CAST({col} * {10 ** scale} AS BIGINT)"
+        widths = " ".join(
+            f"WHEN {u} BETWEEN {-(1 << (8 * k - 1))} AND {(1 << (8 * k - 1)) - 1} THEN {2 * k}" for k in range(1, 8)
+        )
+        return f"unhex('{scale:08X}' || right({be.replace(col, f'{col} * {10 ** scale}')}, CASE {widths} ELSE 16 END))"
+    if kind in ("double", "float"):
+        return f"CAST(CAST({col} AS {kind.upper()}) AS BIT)::BLOB"
+    if kind == "boolean":
+        return f"CASE WHEN {col} THEN unhex('FF') WHEN NOT {col} THEN unhex('00') END"
+    if kind == "date":
+        return f"encode(strftime({col}, '%Y-%m-%d'))"
+    if kind == "timestamp":
+        return f"encode(regexp_replace(strftime({col}, '%Y-%m-%d %H:%M:%S.%f'), '0{{1,5}}$', ''))"
+    if kind == "binary":
+        return col
+    return f"encode({col})"
+
+
+ACCOUNT_COLUMNS = [
+    ("account_id", "bigint"), ("account_code", "string"), ("display_name", "string"), ("region_code", "int"),
+    ("tier", "tinyint"), ("priority", "smallint"), ("credit_limit", "decimal(12,2)"), ("balance", "double"),
+    ("score", "float"), ("is_active", "boolean"), ("opened_on", "date"), ("updated_at", "timestamp"),
+    ("avatar_hash", "binary"), ("note", "string"),
+]
+CONTACT_COLUMNS = [
+    ("contact_no", "int"), ("account_id", "bigint"), ("full_name", "string"), ("email", "string"),
+    ("phone", "string"), ("channel", "string"), ("created_at", "timestamp"), ("remark", "string"),
+]
+AUDIT_COLUMNS = [("actor", "string"), ("action", "string"), ("account_id", "bigint"), ("happened_at", "timestamp"), ("detail", "string")]
+
+
+def _key(cols) -> str:
+    return " || ".join(f"coalesce({_enc(c, k)}, ''::BLOB)" for c, k in cols)
+
+
+def _prefixed_key(cols) -> str:
+    parts = [
+        f"CASE WHEN {c} IS NULL THEN unhex('FFFFFFFF') ELSE unhex(right(lpad(to_hex(octet_length({_enc(c, k)})), 16, '0'), 8)) || {_enc(c, k)} END"
+        for c, k in cols
+    ]
+    return " || ".join(parts)
+
+
+def _cells(table: str, cols, key_expr: str) -> str:
+    unions = " UNION ALL ".join(
+        f"SELECT {key_expr} AS row_key, '{c}' AS qualifier, {_enc(c, k)} AS value FROM {table}" for c, k in cols
+    )
+    return unions
+
+
+ENCODE_COLUMNS = "SELECT account_id, " + ", ".join(f"{_enc(c, k)} AS {c}_b" for c, k in ACCOUNT_COLUMNS) + " FROM crm_accounts"
+
+ROWS_TO_CELLS = " UNION ALL ".join(
+    f"SELECT account_id, 'properties' AS family, '{c}' AS qualifier, {_enc(c, k)} AS value FROM crm_accounts"
+    for c, k in ACCOUNT_COLUMNS
+)
+
+SNAPSHOT_ROW_KEY = f"SELECT contact_no, account_id, {_key(CONTACT_COLUMNS[:2])} AS row_key FROM crm_contacts"
+
+KEYLESS_ROW_KEY = f"SELECT {_key(AUDIT_COLUMNS)} AS row_key, count(*) AS n_rows FROM crm_audit_trail GROUP BY 1"
+
+LENGTH_PREFIXED_ROW_KEY = f"SELECT {_prefixed_key(AUDIT_COLUMNS)} AS row_key, count(*) AS n_rows FROM crm_audit_trail GROUP BY 1"
+
+ROW_KEY_COLLISIONS = f"""
+SELECT {_key(AUDIT_COLUMNS)} AS row_key, count(*) AS n_distinct
+FROM (SELECT DISTINCT * FROM crm_audit_trail) GROUP BY 1 HAVING count(*) >= 2
+"""
+
+SNAPSHOT_COUNT_CHECK = f"""
+SELECT 'crm' AS namespace, 'accounts' AS table_name, count(*) AS n_source, count(DISTINCT {_key(ACCOUNT_COLUMNS[:1])}) AS n_target,
+       count(*) - count(DISTINCT {_key(ACCOUNT_COLUMNS[:1])}) AS n_collapsed FROM crm_accounts
+UNION ALL
+SELECT 'crm', 'contacts', count(*), count(DISTINCT {_key(CONTACT_COLUMNS[:2])}),
+       count(*) - count(DISTINCT {_key(CONTACT_COLUMNS[:2])}) FROM crm_contacts
+UNION ALL
+SELECT 'crm', 'audit_trail', count(*), count(DISTINCT {_key(AUDIT_COLUMNS)}),
+       count(*) - count(DISTINCT {_key(AUDIT_COLUMNS)}) FROM crm_audit_trail
+"""
+
+RECONCILE_SOURCE_VS_REPLICA = f"""
+WITH src AS (
+  SELECT * FROM ({_cells("crm_accounts", ACCOUNT_COLUMNS, _enc("account_id", "bigint"))}) WHERE value IS NOT NULL
+),
+rep AS ({KEYED_SCAN}),
+both_sides AS (
+  SELECT coalesce(s.row_key, r.row_key) AS row_key, s.value AS sv, r.value AS rv, s.qualifier IS NOT NULL AS in_s,
+         r.qualifier IS NOT NULL AS in_r
+  FROM src s FULL OUTER JOIN rep r ON s.row_key = r.row_key AND s.qualifier = r.qualifier
+),
+per_row AS (
+  SELECT row_key, count(*) FILTER (WHERE in_s) AS n_s, count(*) FILTER (WHERE in_r) AS n_r,
+         count(*) FILTER (WHERE NOT in_s OR NOT in_r OR sv IS DISTINCT FROM rv) AS n_diff
+  FROM both_sides GROUP BY row_key
+)
+SELECT row_key,
+       CASE WHEN octet_length(row_key) = 8 THEN CAST(('0x' || hex(row_key)) AS UBIGINT)::BIGINT END AS account_id,
+       CASE WHEN n_r = 0 THEN 'missing' WHEN n_s = 0 THEN 'extra' ELSE 'differs' END AS status,
+       CAST(n_diff AS INTEGER) AS n_diff
+FROM per_row WHERE n_diff > 0
+"""
+
+_LIVE_ALL = """
+live_all AS (
+  WITH c AS (
+    SELECT lower(namespace) AS ns, lower(table_name) AS tbl, row_key, family, qualifier, cell_ts, cell_type, value
+    FROM replica_cells
+  ),
+  dc AS (SELECT ns, tbl, row_key, family, qualifier, max(cell_ts) AS t FROM c WHERE cell_type = 'DeleteColumn' GROUP BY ALL),
+  df AS (SELECT ns, tbl, row_key, family, max(cell_ts) AS t FROM c WHERE cell_type = 'DeleteFamily' GROUP BY ALL),
+  unmasked AS (
+    SELECT c.* FROM c
+    LEFT JOIN dc ON dc.ns = c.ns AND dc.tbl = c.tbl AND dc.row_key = c.row_key AND dc.family = c.family AND dc.qualifier = c.qualifier
+    LEFT JOIN df ON df.ns = c.ns AND df.tbl = c.tbl AND df.row_key = c.row_key AND df.family = c.family
+    WHERE c.cell_type = 'Put' AND (dc.t IS NULL OR dc.t < c.cell_ts) AND (df.t IS NULL OR df.t < c.cell_ts)
+  )
+  SELECT ns, tbl, row_key, family, qualifier, arg_max_null(value, cell_ts) AS value FROM unmasked GROUP BY ALL
+)
+"""
+
+KEYED_MULTI_GET = (
+    "WITH "
+    + _LIVE_ALL
+    + """
+SELECT r.request_id, r.key_pos, l.qualifier IS NOT NULL AS found, l.qualifier, l.value
+FROM lookup_requests r
+LEFT JOIN live_all l ON l.ns = lower(r.namespace) AND l.tbl = lower(r.table_name) AND l.row_key = r.row_key
+"""
+)
+
+KEYED_DELETE = f"""
+WITH {_FIELDS}, {_LIVE_ALL}
+SELECT row_key, qualifier, value FROM live_all
+WHERE ns = 'crm' AND tbl = 'legacyimport'
+  AND row_key NOT IN (SELECT row_key FROM muts WHERE ns = 'crm' AND tbl = 'legacyimport' AND op = 'delete')
+"""
+
+KEYED_UPSERT = f"""
+WITH {_FIELDS}, {_LIVE_ALL},
+puts AS (
+  SELECT m.row_key, c.q AS qualifier, arg_max_null(c.v, c.seq) AS value
+  FROM cells c JOIN muts m ON m.p = c.p AND m.o = c.o
+  WHERE m.ns = 'crm' AND m.tbl = 'legacyimport' AND m.op IN ('insert', 'update')
+  GROUP BY ALL
+),
+state AS (SELECT row_key, qualifier, value FROM live_all WHERE ns = 'crm' AND tbl = 'legacyimport')
+SELECT * FROM puts
+UNION ALL
+SELECT s.* FROM state s WHERE NOT EXISTS (SELECT 1 FROM puts p WHERE p.row_key = s.row_key AND p.qualifier = s.qualifier)
+"""
+
+VALIDATE_CHANGE_RECORDS = """
+WITH r AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, record_id, record_type, db, table_name, "primary", fields
+  FROM change_records
+),
+x AS (
+  SELECT *, coalesce(regexp_matches("primary", '\\S'), false) AS named,
+         list_transform(fields, lambda f: lower(f.fieldname)) AS names
+  FROM r
+),
+y AS (
+  SELECT *, coalesce(list_max(list_transform(list_distinct(names), lambda n: len(list_filter(names, lambda m: m = n)))), 0) AS most
+  FROM x
+),
+checks AS (
+  SELECT kafka_partition, kafka_offset, record_id, list_sort(list_filter([
+      CASE WHEN lower(record_type) IN ('insert', 'update', 'delete') AND record_type NOT IN ('insert', 'update', 'delete') THEN 'type_case' END,
+      CASE WHEN db IS NULL THEN 'null_db' END,
+      CASE WHEN table_name IS NULL THEN 'null_table' END,
+      CASE WHEN fields IS NULL THEN 'null_fields' END,
+      CASE WHEN "primary" IS NOT NULL AND NOT named THEN 'blank_primary' END,
+      CASE WHEN named AND fields IS NOT NULL AND NOT coalesce(list_bool_or(list_transform(fields, lambda f: coalesce(f.isPrimary, false))), false) THEN 'no_key_field' END,
+      CASE WHEN most > (CASE WHEN record_type = 'update' THEN 2 ELSE 1 END) THEN 'repeated_field' END,
+      CASE WHEN record_type = 'update' AND len(fields) % 2 = 1 THEN 'odd_update' END
+  ], lambda c: c IS NOT NULL)) AS issues
+  FROM y
+)
+SELECT * FROM checks WHERE len(issues) > 0
+"""
+
+SCHEMA_DRIFT_REPORT = """
+WITH r AS (
+  SELECT * FROM change_records
+  WHERE record_type IN ('insert', 'update', 'delete') AND db IS NOT NULL AND table_name IS NOT NULL AND fields IS NOT NULL
+),
+f AS (
+  SELECT lower(db) AS ns, lower(table_name) AS tbl, record_id, to_timestamp(TRY_CAST("timestamp" AS BIGINT)) AS t,
+         unnest(fields) AS fld
+  FROM r
+),
+g AS (SELECT ns, tbl, record_id, t, lower(fld.fieldname) AS col, lower(fld.type) AS typ FROM f),
+cat AS (
+  SELECT lower(table_schema) AS ns, lower(table_name) AS tbl, lower(column_name) AS col, lower(data_type) AS dt
+  FROM src_catalog_columns
+),
+tabs AS (SELECT DISTINCT ns, tbl FROM cat),
+j AS (
+  SELECT g.*, t2.ns IS NOT NULL AS known, c.dt FROM g
+  LEFT JOIN tabs t2 ON t2.ns = g.ns AND t2.tbl = g.tbl
+  LEFT JOIN cat c ON c.ns = g.ns AND c.tbl = g.tbl AND c.col = g.col
+),
+iss AS (
+  SELECT *, CASE WHEN NOT known THEN 'unknown_table' WHEN dt IS NULL THEN 'unknown_column'
+                 WHEN typ IS DISTINCT FROM dt THEN 'type_mismatch' END AS issue
+  FROM j
+)
+SELECT ns AS namespace, tbl AS table_name, col AS column_name, issue, count(DISTINCT record_id) AS n_records,
+       min(t) AS first_seen
+FROM iss WHERE issue IS NOT NULL GROUP BY ALL
+"""
+
 QUERIES = {
+    "keyed_multi_get": KEYED_MULTI_GET,
+    "keyed_delete": KEYED_DELETE,
+    "keyed_upsert": KEYED_UPSERT,
+    "validate_change_records": VALIDATE_CHANGE_RECORDS,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT,
+    "encode_columns": ENCODE_COLUMNS,
+    "rows_to_cells": ROWS_TO_CELLS,
+    "snapshot_row_key": SNAPSHOT_ROW_KEY,
+    "keyless_row_key": KEYLESS_ROW_KEY,
+    "length_prefixed_row_key": LENGTH_PREFIXED_ROW_KEY,
+    "row_key_collisions": ROW_KEY_COLLISIONS,
+    "snapshot_count_check": SNAPSHOT_COUNT_CHECK,
+    "reconcile_source_vs_replica": RECONCILE_SOURCE_VS_REPLICA,
     "change_history_intervals": CHANGE_HISTORY_INTERVALS,
     "heartbeat_gaps": HEARTBEAT_GAPS,
     "replica_state": REPLICA_STATE,
