@@ -166,42 +166,83 @@ def explode_cells(mutations: DataFrame) -> DataFrame:
     )
 
 
-def mutation_events(mutations: DataFrame) -> DataFrame:
-    """Events for the state fold: puts per cell and row deletes.
+# a row marker outranks every field position of its own record
+MARKER_POS = 1 << 30
 
-    An update whose old image has another key also deletes the old key at the
-    same ``seq``, so a key change does not leave the old row behind.
-    Output: ``namespace, table_name, row_key, qualifier, value, kind, seq``
-    with ``kind`` in ``put`` / ``delete_row``.
+
+def _events_from(rows: DataFrame, items: str, image: int | None, name: Column, value: Column) -> DataFrame:
+    """Explode per-record ``items`` into fold events without higher-order functions.
+
+    ``rows`` has ``namespace, table_name, seq, op, row_key, old_key`` and the
+    array column ``items``.  Puts come from the items (when ``image`` is given,
+    only those of that image of an update); a delete adds a row marker, and an
+    update whose old key differs adds a marker on the old key.  Each event's
+    ``pos`` (its position in the record) breaks ties within one ``seq``, so the
+    last field of a repeated name wins.
     """
-    m = mutations.where(F.col("seq").isNotNull() & F.col("row_key").isNotNull())
+    ex = rows.where(F.col("seq").isNotNull() & F.col("row_key").isNotNull()).select(
+        "namespace", "table_name", "seq", "op", "row_key", "old_key", F.posexplode_outer(items).alias("pos", "it")
+    )
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    in_image = F.lit(True) if image is None else ((F.col("op") != "update") | (F.col("pos") % 2 == image))
 
-    def event(key: Column, qualifier: Column, value: Column, kind: str) -> Column:
+    def event(key: Column, qualifier: Column, val: Column, kind: str, pos: Column) -> Column:
         return F.struct(
             key.alias("row_key"),
             qualifier.cast("string").alias("qualifier"),
-            value.cast("binary").alias("value"),
+            val.cast("binary").alias("value"),
             F.lit(kind).alias("kind"),
+            pos.cast("int").alias("pos"),
         )
 
-    deletes = F.array(
-        F.when(F.col("op") == "delete", event(F.col("row_key"), F.lit(None), F.lit(None), "delete_row")),
+    marker = F.lit(MARKER_POS)
+    events = F.array(
         F.when(
-            (F.col("op") == "update") & (F.col("old_key") != F.col("row_key")),
-            event(F.col("old_key"), F.lit(None), F.lit(None), "delete_row"),
+            F.col("op").isin(*PUT_TYPES) & F.col("it").isNotNull() & in_image & name.isNotNull(),
+            event(F.col("row_key"), name, value, "put", F.col("pos")),
         ),
-    )
-    puts = F.when(
-        F.col("op").isin(*PUT_TYPES),
-        F.transform(
-            F.filter("cells", lambda c: c["qualifier"].isNotNull()),
-            lambda c: event(F.col("row_key"), c["qualifier"], c["value"], "put"),
+        F.when((F.col("op") == "delete") & first, event(F.col("row_key"), F.lit(None), F.lit(None), "delete_row", marker)),
+        F.when(
+            (F.col("op") == "update") & first & (F.col("old_key") != F.col("row_key")),
+            event(F.col("old_key"), F.lit(None), F.lit(None), "delete_row", marker),
         ),
-    ).otherwise(F.array())
-    all_events = F.filter(F.concat(deletes, puts), lambda e: e.isNotNull())
-    return m.select(
-        F.col("namespace"),
-        F.col("target").alias("table_name"),
-        "seq",
-        F.inline(all_events),
-    ).select("namespace", "table_name", "row_key", "qualifier", "value", "kind", "seq")
+    )
+    out = ex.select("namespace", "table_name", "seq", F.explode(events).alias("e")).where(F.col("e").isNotNull())
+    return out.select("namespace", "table_name", "e.row_key", "e.qualifier", "e.value", "e.kind", "seq", "e.pos")
+
+
+def mutation_events(mutations: DataFrame) -> DataFrame:
+    """Events for the state fold from record-level mutations: puts per cell and row deletes.
+
+    An update whose old image has another key also deletes the old key at the
+    same ``seq``, so a key change does not leave the old row behind.
+    Output: ``namespace, table_name, row_key, qualifier, value, kind, seq, pos``
+    with ``kind`` in ``put`` / ``delete_row``.
+    """
+    rows = mutations.withColumnRenamed("table_name", "_source_table").withColumnRenamed("target", "table_name")
+    return _events_from(rows, "cells", None, F.col("it.qualifier"), F.col("it.value"))
+
+
+def fold_events(records: DataFrame, image: int = 0) -> DataFrame:
+    """Fold events straight from change records, one pass over each field list.
+
+    Equivalent to ``mutation_events(to_mutations(records)[0])`` but cells are
+    exploded from the raw field list (the image is chosen by position and a
+    repeated name is settled by ``pos`` in the fold), so only the row keys
+    need array functions.
+    """
+    rows = filter_change_types(records)
+    good = rows.where(complete(rows))
+    keyed = good.select(
+        F.lower("db").alias("namespace"),
+        F.lower("table_name").alias("table_name"),
+        seq_of(F.col("record_id")).alias("seq"),
+        F.col("record_type").alias("op"),
+        "fields",
+        change_row_key(image_fields(F.col("fields"), F.col("record_type"), image), F.col("primary")).alias("row_key"),
+        F.when(
+            F.col("record_type") == "update",
+            change_row_key(image_fields(F.col("fields"), F.col("record_type"), 1 - image), F.col("primary")),
+        ).alias("old_key"),
+    )
+    return _events_from(keyed, "fields", image, F.lower(F.col("it.fieldname")), F.col("it.value"))

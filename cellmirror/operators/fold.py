@@ -71,8 +71,20 @@ def resolve(events: DataFrame, row_keys: Sequence[str], version: str = "seq") ->
             F.struct(F.lit(DELETE_CELL).alias("kind"), F.col("cell_deleted").alias("v"), F.lit(None).cast(value_type).alias("value")),
         ),
     )
-    out = masked.select(*keys, "qualifier", F.inline(F.filter(entries, lambda e: e.isNotNull())))
-    return out.select(*keys, "qualifier", "value", "kind", F.col("v").alias(version))
+    out = masked.select(*keys, "qualifier", F.explode(entries).alias("e")).where(F.col("e").isNotNull())
+    return out.select(*keys, "qualifier", "e.value", "e.kind", F.col("e.v").alias(version))
+
+
+def resolve_events(events: DataFrame, row_keys: Sequence[str]) -> DataFrame:
+    """:func:`resolve` for events ordered by ``(seq, pos)``; the output keeps ``seq``.
+
+    ``pos`` orders events of one record (a later field of a repeated name
+    wins); events without it count as position 0.
+    """
+    pos = F.col("pos") if "pos" in events.columns else F.lit(0)
+    versioned = events.withColumn("_version", F.struct(F.col("seq").alias("seq"), pos.cast("int").alias("pos")))
+    state = resolve(versioned.drop("seq", "pos"), row_keys, "_version")
+    return state.withColumn("seq", F.col("_version.seq")).drop("_version")
 
 
 def live_cells(events: DataFrame, row_keys: Sequence[str], version: str = "seq") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellmirror.functions import codec
 from cellmirror.functions.sqltypes import parse_text_value
 from cellmirror.operators import changes as ch
-from cellmirror.operators.fold import DELETE_ROW, PUT, resolve
+from cellmirror.operators.fold import DELETE_ROW, PUT, resolve_events
 from cellmirror.sources.catalog import TableSpec
 
 def _no_bytes() -> Column:
@@ -127,8 +127,8 @@ def merge_snapshot(snapshot: DataFrame | None, changes: DataFrame, spec: TableSp
     else the snapshot's value.
     """
     muts = typed_mutations(changes, spec)
-    events = ch.mutation_events(muts.withColumn("seq", F.col("seq")))
-    state = resolve(events.select("row_key", "qualifier", "value", "kind", "seq"), ["row_key"])
+    events = ch.mutation_events(muts)
+    state = resolve_events(events.select("row_key", "qualifier", "value", "kind", "seq", "pos"), ["row_key"])
     pivot = pivot_state(state, spec)
     schema = spec.schema()
     if snapshot is None:

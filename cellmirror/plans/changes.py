@@ -17,7 +17,7 @@ from cellmirror.functions import codec
 from cellmirror.functions.sqltypes import BINARY_TYPES, TEXT_TYPES, parse_text_value
 from cellmirror.operators import changes as ch
 from cellmirror.operators import ordered
-from cellmirror.operators.fold import DELETE_ROW, PUT, resolve
+from cellmirror.operators.fold import DELETE_ROW, PUT, resolve_events
 from cellmirror.session import work_dir
 from cellmirror.sources.catalog import table_spec
 from cellmirror.sources.landing import Landing
@@ -43,26 +43,27 @@ def mutations(records: DataFrame, image: int = 0) -> DataFrame:
 
 def state_events(records: DataFrame) -> DataFrame:
     """Fold events of every target; key changes delete the old key."""
-    good, _ = ch.to_mutations(records, 0)
-    return ch.mutation_events(good)
+    return ch.fold_events(records, 0)
 
 
 def apply_changes_to(records: DataFrame) -> DataFrame:
     """Live cells of every target after all row changes in ``records``."""
-    state = resolve(state_events(records), TARGET_ROW)
+    state = resolve_events(state_events(records), TARGET_ROW)
     return state.where(F.col("kind") == PUT).select(*TARGET_ROW, "qualifier", "value")
 
 
 def compact(events: DataFrame) -> DataFrame:
     """Compacted state: live cells with the seq that set them, plus row tombstones."""
-    state = resolve(events, TARGET_ROW)
+    state = resolve_events(events, TARGET_ROW)
     return state.where(F.col("kind").isin(PUT, DELETE_ROW)).select(*TARGET_ROW, "qualifier", "value", "seq")
 
 
 def compacted_as_events(saved: DataFrame) -> DataFrame:
     """Events equivalent to a compacted state: tombstones are row deletes."""
-    kind = F.when(F.col("qualifier").isNull(), F.lit(DELETE_ROW)).otherwise(F.lit(PUT))
-    return saved.select(*TARGET_ROW, "qualifier", "value", kind.alias("kind"), "seq")
+    tomb = F.col("qualifier").isNull()
+    kind = F.when(tomb, F.lit(DELETE_ROW)).otherwise(F.lit(PUT))
+    pos = F.when(tomb, F.lit(ch.MARKER_POS)).otherwise(F.lit(0))
+    return saved.select(*TARGET_ROW, "qualifier", "value", kind.alias("kind"), "seq", pos.alias("pos"))
 
 
 # --------------------------------------------------------------------------
@@ -236,7 +237,7 @@ def incremental_state_merge(spark: SparkSession, folder: str, split_ts: str = SP
     path = f"{work_dir(spark, 'compacted_state')}/state"
     compact(state_events(first)).write.parquet(path)
     saved = spark.read.parquet(path)
-    merged = resolve(compacted_as_events(saved).unionByName(state_events(later)), TARGET_ROW)
+    merged = resolve_events(compacted_as_events(saved).unionByName(state_events(later)), TARGET_ROW)
     return merged.where(F.col("kind") == PUT).select(*TARGET_ROW, "qualifier", "value")
 
 

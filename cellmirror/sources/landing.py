@@ -22,7 +22,7 @@ class Landing:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return spread_small_input(self.spark.read.parquet(self.path(name)))
 
     # the tables of a replication workload
     def catalog_tables(self) -> DataFrame:
@@ -50,9 +50,18 @@ class Landing:
         """Typed snapshot of ``db.table``, landed as ``<db>_<table>``."""
         return self.table(f"{db.lower()}_{table.lower()}")
 
-    def has_table(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all of them.
+
+    A small table in one file is one split, so every per-record step after
+    it (key building, decoding) would run in one task.  Such scans are
+    round-robined over the default parallelism; a scan that already has
+    enough splits (any large input) is returned unchanged, with no shuffle.
+    Filters and projections still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
