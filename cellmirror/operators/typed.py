@@ -53,7 +53,7 @@ def parse_cell(raw: Column, spec: TableSpec, name: str) -> Column:
 def _key_value(fields: Column, name: str) -> Column:
     """Raw value of the last field named ``name`` (case ignored) in a field list."""
     named = F.filter(fields, lambda f: F.lower(f["fieldname"]) == name.lower())
-    return F.element_at(named, -1)["value"]
+    return F.try_element_at(named, F.lit(-1))["value"]
 
 
 def _image_key(fields: Column, spec: TableSpec) -> Column:

@@ -290,7 +290,7 @@ def change_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
         "committed_at",
         F.when(
             F.col("op").isin(*ch.PUT_TYPES) & (F.size(balance) > 0),
-            F.struct(F.col("seq").alias("seq"), F.element_at(balance, -1)["value"].alias("v")),
+            F.struct(F.col("seq").alias("seq"), F.try_element_at(balance, F.lit(-1))["value"].alias("v")),
         ).alias("_bal"),
         F.when(F.col("op") == "delete", F.col("seq")).alias("_del"),
         F.lit(True).alias("_real"),
@@ -499,7 +499,7 @@ def retype_change_cells(spark: SparkSession, folder: str) -> DataFrame:
     spec = table_spec(land.catalog_columns(), "crm", "accounts")
     m = mutations(land.change_records()).where((F.col("namespace") == "crm") & (F.col("target") == "accounts"))
     key_cells = F.filter("cells", lambda c: c["qualifier"] == "account_id")
-    account_id = parse_text_value(key_cells[F.size(key_cells) - 1]["value"], "bigint")
+    account_id = parse_text_value(F.try_element_at(key_cells, F.lit(-1))["value"], "bigint")
     cells = ch.explode_cells(m.withColumn("row_key", codec.long_bytes(account_id)))
     typed_value = F.lit(None).cast("binary")
     parsed_ok = F.lit(False)

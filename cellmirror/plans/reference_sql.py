@@ -586,7 +586,44 @@ SELECT ns AS namespace, tbl AS table_name, col AS column_name, issue, count(DIST
 FROM iss WHERE issue IS NOT NULL GROUP BY ALL
 """
 
+UPDATE_IMAGE = """
+WITH r AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, record_type, fields FROM change_records
+  WHERE record_type IN ('insert', 'update', 'delete') AND fields IS NOT NULL
+),
+imgs AS (SELECT *, unnest([0, 1]) AS image FROM r)
+SELECT kafka_partition, kafka_offset, image,
+       CASE WHEN record_type = 'update' THEN list_filter(fields, lambda f, i: (i - 1) % 2 = image) ELSE fields END AS fields
+FROM imgs
+"""
+
+CHANGE_VALUES_AS_TEXT = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, record_id, fields FROM change_records WHERE fields IS NOT NULL),
+f AS (SELECT kafka_partition, kafka_offset, record_id, unnest(fields) AS fld, generate_subscripts(fields, 1) - 1 AS pos FROM r)
+SELECT kafka_partition, kafka_offset, CAST(pos AS INTEGER) AS pos, record_id, fld.fieldname AS fieldname,
+       fld.encoding AS encoding,
+       CASE WHEN lower(fld.encoding) IN ('utf8', 'utf8mb4') THEN TRY(decode(fld.value)) ELSE lower(hex(fld.value)) END AS text
+FROM f
+"""
+
+TABLE_KEY_SPECS = f"""
+WITH j AS ({CATALOG_JOIN}),
+g AS (
+  SELECT table_schema AS db, table_name,
+         coalesce(list_sort(list({{'pos': ordinal_position, 'name': column_name, 'type': data_type}})
+                  FILTER (WHERE column_name IS NOT NULL)), []) AS keys
+  FROM j GROUP BY ALL
+)
+SELECT db, table_name, keys,
+       CASE WHEN lower(keys[1].type) IN ('int', 'bigint') THEN keys[1].name END AS split_column,
+       len(keys) = 0 AS keyless
+FROM g
+"""
+
 QUERIES = {
+    "update_image": UPDATE_IMAGE,
+    "change_values_as_text": CHANGE_VALUES_AS_TEXT,
+    "table_key_specs": TABLE_KEY_SPECS,
     "keyed_multi_get": KEYED_MULTI_GET,
     "keyed_delete": KEYED_DELETE,
     "keyed_upsert": KEYED_UPSERT,

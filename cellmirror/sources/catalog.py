@@ -66,7 +66,7 @@ def table_key_specs(tables: DataFrame, columns: DataFrame, table_names: Iterable
     specs = joined.groupBy(F.col("table_schema").alias("db"), "table_name").agg(
         F.array_sort(F.collect_list(F.when(F.col("column_name").isNotNull(), key))).alias("keys")
     )
-    first = F.col("keys")[0]
+    first = F.try_element_at(F.col("keys"), F.lit(1))
     return specs.select(
         "db",
         "table_name",
