@@ -326,27 +326,26 @@ def change_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def key_rename_chains(spark: SparkSession, folder: str, max_hops: int = 10_000) -> DataFrame:
-    """Where each row renamed by key-changing updates ended up.
-
-    The walk advances every chain one step per round with a join to the
-    edges; each round's frontier is written out, so lineage stays short.
+def rename_chains(edges: DataFrame, root: str, max_hops: int = 10_000) -> DataFrame:
+    """Follow key-changing edges from every old key to where the row ended up.
+
+    ``edges`` has ``namespace, table_name, key, to, seq, record_id``.  Each
+    round joins the moving chains to the edges out of their current key and
+    keeps, per chain, the edge with the smallest ``seq`` after the chain's
+    last one.  Chains that cannot move are appended to the result once;
+    only moving chains are carried, and each round is written out so the
+    plan stays short.
     """
-    edges = key_change_updates(spark, folder).select(
-        "namespace", "table_name", F.col("old_key").alias("key"), F.col("new_key").alias("to"),
-        ch.seq_of(F.col("record_id")).alias("seq"), "record_id",
-    ).where(F.col("seq").isNotNull())
-    root = work_dir(spark, "rename_chains")
-    edges.write.parquet(f"{root}/edges")
-    edges = spark.read.parquet(f"{root}/edges")
-    starts = edges.select("namespace", "table_name", F.col("key").alias("start_key")).distinct()
-    frontier = starts.select(
-        "namespace", "table_name", "start_key", F.col("start_key").alias("key"),
+    spark = edges.sparkSession
+    chain = ["namespace", "table_name", "start_key"]
+    moving = edges.select(
+        "namespace", "table_name", F.col("key").alias("start_key"), F.col("key"),
         F.lit(None).cast("long").alias("seq"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("last_record_id"),
-        F.lit(True).alias("moving"),
-    )
+    ).distinct()
+    done_path = f"{root}/settled"
+    schema = moving.schema
+    moving.limit(0).write.parquet(done_path)
     for step in range(max_hops):
-        moving = frontier.where("moving")
         nxt = moving.alias("f").join(
             edges.alias("e"),
             (F.col("f.namespace") == F.col("e.namespace"))
@@ -354,25 +353,36 @@ def key_rename_chains(spark: SparkSession, folder: str, max_hops: int = 10_000)
             & (F.col("f.key") == F.col("e.key"))
             & (F.col("f.seq").isNull() | (F.col("e.seq") > F.col("f.seq"))),
         )
-        best = nxt.groupBy("f.namespace", "f.table_name", "f.start_key").agg(
-            F.min(F.struct(F.col("e.seq").alias("seq"), F.col("e.to").alias("to"), F.col("e.record_id").alias("rid"))).alias("b"),
-            F.first("f.hops").alias("hops"),
+        best = nxt.groupBy("f.namespace", "f.table_name", "f.start_key", "f.hops").agg(
+            F.min(F.struct(F.col("e.seq").alias("seq"), F.col("e.to").alias("to"), F.col("e.record_id").alias("rid"))).alias("b")
         )
         advanced = best.select(
-            "namespace", "table_name", "start_key", F.col("b.to").alias("key"), F.col("b.seq").alias("seq"),
-            (F.col("hops") + 1).alias("hops"), F.col("b.rid").alias("last_record_id"), F.lit(True).alias("moving"),
+            *chain, F.col("b.to").alias("key"), F.col("b.seq").alias("seq"),
+            (F.col("hops") + 1).alias("hops"), F.col("b.rid").alias("last_record_id"),
         )
-        stopped = moving.join(advanced.select("namespace", "table_name", "start_key"), ["namespace", "table_name", "start_key"], "left_anti")
-        frontier = frontier.where(~F.col("moving")).unionByName(stopped.withColumn("moving", F.lit(False))).unionByName(advanced)
-        path = f"{root}/frontier-{step}"
-        frontier.write.parquet(path)
-        frontier = spark.read.parquet(path)
-        if frontier.where("moving").limit(1).count() == 0:
+        path = f"{root}/moving-{step}"
+        advanced.write.parquet(path)
+        advanced = spark.read.parquet(path)
+        settled = moving.join(advanced.select(*chain), chain, "left_anti").where(F.col("hops") > 0)
+        settled.write.mode("append").parquet(done_path)
+        moving = advanced
+        if moving.limit(1).count() == 0:
             break
-    return frontier.select(
-        "namespace", "table_name", "start_key", F.col("key").alias("final_key"),
-        F.col("hops").cast("int").alias("hops"), "last_record_id",
-    )
+    else:
+        moving.write.mode("append").parquet(done_path)
+    out = spark.read.schema(schema).parquet(done_path)
+    return out.select(*chain, F.col("key").alias("final_key"), F.col("hops").cast("int").alias("hops"), "last_record_id")
+
+
+def key_rename_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each row renamed by key-changing updates ended up."""
+    edges = key_change_updates(spark, folder).select(
+        "namespace", "table_name", F.col("old_key").alias("key"), F.col("new_key").alias("to"),
+        ch.seq_of(F.col("record_id")).alias("seq"), "record_id",
+    ).where(F.col("seq").isNotNull())
+    root = work_dir(spark, "rename_chains")
+    edges.write.parquet(f"{root}/edges")
+    return rename_chains(spark.read.parquet(f"{root}/edges"), root)
 
 
 # --------------------------------------------------------------------------
