@@ -395,9 +395,9 @@ def _lag_seconds() -> F.Column:
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: messages that arrived after a later commit, and the worst delay."""
-    recs = ch.distinct_messages(_records(spark, folder)).select(
+    recs = _records(spark, folder).select(
         *ch.POSITION, ch.seq_of(F.col("record_id")).alias("seq"), _lag_seconds().alias("lag_s")
-    )
+    ).distinct()
     scanned = ordered.running(recs, ["kafka_partition"], ["kafka_offset"], {"_before": ("max_before", F.col("seq"))})
     late = F.col("_before").isNotNull() & (F.col("_before") > F.col("seq"))
     return scanned.groupBy("kafka_partition").agg(
@@ -409,13 +409,14 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def replication_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 95th and 99th percentile delay from commit to the topic, per target table."""
-    recs = ch.distinct_messages(_records(spark, folder)).where(
-        F.col("db").isNotNull() & F.col("table_name").isNotNull()
-    )
-    q = F.percentile_approx(_lag_seconds(), [0.5, 0.95, 0.99], 10000)
-    out = recs.groupBy(F.lower("db").alias("namespace"), F.lower("table_name").alias("table_name")).agg(
-        F.count(F.lit(1)).alias("n_messages"), q.alias("q")
+    recs = (
+        _records(spark, folder)
+        .where(F.col("db").isNotNull() & F.col("table_name").isNotNull())
+        .select(*ch.POSITION, F.lower("db").alias("namespace"), F.lower("table_name").alias("table_name"), _lag_seconds().alias("lag_s"))
+        .distinct()
     )
+    q = F.percentile_approx("lag_s", [0.5, 0.95, 0.99], 10000)
+    out = recs.groupBy("namespace", "table_name").agg(F.count(F.lit(1)).alias("n_messages"), q.alias("q"))
     return out.select("namespace", "table_name", "n_messages", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50_s", "p95_s", "p99_s"])])
 
 
