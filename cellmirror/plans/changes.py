@@ -102,8 +102,18 @@ def changes_to_mutations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Size of each (target, operation) group of a mixed batch."""
+    """Split a mixed batch by target and operation: write each target's mutations, count each group.
+
+    The batch goes out in one write partitioned by target, so every group
+    lands in its own target without a pass per group.
+    """
+    from cellmirror.sources.keyed_store import KeyedStore
+
     m = mutations(_records(spark, folder))
+    targets = [(r.namespace, r.target) for r in m.select("namespace", "target").distinct().collect()]
+    store = KeyedStore(spark, work_dir(spark, "routed"))
+    store.provision(targets)
+    store.write(ch.mutation_events(m).withColumn("family", F.lit("properties")), f"batch-{uuid.uuid4().hex}")
     return m.groupBy("namespace", F.col("target").alias("table_name"), "op").agg(F.count(F.lit(1)).alias("n_changes"))
 
 

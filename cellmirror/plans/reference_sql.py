@@ -620,7 +620,51 @@ SELECT db, table_name, keys,
 FROM g
 """
 
+_ACCOUNT_CELLS = " UNION ALL ".join(
+    f"SELECT {_enc('account_id', 'bigint')} AS row_key, '{c}' AS qualifier, {_enc(c, k)} AS value FROM crm_accounts"
+    for c, k in ACCOUNT_COLUMNS
+)
+
+SNAPSHOT_FULL_REFRESH = f"SELECT row_key, 'properties' AS family, qualifier, value FROM ({_ACCOUNT_CELLS})"
+
+SNAPSHOT_ONTO_EXISTING_TARGET = f"""
+WITH snap AS ({_ACCOUNT_CELLS}),
+live AS ({KEYED_SCAN})
+SELECT row_key, qualifier, value FROM snap
+UNION ALL
+SELECT l.row_key, l.qualifier, l.value FROM live l
+WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE s.row_key = l.row_key AND s.qualifier = l.qualifier)
+"""
+
+SNAPSHOT_WRITE = "SELECT row_key, 'properties' AS family, qualifier, value FROM (" + " UNION ALL ".join(
+    f"SELECT DISTINCT {_key(CONTACT_COLUMNS[:2])} AS row_key, '{c}' AS qualifier, {_enc(c, k)} AS value FROM crm_contacts"
+    for c, k in CONTACT_COLUMNS
+) + ")"
+
+
+def _table_cells(ns: str, tbl: str, table: str, cols, key_cols) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{ns}' AS namespace, '{tbl}' AS table_name, {_key(key_cols)} AS row_key, '{c}' AS qualifier, "
+        f"{_enc(c, k)} AS value FROM {table}"
+        for c, k in cols
+    )
+
+
+SNAPSHOT_SYNC = f"""
+WITH cells AS (
+  {_table_cells('crm', 'accounts', 'crm_accounts', ACCOUNT_COLUMNS, ACCOUNT_COLUMNS[:1])}
+  UNION ALL {_table_cells('crm', 'contacts', 'crm_contacts', CONTACT_COLUMNS, CONTACT_COLUMNS[:2])}
+  UNION ALL {_table_cells('crm', 'audit_trail', 'crm_audit_trail', AUDIT_COLUMNS, AUDIT_COLUMNS)}
+)
+SELECT namespace, table_name, row_key, 'properties' AS family, qualifier, max(value) AS value
+FROM cells GROUP BY namespace, table_name, row_key, qualifier
+"""
+
 QUERIES = {
+    "snapshot_full_refresh": SNAPSHOT_FULL_REFRESH,
+    "snapshot_onto_existing_target": SNAPSHOT_ONTO_EXISTING_TARGET,
+    "snapshot_write": SNAPSHOT_WRITE,
+    "snapshot_sync": SNAPSHOT_SYNC,
     "update_image": UPDATE_IMAGE,
     "change_values_as_text": CHANGE_VALUES_AS_TEXT,
     "table_key_specs": TABLE_KEY_SPECS,

@@ -104,6 +104,25 @@ def landed_reader(land: Landing) -> SourceReader:
     return read
 
 
+def jdbc_reader(spark: SparkSession, src, custom_schemas: dict | None = None, rows_per_split: int | None = None) -> SourceReader:
+    """Rows of each source table over JDBC, in range splits on its first integer key.
+
+    The split count is ``max(1, ceil(rows / rows_per_split))`` from a row
+    count run in the database; keyless tables and tables keyed by other
+    types are read whole.  ``custom_schemas`` maps ``db.table`` to a
+    ``customSchema`` string where the driver's types need correcting.
+    """
+    from cellmirror.sources import jdbc
+
+    per_split = rows_per_split or jdbc.ROWS_PER_SPLIT
+
+    def read(spec: cat.TableSpec) -> DataFrame | None:
+        schema = (custom_schemas or {}).get(f"{spec.db}.{spec.table}".lower())
+        return jdbc.read_partitioned(spark, src, spec.db, spec.table, spec.split_column, per_split, schema)
+
+    return read
+
+
 def _store_output(store: KeyedStore, namespace: str | None = None, table: str | None = None) -> DataFrame:
     return store.live(namespace, table).select("namespace", "table_name", "row_key", "family", "qualifier", "value")
 
