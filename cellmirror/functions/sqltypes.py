@@ -68,12 +68,12 @@ def parse_text_value(raw: Column, data_type: str, column_type: str | None = None
     """Typed value of a change cell whose bytes hold the value's text.
 
     Empty bytes mean NULL, except for text types where they mean ''.
-    Text that does not parse gives NULL.
+    Binary columns keep their bytes.  Text that does not parse gives NULL.
     """
     target = spark_type(data_type, column_type)
     dt = (data_type or "").lower()
     if dt in BINARY_TYPES:
-        return raw
+        return F.when(F.octet_length(raw) > 0, raw)
     text = codec.bytes_to_text(raw)
     if isinstance(target, T.StringType):
         return text

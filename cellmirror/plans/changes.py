@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmirror.functions import codec
-from cellmirror.functions.sqltypes import BINARY_TYPES, TEXT_TYPES, parse_text_value
+from cellmirror.functions.sqltypes import TEXT_TYPES, parse_text_value
 from cellmirror.operators import changes as ch
 from cellmirror.operators import ordered
 from cellmirror.operators.fold import DELETE_ROW, PUT, resolve_events
@@ -528,7 +528,7 @@ def retype_change_cells(spark: SparkSession, folder: str) -> DataFrame:
         is_c = F.col("qualifier") == c.name.lower()
         parsed = parse_text_value(F.col("value"), c.data_type, c.column_type).cast(c.spark_type)
         dt = c.data_type.lower()
-        empty_is_null = dt not in TEXT_TYPES and dt not in BINARY_TYPES
+        empty_is_null = dt not in TEXT_TYPES
         ok = parsed.isNotNull() | ((F.octet_length("value") == 0) & F.lit(empty_is_null))
         typed_value = F.when(is_c, codec.encode_value(parsed, c.spark_type)).otherwise(typed_value)
         parsed_ok = F.when(is_c, ok).otherwise(parsed_ok)

@@ -660,7 +660,61 @@ SELECT namespace, table_name, row_key, 'properties' AS family, qualifier, max(va
 FROM cells GROUP BY namespace, table_name, row_key, qualifier
 """
 
+RETYPE_CHANGE_CELLS = f"""
+WITH {_FIELDS},
+acc AS (
+  SELECT c.p, c.o, c.q, c.v,
+         (SELECT TRY_CAST(TRY(decode(k.v)) AS BIGINT) FROM (
+            SELECT any_value(c2.v) AS v FROM cells c2 WHERE c2.p = c.p AND c2.o = c.o AND c2.q = 'account_id') k) AS acct
+  FROM cells c JOIN muts m ON m.p = c.p AND m.o = c.o
+  WHERE c.ns = 'crm' AND c.tbl = 'accounts'
+),
+typed AS (
+  SELECT p, o, q, v, acct,
+         CASE q
+""" + "\n".join(
+    f"           WHEN '{c}' THEN {_enc(_ACCOUNT_PARSE[c].replace('(v)', '(acc.v)').replace(' v ', ' acc.v ').replace('(v ', '(acc.v '), k)}"
+    for c, k in ACCOUNT_COLUMNS
+) + """
+         END AS tv,
+         CASE q
+""" + "\n".join(
+    f"           WHEN '{c}' THEN ({_ACCOUNT_PARSE[c].replace('(v)', '(acc.v)').replace(' v ', ' acc.v ').replace('(v ', '(acc.v ')}) IS NOT NULL"
+    + ("" if k == "string" else " OR octet_length(acc.v) = 0")
+    for c, k in ACCOUNT_COLUMNS
+) + """
+           ELSE false
+         END AS ok
+  FROM acc
+)
+SELECT p AS kafka_partition, o AS kafka_offset, """ + _enc("acct", "bigint") + """ AS row_key, q AS qualifier,
+       CASE WHEN ok THEN tv ELSE v END AS value, ok AS typed
+FROM typed
+"""
+
+# jobs whose result is, by design, another job's result
+INCREMENTAL_STATE_MERGE = APPLY_CHANGES
+STREAM_RESUME = APPLY_CHANGES
+REPLICA_STATE_EXPORT = REPLICA_STATE
+STREAM_MICRO_BATCHES = CHANGES_TO_MUTATIONS
+JDBC_SCAN_PARTITIONED = "SELECT * FROM crm_accounts"
+JDBC_WRITE = "SELECT * FROM crm_audit_trail UNION ALL SELECT * FROM crm_audit_trail"
+
+PROVISION_TARGETS = """
+SELECT DISTINCT lower(db) AS namespace, lower(table_name) AS table_name, 'properties' AS family
+FROM change_records
+WHERE record_type IN ('insert', 'update', 'delete') AND db IS NOT NULL AND table_name IS NOT NULL
+"""
+
 QUERIES = {
+    "incremental_state_merge": INCREMENTAL_STATE_MERGE,
+    "stream_resume": STREAM_RESUME,
+    "replica_state_export": REPLICA_STATE_EXPORT,
+    "stream_micro_batches": STREAM_MICRO_BATCHES,
+    "jdbc_scan_partitioned": JDBC_SCAN_PARTITIONED,
+    "jdbc_write": JDBC_WRITE,
+    "provision_targets": PROVISION_TARGETS,
+    "retype_change_cells": RETYPE_CHANGE_CELLS,
     "snapshot_full_refresh": SNAPSHOT_FULL_REFRESH,
     "snapshot_onto_existing_target": SNAPSHOT_ONTO_EXISTING_TARGET,
     "snapshot_write": SNAPSHOT_WRITE,
