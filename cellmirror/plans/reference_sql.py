@@ -706,7 +706,77 @@ FROM change_records
 WHERE record_type IN ('insert', 'update', 'delete') AND db IS NOT NULL AND table_name IS NOT NULL
 """
 
+
+def _signed(blob: str, nbytes: int, sql_type: str) -> str:
+    u = f"('0x' || hex({blob}))::UBIGINT"
+    half, full = 1 << (8 * nbytes - 1), 1 << (8 * nbytes)
+    return (
+        f"CASE WHEN octet_length({blob}) = {nbytes} THEN CAST(CASE WHEN {u} >= {half} "
+        f"THEN CAST({u} AS HUGEINT) - {full} ELSE CAST({u} AS HUGEINT) END AS {sql_type}) END"
+    )
+
+
+DECODE_CELLS = f"""
+WITH live AS ({KEYED_SCAN}),
+p AS (
+  SELECT row_key,
+         max(value) FILTER (WHERE qualifier = 'account_code') AS ac,
+         max(value) FILTER (WHERE qualifier = 'display_name') AS dn,
+         max(value) FILTER (WHERE qualifier = 'region_code') AS rc,
+         max(value) FILTER (WHERE qualifier = 'balance') AS bal,
+         max(value) FILTER (WHERE qualifier = 'is_active') AS ia,
+         max(value) FILTER (WHERE qualifier = 'updated_at') AS ua,
+         max(value) FILTER (WHERE qualifier = 'note') AS nt
+  FROM live GROUP BY row_key
+)
+SELECT row_key, {_signed("row_key", 8, "BIGINT")} AS account_id, TRY(decode(ac)) AS account_code,
+       TRY(decode(dn)) AS display_name, {_signed("rc", 4, "INTEGER")} AS region_code,
+       CASE WHEN octet_length(bal) = 8 THEN CAST(CAST(bal AS BIT) AS DOUBLE) END AS balance,
+       CASE WHEN ia = unhex('FF') THEN true WHEN ia = unhex('00') THEN false END AS is_active,
+       TRY_CAST(TRY(decode(ua)) || '+00' AS TIMESTAMPTZ) AS updated_at,
+       TRY(decode(nt)) AS note
+FROM p
+"""
+
+CHANGE_RATE_PER_MINUTE = """
+WITH r AS (
+  SELECT DISTINCT record_id, lower(db) AS ns, lower(table_name) AS tbl, record_type,
+         TRY_CAST("timestamp" AS BIGINT) AS t
+  FROM change_records
+  WHERE record_type IN ('insert', 'update', 'delete') AND db IS NOT NULL AND table_name IS NOT NULL
+)
+SELECT ns AS namespace, tbl AS table_name, date_trunc('minute', to_timestamp(t)) AS window_start,
+       count(*) FILTER (WHERE record_type = 'insert') AS n_insert,
+       count(*) FILTER (WHERE record_type = 'update') AS n_update,
+       count(*) FILTER (WHERE record_type = 'delete') AS n_delete
+FROM r GROUP BY ALL
+"""
+
+CHANGE_STREAM_SOURCE = "SELECT DISTINCT topic, kafka_partition, kafka_offset, value, broker_ts FROM change_messages"
+
+KEY_RENAME_CHAINS = f"""
+WITH RECURSIVE
+edges AS (
+  SELECT namespace AS ns, table_name AS tbl, old_key AS k, new_key AS nk, TRY_CAST(record_id AS BIGINT) AS seq, record_id
+  FROM ({KEY_CHANGE_UPDATES}) WHERE TRY_CAST(record_id AS BIGINT) IS NOT NULL
+),
+walk(ns, tbl, start_key, k, seq, hops, rid) AS (
+  SELECT ns, tbl, k, arg_min(nk, seq), min(seq), 1, arg_min(record_id, seq) FROM edges GROUP BY ns, tbl, k
+  UNION ALL
+  SELECT w.ns, w.tbl, w.start_key, e.nk, e.seq, w.hops + 1, e.record_id
+  FROM walk w JOIN edges e ON e.ns = w.ns AND e.tbl = w.tbl AND e.k = w.k
+  WHERE e.seq = (SELECT min(e2.seq) FROM edges e2 WHERE e2.ns = w.ns AND e2.tbl = w.tbl AND e2.k = w.k AND e2.seq > w.seq)
+)
+SELECT ns AS namespace, tbl AS table_name, start_key, arg_max(k, hops) AS final_key,
+       CAST(max(hops) AS INTEGER) AS hops, arg_max(rid, hops) AS last_record_id
+FROM walk GROUP BY ns, tbl, start_key
+"""
+
 QUERIES = {
+    "decode_cells": DECODE_CELLS,
+    "change_rate_per_minute": CHANGE_RATE_PER_MINUTE,
+    "change_stream_source": CHANGE_STREAM_SOURCE,
+    "key_rename_chains": KEY_RENAME_CHAINS,
     "incremental_state_merge": INCREMENTAL_STATE_MERGE,
     "stream_resume": STREAM_RESUME,
     "replica_state_export": REPLICA_STATE_EXPORT,
