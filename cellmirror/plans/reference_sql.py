@@ -265,35 +265,46 @@ _ACCOUNT_PARSE = {
     "note": "TRY(decode(v))",
 }
 
-_ACCOUNT_KEY = """
+_KEY_VALUE = """
 k{n} AS (
-  SELECT p, o, TRY_CAST(TRY(decode(v)) AS BIGINT) AS acct
+  SELECT p, o, TRY_CAST(TRY(decode(v)) AS BIGINT) AS kv
   FROM (
     SELECT p, o, arg_max_null(fld.value, i) AS v
-    FROM img WHERE image = {n} AND ns = 'crm' AND tbl = 'accounts' AND lower(fld.fieldname) = 'account_id'
+    FROM img WHERE image = {n} AND ns = '{ns}' AND tbl = '{tbl}' AND lower(fld.fieldname) = '{key}'
     GROUP BY p, o
   )
 )"""
 
-REPLICA_STATE = (
-    "WITH "
-    + _FIELDS
-    + ","
-    + _ACCOUNT_KEY.format(n=0)
-    + ","
-    + _ACCOUNT_KEY.format(n=1)
-    + """,
+
+def _typed_state(ns: str, tbl: str, key: str, parse: dict, snapshot: str | None) -> str:
+    """Typed rows of one table keyed by a bigint column, after an optional snapshot and all changes."""
+    keys = ",".join(_KEY_VALUE.format(n=n, ns=ns, tbl=tbl, key=key) for n in (0, 1))
+    typed_cols = ",\n         ".join(
+        f"max(CASE WHEN q = '{c}' THEN {expr} END) AS c_{c}, bool_or(q = '{c}') AS has_{c}" for c, expr in parse.items()
+    )
+    if snapshot:
+        tail = f"""
+snap AS (SELECT s.* FROM {snapshot} s LEFT JOIN d ON d.k = s.{key} WHERE d.d IS NULL),
+ids AS (SELECT {key} AS k FROM snap UNION SELECT k FROM typed)
+SELECT """ + ",\n       ".join(f"CASE WHEN t.has_{c} THEN t.c_{c} ELSE s.{c} END AS {c}" for c in parse) + f"""
+FROM ids LEFT JOIN typed t ON t.k = ids.k LEFT JOIN snap s ON s.{key} = ids.k
+"""
+    else:
+        tail = """
+ids AS (SELECT k FROM typed)
+SELECT """ + ",\n       ".join(f"t.c_{c} AS {c}" for c in parse) + """
+FROM ids JOIN typed t ON t.k = ids.k
+"""
+    return f"""WITH {_FIELDS}, {keys},
 m AS (
-  SELECT msgs.p, msgs.o, msgs.seq, msgs.op, k0.acct AS k, k1.acct AS old
+  SELECT msgs.p, msgs.o, msgs.seq, msgs.op, k0.kv AS k, k1.kv AS old
   FROM msgs JOIN k0 ON k0.p = msgs.p AND k0.o = msgs.o
   LEFT JOIN k1 ON k1.p = msgs.p AND k1.o = msgs.o AND msgs.op = 'update'
-  WHERE msgs.ns = 'crm' AND msgs.tbl = 'accounts' AND msgs.seq IS NOT NULL AND k0.acct IS NOT NULL
+  WHERE msgs.ns = '{ns}' AND msgs.tbl = '{tbl}' AND msgs.seq IS NOT NULL AND k0.kv IS NOT NULL
 ),
 puts AS (
   SELECT m.k, c.q, c.v, m.seq FROM m JOIN cells c ON c.p = m.p AND c.o = m.o
-  WHERE m.op IN ('insert', 'update') AND c.q IN ("""
-    + ", ".join(f"'{c}'" for c in _ACCOUNT_PARSE)
-    + """)
+  WHERE m.op IN ('insert', 'update') AND c.q IN ({", ".join(f"'{c}'" for c in parse)})
 ),
 dels AS (
   SELECT k, seq FROM m WHERE op = 'delete'
@@ -305,20 +316,27 @@ live AS (
   WHERE d.d IS NULL OR puts.seq > d.d GROUP BY ALL
 ),
 typed AS (
-  SELECT k, """
-    + ",\n         ".join(f"max(CASE WHEN q = '{c}' THEN {expr} END) AS c_{c}, bool_or(q = '{c}') AS has_{c}" for c, expr in _ACCOUNT_PARSE.items())
-    + """
+  SELECT k, {typed_cols}
   FROM live GROUP BY k
-),
-snap AS (
-  SELECT s.* FROM crm_accounts s LEFT JOIN d ON d.k = s.account_id WHERE d.d IS NULL
-),
-ids AS (SELECT account_id AS k FROM snap UNION SELECT k FROM typed)
-SELECT """
-    + ",\n       ".join(f"CASE WHEN t.has_{c} THEN t.c_{c} ELSE s.{c} END AS {c}" for c in _ACCOUNT_PARSE)
-    + """
-FROM ids LEFT JOIN typed t ON t.k = ids.k LEFT JOIN snap s ON s.account_id = ids.k
-"""
+),{tail}"""
+
+
+REPLICA_STATE = _typed_state("crm", "accounts", "account_id", _ACCOUNT_PARSE, "crm_accounts")
+
+# billing.invoices from decoded change messages registered as change_records
+INVOICE_STATE_FROM_DECODED = _typed_state(
+    "billing",
+    "invoices",
+    "invoice_id",
+    {
+        "invoice_id": "TRY_CAST(TRY(decode(v)) AS BIGINT)",
+        "account_id": "TRY_CAST(TRY(decode(v)) AS BIGINT)",
+        "amount": "TRY_CAST(TRY(decode(v)) AS DECIMAL(14, 2))",
+        "currency": "TRY(decode(v))",
+        "status": "TRY(decode(v))",
+        "issued_at": "TRY_CAST(TRY(decode(v)) || '+00' AS TIMESTAMPTZ)",
+    },
+    None,
 )
 
 CHANGE_HISTORY_INTERVALS = f"""
