@@ -60,10 +60,6 @@ def spark_type(data_type: str, column_type: str | None = None) -> T.DataType:
     return T.StringType()
 
 
-def is_text_type(data_type: str) -> bool:
-    return (data_type or "").lower() in TEXT_TYPES
-
-
 def parse_text_value(raw: Column, data_type: str, column_type: str | None = None) -> Column:
     """Typed value of a change cell whose bytes hold the value's text.
 

@@ -99,11 +99,6 @@ def keep_last_names(cells: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == n, cells).otherwise(deduped)
 
 
-def last_cells(fields: Column) -> Column:
-    """Named cells of a field list; a repeated name keeps its last field."""
-    return keep_last_names(named_cells(fields))
-
-
 def complete(records: DataFrame) -> Column:
     return F.col("db").isNotNull() & F.col("table_name").isNotNull() & F.col("fields").isNotNull()
 

@@ -2,7 +2,6 @@
 
 import shutil
 
-from pyspark.sql import functions as F
 
 from cellmirror.plans import topic
 from cellmirror.plans.reference_sql import INVOICE_STATE_FROM_DECODED

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from cellmirror.operators import keyed as kd
 
