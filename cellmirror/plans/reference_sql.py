@@ -265,42 +265,54 @@ _ACCOUNT_PARSE = {
     "note": "TRY(decode(v))",
 }
 
-_KEY_VALUE = """
+def _typed_state(ns: str, tbl: str, keys: list, parse: dict, snapshot: str | None) -> str:
+    """Typed rows of one table after an optional snapshot and all its changes.
+
+    ``keys`` lists ``(column, kind)`` of the primary key; rows are matched by
+    the key's stored bytes, built from the parsed values.  ``parse`` maps
+    each column to a DuckDB expression of its raw change bytes ``v``.
+    """
+    key_names = [c for c, _ in keys]
+    picks = ", ".join(f"max(v) FILTER (WHERE q = '{c}') AS f_{c}" for c in key_names)
+    parsed = {c: parse[c].replace("(v)", f"(f_{c})").replace(" v ", f" f_{c} ") for c in key_names}
+    key_bytes = " || ".join(f"coalesce({_enc(f'({parsed[c]})', kind)}, ''::BLOB)" for c, kind in keys)
+    complete = " AND ".join(f"({parsed[c]}) IS NOT NULL" for c in key_names)
+    key_ctes = ",".join(
+        f"""
 k{n} AS (
-  SELECT p, o, TRY_CAST(TRY(decode(v)) AS BIGINT) AS kv
-  FROM (
-    SELECT p, o, arg_max_null(fld.value, i) AS v
-    FROM img WHERE image = {n} AND ns = '{ns}' AND tbl = '{tbl}' AND lower(fld.fieldname) = '{key}'
-    GROUP BY p, o
+  SELECT p, o, {key_bytes} AS kv, {complete} AS ok FROM (
+    SELECT p, o, {picks} FROM (
+      SELECT p, o, lower(fld.fieldname) AS q, arg_max_null(fld.value, i) AS v
+      FROM img WHERE image = {n} AND ns = '{ns}' AND tbl = '{tbl}' GROUP BY p, o, q
+    ) GROUP BY p, o
   )
 )"""
-
-
-def _typed_state(ns: str, tbl: str, key: str, parse: dict, snapshot: str | None) -> str:
-    """Typed rows of one table keyed by a bigint column, after an optional snapshot and all changes."""
-    keys = ",".join(_KEY_VALUE.format(n=n, ns=ns, tbl=tbl, key=key) for n in (0, 1))
+        for n in (0, 1)
+    )
     typed_cols = ",\n         ".join(
         f"max(CASE WHEN q = '{c}' THEN {expr} END) AS c_{c}, bool_or(q = '{c}') AS has_{c}" for c, expr in parse.items()
     )
     if snapshot:
         tail = f"""
-snap AS (SELECT s.* FROM {snapshot} s LEFT JOIN d ON d.k = s.{key} WHERE d.d IS NULL),
-ids AS (SELECT {key} AS k FROM snap UNION SELECT k FROM typed)
-SELECT """ + ",\n       ".join(f"CASE WHEN t.has_{c} THEN t.c_{c} ELSE s.{c} END AS {c}" for c in parse) + f"""
-FROM ids LEFT JOIN typed t ON t.k = ids.k LEFT JOIN snap s ON s.{key} = ids.k
+snap AS (
+  SELECT s.*, {_key(keys)} AS sk FROM {snapshot} s
+  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.k = {_key(keys)})
+),
+ids AS (SELECT sk AS k FROM snap UNION SELECT k FROM typed)
+SELECT """ + ",\n       ".join(f"CASE WHEN t.has_{c} THEN t.c_{c} ELSE s.{c} END AS {c}" for c in parse) + """
+FROM ids LEFT JOIN typed t ON t.k = ids.k LEFT JOIN snap s ON s.sk = ids.k
 """
     else:
         tail = """
-ids AS (SELECT k FROM typed)
 SELECT """ + ",\n       ".join(f"t.c_{c} AS {c}" for c in parse) + """
-FROM ids JOIN typed t ON t.k = ids.k
+FROM typed t
 """
-    return f"""WITH {_FIELDS}, {keys},
+    return f"""WITH {_FIELDS}, {key_ctes},
 m AS (
-  SELECT msgs.p, msgs.o, msgs.seq, msgs.op, k0.kv AS k, k1.kv AS old
+  SELECT msgs.p, msgs.o, msgs.seq, msgs.op, k0.kv AS k, CASE WHEN k1.ok THEN k1.kv END AS old
   FROM msgs JOIN k0 ON k0.p = msgs.p AND k0.o = msgs.o
   LEFT JOIN k1 ON k1.p = msgs.p AND k1.o = msgs.o AND msgs.op = 'update'
-  WHERE msgs.ns = '{ns}' AND msgs.tbl = '{tbl}' AND msgs.seq IS NOT NULL AND k0.kv IS NOT NULL
+  WHERE msgs.ns = '{ns}' AND msgs.tbl = '{tbl}' AND msgs.seq IS NOT NULL AND k0.ok
 ),
 puts AS (
   SELECT m.k, c.q, c.v, m.seq FROM m JOIN cells c ON c.p = m.p AND c.o = m.o
@@ -321,24 +333,6 @@ typed AS (
 ),{tail}"""
 
 
-REPLICA_STATE = _typed_state("crm", "accounts", "account_id", _ACCOUNT_PARSE, "crm_accounts")
-
-# billing.invoices from decoded change messages registered as change_records
-INVOICE_STATE_FROM_DECODED = _typed_state(
-    "billing",
-    "invoices",
-    "invoice_id",
-    {
-        "invoice_id": "TRY_CAST(TRY(decode(v)) AS BIGINT)",
-        "account_id": "TRY_CAST(TRY(decode(v)) AS BIGINT)",
-        "amount": "TRY_CAST(TRY(decode(v)) AS DECIMAL(14, 2))",
-        "currency": "TRY(decode(v))",
-        "status": "TRY(decode(v))",
-        "issued_at": "TRY_CAST(TRY(decode(v)) || '+00' AS TIMESTAMPTZ)",
-    },
-    None,
-)
-
 CHANGE_HISTORY_INTERVALS = f"""
 WITH {_FIELDS},
 acc AS (
@@ -713,7 +707,6 @@ FROM typed
 # jobs whose result is, by design, another job's result
 INCREMENTAL_STATE_MERGE = APPLY_CHANGES
 STREAM_RESUME = APPLY_CHANGES
-REPLICA_STATE_EXPORT = REPLICA_STATE
 STREAM_MICRO_BATCHES = CHANGES_TO_MUTATIONS
 JDBC_SCAN_PARTITIONED = "SELECT * FROM crm_accounts"
 JDBC_WRITE = "SELECT * FROM crm_audit_trail UNION ALL SELECT * FROM crm_audit_trail"
@@ -790,6 +783,45 @@ SELECT ns AS namespace, tbl AS table_name, start_key, arg_max(k, hops) AS final_
 FROM walk GROUP BY ns, tbl, start_key
 """
 
+REPLICA_STATE = _typed_state("crm", "accounts", [("account_id", "bigint")], _ACCOUNT_PARSE, "crm_accounts")
+
+# crm.contacts, keyed by (contact_no, account_id), after its snapshot and changes
+CONTACTS_STATE = _typed_state(
+    "crm",
+    "contacts",
+    [("contact_no", "int"), ("account_id", "bigint")],
+    {
+        "contact_no": "TRY_CAST(TRY(decode(v)) AS INTEGER)",
+        "account_id": "TRY_CAST(TRY(decode(v)) AS BIGINT)",
+        "full_name": "TRY(decode(v))",
+        "email": "TRY(decode(v))",
+        "phone": "TRY(decode(v))",
+        "channel": "TRY(decode(v))",
+        "created_at": "TRY_CAST(TRY(decode(v)) || '+00' AS TIMESTAMPTZ)",
+        "remark": "TRY(decode(v))",
+    },
+    "crm_contacts",
+)
+
+# billing.invoices from decoded change messages registered as change_records
+INVOICE_STATE_FROM_DECODED = _typed_state(
+    "billing",
+    "invoices",
+    [("invoice_id", "bigint")],
+    {
+        "invoice_id": "TRY_CAST(TRY(decode(v)) AS BIGINT)",
+        "account_id": "TRY_CAST(TRY(decode(v)) AS BIGINT)",
+        "amount": "TRY_CAST(TRY(decode(v)) AS DECIMAL(14, 2))",
+        "currency": "TRY(decode(v))",
+        "status": "TRY(decode(v))",
+        "issued_at": "TRY_CAST(TRY(decode(v)) || '+00' AS TIMESTAMPTZ)",
+    },
+    None,
+)
+
+
+REPLICA_STATE_EXPORT = REPLICA_STATE
+
 QUERIES = {
     "decode_cells": DECODE_CELLS,
     "change_rate_per_minute": CHANGE_RATE_PER_MINUTE,

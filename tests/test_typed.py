@@ -59,3 +59,19 @@ def test_merge_rules(spark):
 def test_no_snapshot(spark):
     changes = _records(spark, [(1, "insert", [_field("id", b"7", True), _field("name", b"x"), _field("qty", b"3")])])
     assert [tuple(r) for r in merge_snapshot(None, changes, SPEC).collect()] == [(7, "x", 3)]
+
+
+def test_composite_key_replica_matches_reference(spark, data_dir):
+    from cellmirror.plans.reference_sql import CONTACTS_STATE
+    from cellmirror.plans.replica import typed_replica
+    from cellmirror.sources.landing import Landing
+    from oracle import diff
+
+    for name in ("sf0.01", "odd"):
+        folder = data_dir / name
+        if not folder.is_dir():
+            continue
+        land = Landing(spark, str(folder))
+        got = typed_replica(land.source_table("crm", "contacts"), land.change_records(), land.catalog_columns(), "crm", "contacts")
+        spark_only, ref_only = diff(got, str(folder), CONTACTS_STATE)
+        assert not spark_only and not ref_only, (name, list(spark_only)[:2], list(ref_only)[:2])
