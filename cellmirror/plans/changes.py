@@ -71,10 +71,12 @@ def compacted_as_events(saved: DataFrame) -> DataFrame:
 
 
 def filter_change_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Row changes only: record types insert, update and delete, matched exactly."""
     return ch.filter_change_types(_records(spark, folder)).select(*ch.POSITION, "record_id", "record_type")
 
 
 def filter_change_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes to the accounts table, whatever the database and letter case."""
     return ch.filter_change_tables(_records(spark, folder), ["accounts"]).select(*ch.POSITION, "db", "table_name")
 
 
@@ -91,12 +93,14 @@ def update_image(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_row_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Row key of every row change, from its key fields or all fields."""
     rows = row_changes(_records(spark, folder))
     image = ch.image_fields(F.col("fields"), F.col("record_type"), 0)
     return rows.select(*ch.POSITION, "record_id", ch.change_row_key(image, F.col("primary")).alias("row_key"))
 
 
 def changes_to_mutations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per message and named cell: the flattened mutation."""
     cells = ch.explode_cells(mutations(_records(spark, folder)))
     return cells.select(*ch.POSITION, "record_id", "db", "table_name", "op", "row_key", "qualifier", "value")
 

@@ -207,16 +207,19 @@ def snapshot_count_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crm.accounts column in its stored byte layout, next to the account id."""
     rows = Landing(spark, folder).source_table("crm", "accounts")
     return cl.encode_columns(rows, keep=["account_id"])
 
 
 def rows_to_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """One cell per crm.accounts row and column, NULL values kept as present cells."""
     rows = Landing(spark, folder).source_table("crm", "accounts")
     return cl.rows_to_cells(rows, keep=["account_id"])
 
 
 def snapshot_row_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Row keys of crm.contacts from its catalog key (contact_no, then account_id)."""
     land = Landing(spark, folder)
     spec = cat.table_spec(land.catalog_columns(), "crm", "contacts")
     rows = land.source_table("crm", "contacts")

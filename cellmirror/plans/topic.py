@@ -82,6 +82,7 @@ def resumed_messages(messages: DataFrame, commits: DataFrame, group_id: str) ->
 
 
 def change_sync_resume(spark: SparkSession, folder: str, group_id: str = "replica-sync") -> DataFrame:
+    """Messages a consumer group reads when it restarts from its committed offsets."""
     land = Landing(spark, folder)
     read = resumed_messages(land.change_messages(), land.consumer_commits(), group_id)
     dec = decode_envelopes(read)
