@@ -223,14 +223,20 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     return to_arrow_type(dt)
 
 
-def decode_envelopes(messages: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def decode_envelopes(
+    messages: DataFrame, value: str = "value", keep: list[str] | None = None, keep_value: bool = False
+) -> DataFrame:
     """Decode the Avro column ``value`` of every message.
 
-    Output: the ``keep`` columns (default: all but ``value``), the 14
-    envelope columns, and ``decode_error`` (NULL when the message decoded;
-    else ``null_value``, ``empty_value`` or the reason it is malformed).
+    Output: the ``keep`` columns (default: all but ``value``; with
+    ``keep_value`` the raw bytes too), the 14 envelope columns, and
+    ``decode_error`` (NULL when the message decoded; else ``null_value``,
+    ``empty_value`` or the reason it is malformed).
     """
     keep = [c for c in (keep if keep is not None else messages.columns) if c != value]
+    if keep_value:
+        messages = messages.withColumn("_raw", F.col(value))
+        keep = keep + ["_raw"]
     passthrough = T.StructType([messages.schema[c] for c in keep])
     out_schema = T.StructType(
         passthrough.fields + ENVELOPE_TYPE.fields + [T.StructField("decode_error", T.StringType(), True)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellmirror.functions.envelope import ENVELOPE_COLUMNS, decode_envelopes, encode_envelope
 from cellmirror.operators import changes as ch
 from cellmirror.plans.replica import typed_replica
+from cellmirror.session import work_dir
 from cellmirror.sources.landing import Landing
 
 TOPIC_POSITION = ["topic", "kafka_partition", "kafka_offset"]
@@ -49,10 +50,24 @@ def encode_changes(spark: SparkSession, folder: str) -> DataFrame:
     return recs.select(*ch.POSITION, encode_envelope().alias("value"))
 
 
+def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode messages once; return ``(good records, bad messages with raw bytes and reason)``."""
+    dec = decode_envelopes(distinct_messages(messages), keep_value=True).withColumn("reason", quarantine_reason())
+    bad = dec.where(F.col("reason").isNotNull()).select("topic", *ch.POSITION, "reason", F.col("_raw").alias("value"))
+    good = dec.where(F.col("reason").isNull()).drop("reason", "_raw", "decode_error")
+    return good, bad
+
+
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot be applied, with the first reason that applies."""
-    dec = decoded_messages(Landing(spark, folder).change_messages())
-    return dec.select(*ch.POSITION, quarantine_reason().alias("reason")).where(F.col("reason").isNotNull())
+    """Messages that cannot be applied, with the first reason that applies.
+
+    The bad messages, raw bytes included, are written to a quarantine table;
+    the job returns that table's positions and reasons.
+    """
+    _, bad = split_quarantine(Landing(spark, folder).change_messages())
+    path = f"{work_dir(spark, 'quarantine')}/messages"
+    bad.write.parquet(path)
+    return spark.read.parquet(path).select(*ch.POSITION, "reason")
 
 
 def committed_offsets(commits: DataFrame, group_id: str | None = None) -> DataFrame:

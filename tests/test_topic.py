@@ -27,3 +27,16 @@ def test_resume_reads_from_the_committed_offset(spark):
     ).selectExpr("*", "current_timestamp() AS commit_ts")
     read = topic.resumed_messages(messages, commits, "g")
     assert sorted((r.kafka_partition, r.kafka_offset) for r in read.collect()) == [(0, 12), (0, 13), (0, 14)]
+
+
+def test_quarantine_keeps_raw_bytes(spark, data_dir):
+    from cellmirror.sources.landing import Landing
+
+    messages = Landing(spark, str(data_dir / "sf0.01")).change_messages()
+    good, bad = topic.split_quarantine(messages)
+    rows = bad.collect()
+    assert rows and all(r.reason in {"null_value", "undecodable", "missing_db", "missing_table", "missing_fields"} for r in rows)
+    raw = {(r.kafka_partition, r.kafka_offset): r.value for r in messages.select("kafka_partition", "kafka_offset", "value").collect()}
+    assert all(raw[(r.kafka_partition, r.kafka_offset)] == r.value for r in rows)
+    distinct = messages.select("topic", "kafka_partition", "kafka_offset").distinct().count()
+    assert good.count() + len(rows) == distinct
