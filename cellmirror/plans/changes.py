@@ -41,6 +41,16 @@ def mutations(records: DataFrame, image: int = 0) -> DataFrame:
     return good
 
 
+def all_mutations(records: DataFrame, image: int = 0) -> DataFrame:
+    """Record-level mutations, copies landed twice included.
+
+    For jobs that are idempotent or count distinct record ids themselves,
+    this skips the full-row de-duplication shuffle.
+    """
+    good, _ = ch.to_mutations(records, image)
+    return good
+
+
 def state_events(records: DataFrame) -> DataFrame:
     """Fold events of every target; key changes delete the old key."""
     return ch.fold_events(records, 0)
@@ -113,17 +123,18 @@ def route_changes(spark: SparkSession, folder: str) -> DataFrame:
     """
     from cellmirror.sources.keyed_store import KeyedStore
 
-    m = mutations(_records(spark, folder))
+    m = all_mutations(_records(spark, folder))
     targets = [(r.namespace, r.target) for r in m.select("namespace", "target").distinct().collect()]
     store = KeyedStore(spark, work_dir(spark, "routed"))
     store.provision(targets)
     store.write(ch.mutation_events(m).withColumn("family", F.lit("properties")), f"batch-{uuid.uuid4().hex}")
-    return m.groupBy("namespace", F.col("target").alias("table_name"), "op").agg(F.count(F.lit(1)).alias("n_changes"))
+    groups = m.groupBy("namespace", F.col("target").alias("table_name"), "op")
+    return groups.agg(F.count_distinct("kafka_partition", "kafka_offset").alias("n_changes"))
 
 
 def key_change_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Updates whose old image has a different row key than the new one."""
-    m = mutations(_records(spark, folder)).where(
+    m = all_mutations(_records(spark, folder)).where(
         (F.col("op") == "update") & (F.col("old_key") != F.col("row_key"))
     )
     return m.select(
@@ -260,7 +271,7 @@ def incremental_state_merge(spark: SparkSession, folder: str, split_ts: str = SP
 
 
 def _account_mutations(records: DataFrame) -> DataFrame:
-    m = mutations(records).where((F.col("namespace") == "crm") & (F.col("target") == "accounts"))
+    m = all_mutations(records).where((F.col("namespace") == "crm") & (F.col("target") == "accounts"))
     return m.select("record_id", "seq", "op", "row_key", "cells", "committed_at").distinct()
 
 
@@ -288,7 +299,7 @@ def change_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder)
     m = _account_mutations(recs).where(F.col("seq").isNotNull())
     moved = (
-        mutations(recs)
+        all_mutations(recs)
         .where((F.col("namespace") == "crm") & (F.col("target") == "accounts") & (F.col("op") == "update"))
         .where(F.col("old_key") != F.col("row_key"))
         .select(F.col("old_key").alias("row_key"), "seq")
@@ -436,7 +447,7 @@ def replication_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The row keys that receive the most mutations."""
-    m = mutations(_records(spark, folder)).select("record_id", "namespace", "target", "row_key").distinct()
+    m = all_mutations(_records(spark, folder)).select("record_id", "namespace", "target", "row_key").distinct()
     counts = m.groupBy("namespace", F.col("target").alias("table_name"), "row_key").agg(F.count(F.lit(1)).alias("n_changes"))
     total = m.count()
     ranked = counts.orderBy(F.desc("n_changes"), "namespace", "table_name", "row_key").limit(top)
@@ -451,7 +462,7 @@ def hot_key_report(spark: SparkSession, folder: str, top: int = 10) -> DataFrame
 
 def distinct_changed_keys_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Per target table: changes, and an estimate of the distinct rows they touched."""
-    m = mutations(_records(spark, folder))
+    m = all_mutations(_records(spark, folder))
     return m.groupBy("namespace", F.col("target").alias("table_name")).agg(
         F.count_distinct("record_id").alias("n_changes"),
         F.approx_count_distinct("row_key", 0.01).cast("double").alias("est_keys"),

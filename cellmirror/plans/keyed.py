@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmirror.operators import changes as ch
 from cellmirror.operators import keyed as kd
-from cellmirror.plans.changes import mutations
+from cellmirror.plans.changes import all_mutations
 from cellmirror.sources.landing import Landing
 
 HOUSE_ACCOUNT = (999000000001).to_bytes(8, "big")
@@ -38,7 +38,7 @@ def keyed_multi_get(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _legacy_mutations(spark: SparkSession, folder: str) -> DataFrame:
-    m = mutations(Landing(spark, folder).change_records())
+    m = all_mutations(Landing(spark, folder).change_records())
     return m.where((F.col("namespace") == "crm") & (F.col("target") == "legacyimport"))
 
 
