@@ -236,16 +236,8 @@ FROM groups g JOIN ends e USING (topic)
 LEFT JOIN last l ON l.group_id = g.group_id AND l.topic = e.topic AND l.kafka_partition = e.kafka_partition
 """
 
-TABLE_COUNT = """
-SELECT count(*) AS n_all, count(*) FILTER (WHERE action = 'update') AS n_match FROM crm_audit_trail
-"""
 
-JDBC_SCAN = "SELECT * FROM crm_contacts"
 
-JDBC_SCAN_FILTERED = """
-SELECT account_id, display_name, region_code, credit_limit FROM crm_accounts
-WHERE is_active AND credit_limit >= 1000.00 AND region_code IN (3, 7, 11)
-"""
 
 
 _ACCOUNT_PARSE = {
@@ -704,12 +696,8 @@ SELECT p AS kafka_partition, o AS kafka_offset, """ + _enc("acct", "bigint") + "
 FROM typed
 """
 
-# jobs whose result is, by design, another job's result
+# a job whose result is, by design, another job's result
 INCREMENTAL_STATE_MERGE = APPLY_CHANGES
-STREAM_RESUME = APPLY_CHANGES
-STREAM_MICRO_BATCHES = CHANGES_TO_MUTATIONS
-JDBC_SCAN_PARTITIONED = "SELECT * FROM crm_accounts"
-JDBC_WRITE = "SELECT * FROM crm_audit_trail UNION ALL SELECT * FROM crm_audit_trail"
 
 PROVISION_TARGETS = """
 SELECT DISTINCT lower(db) AS namespace, lower(table_name) AS table_name, 'properties' AS family
@@ -749,21 +737,7 @@ SELECT row_key, {_signed("row_key", 8, "BIGINT")} AS account_id, TRY(decode(ac))
 FROM p
 """
 
-CHANGE_RATE_PER_MINUTE = """
-WITH r AS (
-  SELECT DISTINCT record_id, lower(db) AS ns, lower(table_name) AS tbl, record_type,
-         TRY_CAST("timestamp" AS BIGINT) AS t
-  FROM change_records
-  WHERE record_type IN ('insert', 'update', 'delete') AND db IS NOT NULL AND table_name IS NOT NULL
-)
-SELECT ns AS namespace, tbl AS table_name, date_trunc('minute', to_timestamp(t)) AS window_start,
-       count(*) FILTER (WHERE record_type = 'insert') AS n_insert,
-       count(*) FILTER (WHERE record_type = 'update') AS n_update,
-       count(*) FILTER (WHERE record_type = 'delete') AS n_delete
-FROM r GROUP BY ALL
-"""
 
-CHANGE_STREAM_SOURCE = "SELECT DISTINCT topic, kafka_partition, kafka_offset, value, broker_ts FROM change_messages"
 
 KEY_RENAME_CHAINS = f"""
 WITH RECURSIVE
@@ -820,19 +794,11 @@ INVOICE_STATE_FROM_DECODED = _typed_state(
 )
 
 
-REPLICA_STATE_EXPORT = REPLICA_STATE
 
 QUERIES = {
     "decode_cells": DECODE_CELLS,
-    "change_rate_per_minute": CHANGE_RATE_PER_MINUTE,
-    "change_stream_source": CHANGE_STREAM_SOURCE,
     "key_rename_chains": KEY_RENAME_CHAINS,
     "incremental_state_merge": INCREMENTAL_STATE_MERGE,
-    "stream_resume": STREAM_RESUME,
-    "replica_state_export": REPLICA_STATE_EXPORT,
-    "stream_micro_batches": STREAM_MICRO_BATCHES,
-    "jdbc_scan_partitioned": JDBC_SCAN_PARTITIONED,
-    "jdbc_write": JDBC_WRITE,
     "provision_targets": PROVISION_TARGETS,
     "retype_change_cells": RETYPE_CHANGE_CELLS,
     "snapshot_full_refresh": SNAPSHOT_FULL_REFRESH,
@@ -879,7 +845,4 @@ QUERIES = {
     "catalog_primary_keys": CATALOG_PRIMARY_KEYS,
     "catalog_join": CATALOG_JOIN,
     "consumer_lag": CONSUMER_LAG,
-    "table_count": TABLE_COUNT,
-    "jdbc_scan": JDBC_SCAN,
-    "jdbc_scan_filtered": JDBC_SCAN_FILTERED,
 }
