@@ -88,10 +88,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName(f"cellmirror-{args.job}").config("spark.ui.enabled", str(args.ui).lower())
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        # settings apply to a session this command starts, not to one it joins
+        builder = SparkSession.builder.appName(f"cellmirror-{args.job}").config("spark.ui.enabled", str(args.ui).lower())
+        for key, value in RECOMMENDED_CONF.items():
+            builder = builder.config(key, value)
+        spark = builder.getOrCreate()
     JOBS[args.job](spark, args.folder).write.format(args.format).mode(args.mode).save(args.output)
     return 0
 
