@@ -1,6 +1,6 @@
 """Run one job over a folder of landed tables and write its result.
 
-    spark-submit --py-files cellmirror.zip -m cellmirror replica_state /data/landing /data/out/replica_state
+    spark-submit --py-files cellmirror.zip cellmirror/__main__.py replica_state /data/landing /data/out/replica_state
 
 The result is written as Parquet (or ``--format``); ``--mode`` decides what
 happens when the output exists.  Jobs that write tables of their own
