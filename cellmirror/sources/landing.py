@@ -52,16 +52,21 @@ class Landing:
 
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores over all of them.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def spread_small_input(df: DataFrame, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Spread a small scan with fewer splits than the cluster has cores over all of them.
 
     A small table in one file is one split, so every per-record step after
     it (key building, decoding) would run in one task.  Such scans are
-    round-robined over the default parallelism; a scan that already has
-    enough splits (any large input) is returned unchanged, with no shuffle.
+    round-robined over the default parallelism.  Only inputs under
+    ``max_bytes`` (by the optimizer's size estimate) qualify, so a large
+    input is never reshuffled just because the cluster is larger still.
     Filters and projections still reach the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size <= max_bytes else df
