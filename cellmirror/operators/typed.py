@@ -1,10 +1,10 @@
 """Typed views of keyed rows: row keys from typed columns, change cells retyped.
 
 Snapshots store typed bytes while change feeds send each value as text.  To
-make the two meet under one row key, change cells are parsed by the
-column's catalog type and re-encoded in the snapshot layout
-(:func:`retype_cells`), and row keys are built from typed values on both
-sides (:func:`typed_row_key`).
+make the two meet under one row key, change values are parsed by the
+column's catalog type (:func:`parse_cell`) and row keys are built from the
+typed values on both sides (:func:`typed_row_key`); :func:`merge_snapshot`
+then folds the changes and joins them with the typed snapshot.
 """
 
 from __future__ import annotations
