@@ -77,11 +77,35 @@ def date_bytes(c: Column) -> Column:
     return utf8_bytes(F.date_format(c, "yyyy-MM-dd"))
 
 
+_DAY_MICROS = 86_400_000_000
+
+
 def utc_timestamp_text(c: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.f`` in UTC whatever the session time zone."""
-    if_utc = F.to_utc_timestamp(c, F.current_timezone())
-    full = F.date_format(if_utc, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, "0{1,5}$", "")
+    """``yyyy-MM-dd HH:mm:ss.f`` in UTC, from the instant's epoch microseconds.
+
+    Computed by arithmetic, so neither the session time zone nor its
+    daylight-saving gaps and overlaps can shift the text.
+    """
+    micros = F.unix_micros(c.cast("timestamp"))
+    day = F.floor(micros / F.lit(_DAY_MICROS)).cast("long")
+    in_day = micros - day * F.lit(_DAY_MICROS)
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    secs = F.floor(in_day / F.lit(1_000_000)).cast("long")
+    full = F.concat(
+        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"),
+        F.lit(" "),
+        two(F.floor(secs / 3600)),
+        F.lit(":"),
+        two(F.floor(secs / 60) % 60),
+        F.lit(":"),
+        two(secs % 60),
+        F.lit("."),
+        F.lpad((in_day % F.lit(1_000_000)).cast("string"), 6, "0"),
+    )
+    return F.when(c.isNotNull(), F.regexp_replace(full, "0{1,5}$", ""))
 
 
 def timestamp_bytes(c: Column) -> Column:
@@ -210,10 +234,30 @@ def bytes_to_decimal(v: Column, precision: int, scale: int) -> Column:
     return F.when(ok, value)
 
 
+_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
+
+
 def text_to_utc_timestamp(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss[.f]`` as a UTC wall-clock time."""
-    local = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
-    return F.from_utc_timestamp(local, F.current_timezone())
+    """Parse ``yyyy-MM-dd HH:mm:ss[.f]`` as a UTC wall-clock time; NULL if malformed.
+
+    The instant is built from the date and the time of day by arithmetic,
+    so the session time zone (and its daylight-saving gaps) plays no part.
+    """
+    ok = text.rlike(_TIMESTAMP_TEXT)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _TIMESTAMP_TEXT, i)
+
+    day = F.try_to_date(part(1), "yyyy-MM-dd")
+    h, m, sec = part(2).cast("int"), part(3).cast("int"), part(4).cast("int")
+    frac = F.rpad(F.when(part(5) == "", F.lit("0")).otherwise(part(5)), 6, "0").cast("long")
+    valid = ok & day.isNotNull() & (h < 24) & (m < 60) & (sec < 60)
+    micros = (
+        F.unix_date(day).cast("long") * F.lit(_DAY_MICROS)
+        + (h.cast("long") * 3600 + m * 60 + sec) * F.lit(1_000_000)
+        + frac
+    )
+    return F.when(valid, F.timestamp_micros(micros))
 
 
 def decode_value(v: Column, data_type: T.DataType) -> Column:

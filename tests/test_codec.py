@@ -73,3 +73,16 @@ def test_wrong_lengths_decode_to_null(spark):
 def test_invalid_utf8_decodes_to_null(spark):
     df = spark.createDataFrame([(bytearray(b"\xff\xfe"),)], "v binary")
     assert df.select(codec.bytes_to_text(F.col("v"))).first()[0] is None
+
+
+def test_timestamps_ignore_the_session_time_zone(spark):
+    # 02:30 on 2026-03-08 does not exist in New York; as UTC text it is an ordinary time
+    texts = ["2026-03-08 02:30:00", "2026-11-01 01:30:00.25", "1969-12-31 23:59:59.999999", "2026-13-01 00:00:00", "x"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    seen = []
+    for tz in ("UTC", "America/New_York", "Asia/Kathmandu"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        rows = df.select(codec.utc_timestamp_text(codec.text_to_utc_timestamp(F.col("t"))).alias("back")).collect()
+        seen.append([r.back for r in rows])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen[0] == seen[1] == seen[2] == ["2026-03-08 02:30:00.0", "2026-11-01 01:30:00.25", "1969-12-31 23:59:59.999999", None, None]
