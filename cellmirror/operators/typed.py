@@ -137,7 +137,10 @@ def merge_snapshot(snapshot: DataFrame | None, changes: DataFrame, spec: TableSp
         base = snapshot.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         base = base.withColumn("row_key", typed_row_key(spec)).withColumn("_in_snapshot", F.lit(True))
         if dedupe_snapshot:
-            base = base.dropDuplicates(["row_key"])
+            # rows sharing a key collapse to one; the greatest row wins, so reruns agree
+            names = [f.name for f in schema.fields]
+            best = base.groupBy("row_key").agg(F.max(F.struct(*names)).alias("_row"))
+            base = best.select("row_key", *[F.col(f"_row.{n}").alias(n) for n in names], F.lit(True).alias("_in_snapshot"))
     if base is None:
         joined = pivot
         alive = F.lit(False)
