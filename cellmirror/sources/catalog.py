@@ -77,7 +77,7 @@ def table_key_specs(tables: DataFrame, columns: DataFrame, table_names: Iterable
 
 
 @dataclass(frozen=True)
-class Column:
+class SourceColumn:
     name: str
     data_type: str
     column_type: str
@@ -94,7 +94,7 @@ class TableSpec:
 
     db: str
     table: str
-    columns: tuple[Column, ...]
+    columns: tuple[SourceColumn, ...]
     keys: tuple[str, ...] = field(default=())
 
     @property
@@ -114,7 +114,7 @@ class TableSpec:
                 return first.name
         return None
 
-    def column(self, name: str) -> Column:
+    def column(self, name: str) -> SourceColumn:
         for c in self.columns:
             if c.name.lower() == name.lower():
                 return c
@@ -146,7 +146,7 @@ def table_specs(columns: DataFrame, tables: Iterable[tuple[str, str]] | None = N
     specs = {}
     for k, rs in grouped.items():
         rs = sorted(rs, key=lambda r: r.ordinal_position)
-        cols_ = tuple(Column(r.column_name, r.data_type, r.column_type or r.data_type, r.ordinal_position) for r in rs)
+        cols_ = tuple(SourceColumn(r.column_name, r.data_type, r.column_type or r.data_type, r.ordinal_position) for r in rs)
         keys = tuple(r.column_name for r in rs if (r.column_key or "").lower() == "pri")
         specs[k] = TableSpec(rs[0].table_schema, rs[0].table_name, cols_, keys)
     return specs
@@ -165,7 +165,7 @@ def spec_for_frame(df: DataFrame, db: str, table: str, keys: Sequence[str] = ())
     cols = []
     for i, f in enumerate(df.schema.fields, start=1):
         data_type, column_type = _catalog_names(f.dataType)
-        cols.append(Column(f.name, data_type, column_type, i))
+        cols.append(SourceColumn(f.name, data_type, column_type, i))
     return TableSpec(db, table, tuple(cols), tuple(keys))
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import functions as F
 
 from cellmirror.functions.envelope import ENVELOPE_TYPE
 from cellmirror.operators.typed import merge_snapshot
-from cellmirror.sources.catalog import Column, TableSpec
+from cellmirror.sources.catalog import SourceColumn, TableSpec
 
 SPEC = TableSpec(
     "shop",
     "items",
-    (Column("id", "bigint", "bigint(20)", 1), Column("name", "varchar", "varchar(20)", 2), Column("qty", "int", "int(11)", 3)),
+    (SourceColumn("id", "bigint", "bigint(20)", 1), SourceColumn("name", "varchar", "varchar(20)", 2), SourceColumn("qty", "int", "int(11)", 3)),
     ("id",),
 )
 
