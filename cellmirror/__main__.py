@@ -69,6 +69,7 @@ JOBS = {
     "schema_drift_report": changes.schema_drift_report,
     "retype_change_cells": changes.retype_change_cells,
     "provision_targets": changes.provision_targets,
+    "compaction_savings": changes.compaction_savings,
     "decode_changes": topic.decode_changes,
     "encode_changes": topic.encode_changes,
     "quarantine_bad_messages": topic.quarantine_bad_messages,

@@ -570,3 +570,21 @@ def provision_targets(spark: SparkSession, folder: str) -> DataFrame:
     store.provision(wanted)
     store.provision(wanted)
     return store.targets().join(needed, ["namespace", "table_name"], "left_semi")
+
+
+def compaction_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target: fold events in the feed against the rows a compacted state keeps.
+
+    ``n_events`` counts every put and delete marker the feed produces,
+    ``n_kept`` the rows of the compacted state (live cells plus row
+    tombstones), of which ``n_tombstones`` are tombstones.  ``kept_ratio``
+    tells how much of the history a compaction would remove; it guides
+    how often to compact a target.
+    """
+    events = state_events(_records(spark, folder))
+    produced = events.groupBy("namespace", "table_name").agg(F.count(F.lit(1)).alias("n_events"))
+    kept = compact(events).groupBy("namespace", "table_name").agg(
+        F.count(F.lit(1)).alias("n_kept"), F.count(F.when(F.col("qualifier").isNull(), 1)).alias("n_tombstones")
+    )
+    out = produced.join(kept, ["namespace", "table_name"], "left").fillna(0, ["n_kept", "n_tombstones"])
+    return out.withColumn("kept_ratio", F.col("n_kept") / F.col("n_events"))

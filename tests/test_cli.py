@@ -10,4 +10,4 @@ def test_cli_writes_a_job_result(spark, data_dir, tmp_path):
 
 
 def test_cli_knows_every_library_job():
-    assert len(JOBS) == 57
+    assert len(JOBS) == 58

@@ -119,3 +119,17 @@ def test_random_batches_of_a_long_history(spark):
     events = _events(changes)
     rnd.shuffle(events)
     assert _state(spark, events) == replay(changes)
+
+
+def test_compaction_savings_counts(spark, data_dir):
+    from cellmirror.plans import changes
+
+    folder = str(data_dir / "sf0.001")
+    got = {(r.namespace, r.table_name): r for r in changes.compaction_savings(spark, folder).collect()}
+    events = changes.state_events(spark.read.parquet(f"{folder}/change_records.parquet")).collect()
+    compacted = changes.compact_mutation_log(spark, folder).collect()
+    for key, row in got.items():
+        assert row.n_events == sum(1 for e in events if (e.namespace, e.table_name) == key)
+        kept = [c for c in compacted if (c.namespace, c.table_name) == key]
+        assert row.n_kept == len(kept) and row.n_tombstones == sum(1 for c in kept if c.qualifier is None)
+        assert 0 < row.kept_ratio <= 1
