@@ -122,83 +122,92 @@ def encode_envelope(record: Column | None = None) -> Column:
 
 
 def _decoder():
-    """The decoding function, built here so that it travels to tasks by value."""
+    """The decoding function, built here so that it travels to tasks by value.
+
+    The readers are defined once and pass the byte position along, so each
+    message costs only the reads it needs.
+    """
 
     class Bad(Exception):
         pass
 
-    def decode_one(buf: bytes):
-        pos = 0
-        end = len(buf)
-
-        def long() -> int:
-            nonlocal pos
-            shift = 0
-            acc = 0
-            for _ in range(10):
-                if pos >= end:
-                    raise Bad("truncated")
-                b = buf[pos]
-                pos += 1
-                acc |= (b & 0x7F) << shift
-                if not b & 0x80:
-                    return (acc >> 1) ^ -(acc & 1)
-                shift += 7
-            raise Bad("varint too long")
-
-        def raw() -> bytes:
-            nonlocal pos
-            n = long()
-            if n < 0:
-                raise Bad("negative length")
-            if pos + n > end:
-                raise Bad("truncated")
-            out = buf[pos : pos + n]
-            pos += n
-            return out
-
-        def string() -> str:
-            try:
-                return raw().decode("utf-8")
-            except UnicodeDecodeError:
-                raise Bad("invalid utf-8") from None
-
-        def boolean() -> bool:
-            nonlocal pos
+    def read_long(buf, pos, end):
+        shift = 0
+        acc = 0
+        for _ in range(10):
             if pos >= end:
                 raise Bad("truncated")
             b = buf[pos]
             pos += 1
-            if b > 1:
-                raise Bad("invalid boolean")
-            return b == 1
-
-        def union(read):
-            i = long()
-            if i == 0:
-                return read()
-            if i == 1:
-                return None
-            raise Bad("invalid union index")
-
-        def fields():
-            items = []
-            while True:
-                count = long()
-                if count == 0:
-                    return items
-                if count < 0:
-                    count = -count
-                    long()  # the block's size in bytes, not needed here
-                for _ in range(count):
-                    items.append(
-                        {"encoding": string(), "fieldname": string(), "type": string(), "value": raw(), "isPrimary": boolean()}
-                    )
-
-        out = [string() for _ in range(7)]
-        out += [union(string) for _ in range(5)]
-        out.append(union(boolean))
-        out.append(union(fields))
+            acc |= (b & 0x7F) << shift
+            if not b & 0x80:
+                return (acc >> 1) ^ -(acc & 1), pos
+            shift += 7
+        raise Bad("varint too long")
+
+    def read_bytes(buf, pos, end):
+        n, pos = read_long(buf, pos, end)
+        if n < 0:
+            raise Bad("negative length")
+        if pos + n > end:
+            raise Bad("truncated")
+        return buf[pos : pos + n], pos + n
+
+    def read_string(buf, pos, end):
+        raw, pos = read_bytes(buf, pos, end)
+        try:
+            return raw.decode("utf-8"), pos
+        except UnicodeDecodeError:
+            raise Bad("invalid utf-8") from None
+
+    def read_boolean(buf, pos, end):
+        if pos >= end:
+            raise Bad("truncated")
+        b = buf[pos]
+        if b > 1:
+            raise Bad("invalid boolean")
+        return b == 1, pos + 1
+
+    def read_union(read, buf, pos, end):
+        i, pos = read_long(buf, pos, end)
+        if i == 0:
+            return read(buf, pos, end)
+        if i == 1:
+            return None, pos
+        raise Bad("invalid union index")
+
+    def read_fields(buf, pos, end):
+        items = []
+        while True:
+            count, pos = read_long(buf, pos, end)
+            if count == 0:
+                return items, pos
+            if count < 0:
+                count = -count
+                _, pos = read_long(buf, pos, end)  # the block's size in bytes, not needed here
+            for _ in range(count):
+                encoding, pos = read_string(buf, pos, end)
+                fieldname, pos = read_string(buf, pos, end)
+                type_, pos = read_string(buf, pos, end)
+                value, pos = read_bytes(buf, pos, end)
+                is_primary, pos = read_boolean(buf, pos, end)
+                items.append(
+                    {"encoding": encoding, "fieldname": fieldname, "type": type_, "value": value, "isPrimary": is_primary}
+                )
+
+    def decode_one(buf: bytes):
+        pos, end = 0, len(buf)
+        out = []
+        for _ in range(7):
+            v, pos = read_string(buf, pos, end)
+            out.append(v)
+        for _ in range(5):
+            v, pos = read_union(read_string, buf, pos, end)
+            out.append(v)
+        v, pos = read_union(read_boolean, buf, pos, end)
+        out.append(v)
+        v, pos = read_union(read_fields, buf, pos, end)
+        out.append(v)
         if pos != end:
             raise Bad("trailing bytes")
         return out

@@ -50,3 +50,24 @@ def test_round_trip_of_landed_records(spark, data_dir):
     original = recs.select("kafka_partition", "kafka_offset", *ENVELOPE_COLUMNS)
     assert back.drop("decode_error").exceptAll(original).count() == 0
     assert original.exceptAll(back.drop("decode_error")).count() == 0
+
+
+def test_corrupted_messages_never_fail_the_batch(spark):
+    import random
+
+    rnd = random.Random(5)
+    values = []
+    for _ in range(300):
+        # made-up corruption of a valid message: flipped bytes, cuts and junk tails
+        b = bytearray(MESSAGE)
+        for _ in range(rnd.randint(1, 4)):
+            b[rnd.randrange(len(b))] = rnd.randrange(256)
+        if rnd.random() < 0.3:
+            b = b[: rnd.randrange(len(b))]
+        if rnd.random() < 0.2:
+            b += bytes(rnd.randrange(256) for _ in range(rnd.randint(1, 5)))
+        values.append(bytes(b))
+    rows = decode_envelopes(_frame(spark, values)).collect()
+    assert len(rows) == len(values)
+    for r in rows:
+        assert (r.decode_error is None) == (r.record_id is not None)
