@@ -6,10 +6,12 @@ as an array of ``fields``.  Updates list every sent column twice, the new
 value first and the old value second.
 
 All operators here are narrow: they are projections and filters evaluated
-per record with higher-order array functions, so they pipeline with the
-scan and never shuffle.  Operators that need one row per message call
-:func:`distinct_messages`, an aggregation on the message position whose
-partial step runs before the shuffle.
+per record (array functions for row keys, generators for cells), so they
+pipeline with the scan and never shuffle.  Outputs that must have one row
+per message call :func:`distinct_messages`; a message landed twice is an
+identical row, so this is a plain ``distinct`` whose partial step runs
+before the shuffle.  The state fold does not need it: folding the same
+mutation twice changes nothing.
 """
 
 from __future__ import annotations
