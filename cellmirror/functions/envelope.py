@@ -13,9 +13,11 @@ with this schema (field order matters)::
 Unions list the value first, so index 0 is the value and 1 is NULL.
 
 Encoding (:func:`encode_envelope`) is a Spark SQL expression.  Decoding
-(:func:`decode_envelopes`) needs a byte cursor, which SQL cannot express,
-so it runs as a ``mapInArrow`` step over Arrow batches; it accepts exactly
-one complete record per message and reports why any other message fails.
+(:func:`decode_envelopes`) needs a byte cursor; written with SQL array
+functions it would cost several interpreted lambda calls per varint, so it
+runs as a ``mapInArrow`` step over Arrow batches instead.  It accepts
+exactly one complete record per message and reports why any other message
+fails.
 """
 
 from __future__ import annotations
