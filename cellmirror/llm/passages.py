@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
@@ -16,7 +17,44 @@ from cellmirror.llm.common import saved, split_words, whole_groups
 
 BASE = 0x9E3779B97F4A7C15
 BLOCK_BITS = 20
-ENTRY = np.dtype([("a", "<u8"), ("b", "<u4"), ("row", "<i8"), ("spot", "<i4")])
+REPEATED = 0xFFFFFFFF
+
+
+@dataclass
+class Sketch:
+    """A merged count-min sketch: one bit for each row and cell says if two or more windows fell into it."""
+
+    filled: np.ndarray
+    bits: int
+
+    def __getstate__(self) -> tuple:
+        return self.filled.shape, self.bits, pa.compress(self.filled.tobytes(), "zstd", asbytes=True)
+
+    def __setstate__(self, state: tuple) -> None:
+        shape, self.bits, packed = state
+        self.filled = np.frombuffer(pa.decompress(packed, shape[0] * shape[1], "zstd"), np.uint8).reshape(shape)
+
+    def repeated(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which windows the sketch takes for repeated: all that are, and a few others."""
+        found = np.ones(len(a), bool)
+        for row, filled in enumerate(self.filled):
+            cells = _cells(a[found], b[found], row, self.bits)
+            found[found] = (filled[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1 == 1
+        return found
+
+
+def _slices(batch: pa.RecordBatch, rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch, so that the arrays made from its words stay small."""
+    return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit numbers as all low halves, then all high ones, which are mostly 0 and compress to nothing."""
+    return np.ascontiguousarray(values.astype("<u4").view("<u2").reshape(-1, 2).T).tobytes()
+
+
+def _from_planes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, "<u2").reshape(2, -1).T).view("<u4").ravel()
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -67,25 +105,28 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.int64)[gaps < 255]
 
 
-def repeated_cells(documents: DataFrame, width: int, bits: int, rows: int) -> np.ndarray:
-    """Merge the partitions' sketches; one bit per row and cell says if two or more windows fell into it.
+def sketch_windows(documents: DataFrame, width: int, bits: int, rows: int) -> Sketch:
+    """Count all windows in a sketch of ``rows * 2**bits`` cells, merged from those of all partitions.
 
     Counts above two make no difference here, so they stay at two.  Each
-    task sends the cells it has used, block by block.  The result has
-    ``rows * 2**bits`` bits, whatever the input.
+    task sends the cells it has used, block by block.
     """
     block_bits = min(BLOCK_BITS, bits)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, _, _ = window_hashes(batch["text"], width)
+            used_cells: list[list[np.ndarray]] = [[] for _ in range(rows)]
+            for part in _slices(batch):
+                a, b, _, _ = window_hashes(part["text"], width)
+                for row in range(rows):
+                    used_cells[row].append(_cells(a, b, row, bits).astype(np.uint32))
             for row in range(rows):
-                cells = np.sort(_cells(a, b, row, bits))
+                cells = np.sort(np.concatenate(used_cells[row]))
                 cells = cells[np.concatenate([np.ones(2, bool), cells[2:] != cells[:-2]])[: len(cells)]]
-                blocks = (cells >> np.uint64(block_bits)).astype(np.int64)
+                blocks = (cells >> np.uint32(block_bits)).astype(np.int64)
                 used = np.unique(blocks)
                 edges = np.append(np.searchsorted(blocks, used), len(cells))
-                low = cells & np.uint64((1 << block_bits) - 1)
+                low = cells & np.uint32((1 << block_bits) - 1)
                 packed = [_pack(low[i:j]) for i, j in zip(edges, edges[1:])]
                 part = (row << (bits - block_bits)) + used
                 yield pa.record_batch([pa.array(part), pa.array(packed, pa.binary())], ["block", "cells"])
@@ -111,59 +152,71 @@ def repeated_cells(documents: DataFrame, width: int, bits: int, rows: int) -> np
 
     parts = documents.select("text").mapInArrow(sketch, "block long, cells binary")
     merged = parts.repartition("block").sortWithinPartitions("block").mapInArrow(merge, "block long, cells binary")
-    result = np.zeros((rows << (bits - block_bits), max(1, (1 << block_bits) // 8)), np.uint8)
+    filled = np.zeros((rows << (bits - block_bits), max(1, (1 << block_bits) // 8)), np.uint8)
     for row in merged.toLocalIterator():
-        result[row["block"]] = np.frombuffer(row["cells"], np.uint8)
-    return result.reshape(rows, -1)
+        filled[row["block"]] = np.frombuffer(row["cells"], np.uint8)
+    return Sketch(filled.reshape(rows, -1), bits)
 
 
-def _maybe_repeated(a: np.ndarray, b: np.ndarray, sketch: np.ndarray, bits: int) -> np.ndarray:
-    found = np.ones(len(a), bool)
-    for row, filled in enumerate(sketch):
-        cells = _cells(a[found], b[found], row, bits)
-        found[found] = (filled[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1 == 1
-    return found
+def unique_windows(documents: DataFrame, width: int, sketch: Broadcast, buckets: int) -> DataFrame:
+    """Count exactly the windows that the sketch takes for repeated; return those that are not: ``row, spot``.
 
-
-def unique_windows(documents: DataFrame, width: int, sketch: Broadcast, bits: int, buckets: int) -> DataFrame:
-    """Count exactly the windows that the sketch takes for repeated; return those that are not: ``row, spot``."""
+    Entries travel in packed columns: both parts of the hash, the document's
+    number among the ``rows`` of its pack, and the window's place in it.
+    """
+    names = ["bucket", "a", "b", "rows", "text", "spot"]
+    schema = "bucket long, a binary, b binary, rows binary, text binary, spot binary"
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, spots, starts = window_hashes(batch["text"], width)
-            found = _maybe_repeated(a, b, sketch.value, bits)
-            a, b, spots = a[found], b[found], spots[found]
-            order = np.argsort(a, kind="stable")
-            entries, text = np.empty(len(a), ENTRY), np.searchsorted(starts, spots[order], "right") - 1
-            entries["a"], entries["b"] = a[order], b[order] >> np.uint64(32)
-            entries["row"], entries["spot"] = batch["row"].to_numpy()[text], spots[order] - starts[text]
+            parts, first = [], 0
+            for part in _slices(batch):
+                a, b, spots, starts = window_hashes(part["text"], width)
+                found = sketch.value.repeated(a, b)
+                spots = spots[found]
+                text = np.searchsorted(starts, spots, "right") - 1
+                parts.append((a[found], b[found] >> np.uint64(32), text + first, spots - starts[text]))
+                first += part.num_rows
+            a, b, text, spot = (np.concatenate(x) for x in zip(*parts, strict=True))
             # of a window seen twice here, one entry goes on, marked as repeated
-            same = (entries["a"][1:] == entries["a"][:-1]) & (entries["b"][1:] == entries["b"][:-1])
-            entries["spot"][:-1][same] = -1
-            entries["spot"][1:][same] = -1
-            entries = entries[np.concatenate([[True], ~same])[: len(entries)]]
-            part = ((entries["a"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            used = np.unique(part)
-            edges = np.append(np.searchsorted(part, used), len(part))
-            packed = [entries[i:j].tobytes() for i, j in zip(edges, edges[1:])]
-            yield pa.record_batch([pa.array(used), pa.array(packed, pa.binary())], ["bucket", "entries"])
+            order = np.argsort(a, kind="stable")
+            same = (a[order][1:] == a[order][:-1]) & (b[order][1:] == b[order][:-1])
+            spot[order[1:][same]] = REPEATED
+            spot[order[:-1][same]] = REPEATED
+            kept = np.ones(len(a), bool)
+            kept[order[1:][same]] = False
+            a, b, text, spot = a[kept], b[kept], text[kept], spot[kept]
+            bucket = ((a >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            used, edges = np.unique(bucket[order], return_index=True)
+            rows, packs = batch["row"].to_numpy(), []
+            for i, j in zip(edges, [*edges[1:], len(order)]):
+                pick = order[i:j]
+                texts, number = np.unique(text[pick], return_inverse=True)
+                packs.append((a[pick].tobytes(), b[pick].astype("<u4").tobytes(), rows[texts].tobytes(), _planes(number), _planes(spot[pick])))
+            columns = [pa.array([p[i] for p in packs], pa.binary()) for i in range(5)]
+            yield pa.record_batch([pa.array(used), *columns], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket"]):
-            entries = np.frombuffer(b"".join(table["entries"].to_pylist()), ENTRY)
-            order = np.lexsort((entries["b"], entries["a"]))
-            a, b = entries["a"][order], entries["b"][order]
+            packs = table.select(names[1:]).to_pylist()
+            a = np.concatenate([np.frombuffer(p["a"], "<u8") for p in packs])
+            b = np.concatenate([np.frombuffer(p["b"], "<u4") for p in packs])
+            row = np.concatenate([np.frombuffer(p["rows"], "<i8")[_from_planes(p["text"])] for p in packs])
+            spot = np.concatenate([_from_planes(p["spot"]) for p in packs])
+            order = np.lexsort((b, a))
+            a, b = a[order], b[order]
             same = np.concatenate([[False], (a[1:] == a[:-1]) & (b[1:] == b[:-1]), [False]])
             single = order[~(same[1:] | same[:-1])]
-            single = single[entries["spot"][single] >= 0]
-            yield pa.record_batch([pa.array(entries["row"][single]), pa.array(entries["spot"][single])], ["row", "spot"])
+            single = single[spot[single] != REPEATED]
+            yield pa.record_batch([pa.array(row[single]), pa.array(spot[single].astype(np.int32))], ["row", "spot"])
 
-    parts = documents.select("row", "text").mapInArrow(candidates, "bucket long, entries binary")
+    parts = documents.select("row", "text").mapInArrow(candidates, schema)
     return parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, "row long, spot int")
 
 
 def remove_repeated_passages(
-    documents: DataFrame, width: int = 35, rows: int = 2, max_sketch_bits: int = 30, bucket_words: int = 1 << 21
+    documents: DataFrame, width: int = 35, rows: int = 2, max_sketch_bits: int = 30, bucket_words: int = 1 << 22
 ) -> DataFrame:
     """Remove each word covered by a window of ``width`` words that also starts anywhere else.
 
@@ -182,16 +235,16 @@ def remove_repeated_passages(
     words = int((documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6) + 1
     bits = min((3 * words).bit_length(), max_sketch_bits - (rows - 1).bit_length())
     bits = max(bits, 3)
-    sketch = spark.sparkContext.broadcast(repeated_cells(documents, width, bits, rows))
-    single = unique_windows(documents, width, sketch, bits, max(1, words // bucket_words))
+    sketch = spark.sparkContext.broadcast(sketch_windows(documents, width, bits, rows))
+    single = unique_windows(documents, width, sketch, max(1, words // bucket_words))
     # at most one entry for each word of a document
     single = single.groupBy("row").agg(F.collect_list("spot").alias("single"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             a, b, spots, starts = window_hashes(batch["text"], width)
             repeated = np.zeros(int(starts[-1]) + 1, np.int64)
-            repeated[spots[_maybe_repeated(a, b, sketch.value, bits)]] = 1
+            repeated[spots[sketch.value.repeated(a, b)]] = 1
             lists = batch["single"]
             single = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             counts = np.array([len(x) if x.is_valid else 0 for x in lists], np.int64)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from tokenizers import Tokenizer
 from cellmirror.session import work_dir
 
 END_ID = 0
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 BLOCK_SCHEMA = (
     "shard int, start_in_shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "first_rule long, rules binary, rule_lengths binary, symbols binary"
@@ -43,19 +42,36 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str], known: dict[str, bytes]) -> list[bytes]:
-    """Ids of each string, as little-endian 32-bit integers; ``known`` keeps those of the first ``KNOWN_WORDS``."""
-    new, fresh = [w for w in words if w not in known], {}
-    for i in range(0, len(new), 10_000):
-        part = new[i : i + 10_000]
-        found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-        fresh.update(zip(part, (array("I", x.ids).tobytes() for x in found), strict=True))
+def encode_words(tokenizer: Tokenizer, words: list[str], known: dict[str, bytes], opens_word: np.ndarray) -> list[bytes]:
+    """Ids of each word with a space before it, as little-endian 32-bit integers.
+
+    Words don't begin or end with white space, so they are encoded as one
+    text and cut where an id stands for a token that opens with a space.
+    ``known`` keeps the ids of the first ``KNOWN_WORDS`` words for later calls.
+    """
+    new = [w for w in words if w and w not in known]
+    texts = [f" {' '.join(new[i : i + 1000])}" for i in range(0, len(new), 1000)]
+    fresh = {"": b""}
+    for i in range(0, len(texts), 50):
+        found = tokenizer.encode_batch_fast(texts[i : i + 50], add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, "<u4") for x in found])
+        edges = np.append(np.flatnonzero(opens_word[ids]), len(ids)) * 4
+        data = ids.tobytes()
+        cuts = map(slice, edges[:-1].tolist(), edges[1:].tolist())
+        fresh.update(zip(new[i * 1000 : (i + 50) * 1000], map(data.__getitem__, cuts), strict=True))
     ids = [known[w] if w in known else fresh[w] for w in words]
     if len(known) < KNOWN_WORDS:
         known.update(fresh)
     return ids
 
 
+def word_openers(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether the token of each id opens with a space, which the vocabulary of a byte-level BPE writes as U+0120."""
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+    return opens
+
+
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and how many each has, the end id after each text included.
 
@@ -72,8 +88,8 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]
 
     # piece 0 is the end id, then come the words, then each text's opening
     pieces = [np.array([END_ID], "<u4").tobytes()]
-    pieces += encode_words(tokenizer, [f" {w}" for w in words.dictionary.to_pylist()], {} if known is None else known)
-    pieces += encode_words(tokenizer, opening, {})
+    pieces += encode_words(tokenizer, words.dictionary.to_pylist(), {} if known is None else known, word_openers(tokenizer))
+    pieces += [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(opening, add_special_tokens=False)]
     length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
     order = words.indices.to_numpy().astype(np.int64) + 1
     order[first] = 1 + len(words.dictionary) + np.arange(len(texts))
