@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellmirror.llm.common import saved
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.S)
+OPEN_TAG = re.compile(r"</?[a-zA-Z]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"\s+")
@@ -68,7 +69,12 @@ def text_blocks(html: str | None) -> list[Block]:
     while match := TOKEN.match(html, at):
         at = match.end()
         tag = (match[2] or "").lower()
-        if not tag:
+        if match[0] == "<" and OPEN_TAG.match(html, match.start()):
+            # a tag with an open quote: skip to its likely end
+            at = html.find(">", at) + 1
+            if not at:
+                break
+        elif not tag:
             if html[match.start()] != "<" or match[0] == "<":
                 if not (stack and stack[-1][2]):
                     text.append(match[0])

@@ -90,7 +90,7 @@ def _descend(pairs: DataFrame, distance: int) -> DataFrame:
         flips = list(range(1 << STEP))
     bits, depth = F.least(F.lit(STEP), 64 - F.col("depth")), F.col("depth")
     flip, used = F.col("flip"), F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
-    pairs = pairs.select("*", bits.alias("bits"), F.explode(F.array(*map(F.lit, flips))).cast("long").alias("flip"))
+    pairs = pairs.select("*", bits.alias("bits"), F.explode(F.array(*(F.lit(x).cast("long") for x in flips))).alias("flip"))
     pairs = pairs.where((flip < F.expr("shiftleft(1L, bits)")) & (used + F.bit_count(flip) <= distance))
     pairs = pairs.withColumn("own", F.expr("shiftrightunsigned(value, 64 - depth)"))
     pairs = pairs.withColumn("child", F.expr("shiftrightunsigned(value, 64 - depth - bits)"))
