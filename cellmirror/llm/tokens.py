@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from cellmirror.session import work_dir
 
 END_ID = 0
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 300_000
 BLOCK_SCHEMA = (
     "shard int, start_in_shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "first_rule long, rules binary, rule_lengths binary, symbols binary"

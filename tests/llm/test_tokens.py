@@ -8,7 +8,7 @@ import pytest
 from cellmirror.llm.jobs import tokenizer_file
 from cellmirror.llm.tokens import build_grammar, encode_texts, expand, expansion_lengths, load_tokenizer, read_ids, token_ids
 
-TEXTS = [None, "", " ", "a", "one two  three", " lead", "trail ", "line\nbreak \n x", "it's 3,000 – ça va?", "<|endoftext|> x", "again and again " * 300 + "end"]
+TEXTS = [None, "", " ", "a", "one two  three", " lead", "trail ", "line\nbreak \n x", "it's 3,000 – ça va?", "the dogs' –. and (x). 5%, a's?! É*** ²., x٣.", "<|endoftext|> x", "again and again " * 300 + "end"]
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the tokenizer files")
 
 
