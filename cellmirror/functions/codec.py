@@ -27,11 +27,17 @@ NULL always encodes to NULL.
 
 from __future__ import annotations
 
+from decimal import Context, Decimal
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# holds the digits of every decimal that Spark has
+WIDE = Context(prec=60)
+
+
 def _byte_ff() -> Column:
     return F.unhex(F.lit("FF"))
 def _byte_00() -> Column:
@@ -118,14 +124,14 @@ def _strip_sign_bytes(h: Column) -> Column:
     return F.regexp_replace(h, "^(FF)+(?=[89A-F])", "")
 
 
-def _integral_decimal_bytes(c: Column) -> Column:
-    """Shortest two's-complement bytes of integral decimals wider than 64 bits."""
+def _wide_decimal_bytes(c: Column, scale: int) -> Column:
+    """Shortest two's-complement bytes of the digits of decimals that may not fit 64 bits."""
 
     def shortest(values: pd.Series) -> pd.Series:
         def one(v):
             if v is None or (isinstance(v, float) and pd.isna(v)):
                 return None
-            n = int(v)
+            n = int(v.scaleb(scale, WIDE))
             return n.to_bytes((n + (n < 0)).bit_length() // 8 + 1, "big", signed=True)
 
         return values.map(one)
@@ -138,8 +144,8 @@ def decimal_bytes(c: Column, precision: int, scale: int) -> Column:
     if precision <= 18:
         unscaled = (c * F.lit(10**scale).cast("long")).cast("long")
         return F.when(c.isNotNull(), F.unhex(F.concat(scale_hex, _strip_sign_bytes(_hex16(unscaled)))))
-    unscaled = (c.cast(T.DecimalType(precision, scale)) * F.lit(10**scale).cast("decimal(38,0)")).cast("decimal(38,0)")
-    return F.when(c.isNotNull(), F.concat(F.unhex(scale_hex), _integral_decimal_bytes(unscaled)))
+    digits = _wide_decimal_bytes(c.cast(T.DecimalType(precision, scale)), scale)
+    return F.when(c.isNotNull(), F.concat(F.unhex(scale_hex), digits))
 
 
 def encode_value(c: Column, data_type: T.DataType) -> Column:
@@ -224,14 +230,29 @@ def _utf8_or_null(v: Column) -> Column:
 
 
 def bytes_to_decimal(v: Column, precision: int, scale: int) -> Column:
-    body = F.substring(F.hex(v), 9, 1 << 20)
+    """The exact decimal; NULL for bytes of another scale or with more digits than ``precision``."""
     stored_scale = F.conv(F.substring(F.hex(v), 1, 8), 16, 10).cast("long")
+    ok = (F.octet_length(v) > 4) & (stored_scale == scale)
+    if precision > 18:
+        return F.when(ok, _wide_decimal(v, precision, scale))
+    body = F.substring(F.hex(v), 9, 16)
     negative = F.substring(body, 1, 1).isin(*"89ABCDEF")
     padded = F.when(negative, F.lpad(body, 16, "F")).otherwise(F.lpad(body, 16, "0"))
-    unscaled = F.conv(padded, 16, -10).cast("decimal(38,0)")
-    value = (unscaled / F.lit(10**scale).cast("decimal(38,0)")).cast(T.DecimalType(precision, scale))
-    ok = (F.octet_length(v) > 4) & (F.octet_length(v) <= 12) & (stored_scale == scale)
-    return F.when(ok, value)
+    unscaled = F.conv(padded, 16, -10).cast("decimal(19,0)")
+    # a product of these types keeps every digit; a quotient would be rounded
+    value = unscaled * F.lit(Decimal(1).scaleb(-scale)).cast(T.DecimalType(max(scale, 1), scale)) if scale else unscaled
+    return F.when(ok & (F.octet_length(v) <= 12), value.try_cast(T.DecimalType(precision, scale)))
+
+
+def _wide_decimal(v: Column, precision: int, scale: int) -> Column:
+    def read(values: pd.Series) -> pd.Series:
+        def one(b):
+            n = int.from_bytes(b[4:], "big", signed=True) if b is not None else None
+            return Decimal(n).scaleb(-scale, WIDE) if n is not None and abs(n) < 10**precision else None
+
+        return values.map(one)
+
+    return F.pandas_udf(read, T.DecimalType(precision, scale))(v)
 
 
 _TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"

@@ -8,6 +8,7 @@ aggregation.
 
 from __future__ import annotations
 
+from itertools import count
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -351,7 +352,7 @@ def change_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rename_chains(edges: DataFrame, root: str, max_hops: int = 10_000) -> DataFrame:
+def rename_chains(edges: DataFrame, root: str) -> DataFrame:
     """Follow key-changing edges from every old key to where the row ended up.
 
     ``edges`` has ``namespace, table_name, key, to, seq, record_id``.  Each
@@ -370,7 +371,8 @@ def rename_chains(edges: DataFrame, root: str, max_hops: int = 10_000) -> DataFr
     done_path = f"{root}/settled"
     schema = moving.schema
     moving.limit(0).write.parquet(done_path)
-    for step in range(max_hops):
+    # every step moves a chain to a later edge, so the steps come to an end
+    for step in count():
         nxt = moving.alias("f").join(
             edges.alias("e"),
             (F.col("f.namespace") == F.col("e.namespace"))
@@ -393,8 +395,6 @@ def rename_chains(edges: DataFrame, root: str, max_hops: int = 10_000) -> DataFr
         moving = advanced
         if moving.limit(1).count() == 0:
             break
-    else:
-        moving.write.mode("append").parquet(done_path)
     out = spark.read.schema(schema).parquet(done_path)
     return out.select(*chain, F.col("key").alias("final_key"), F.col("hops").cast("int").alias("hops"), "last_record_id")
 
@@ -510,8 +510,8 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     known_tables = catalog.select("namespace", "table_name").distinct().withColumn("_known", F.lit(True))
     # the catalog has one row per source column: small by nature
-    joined = fields.join(F.broadcast(known_tables), ["namespace", "table_name"], "left").join(
-        F.broadcast(catalog), ["namespace", "table_name", "column_name"], "left"
+    joined = fields.join(known_tables, ["namespace", "table_name"], "left").join(
+        catalog, ["namespace", "table_name", "column_name"], "left"
     )
     issue = (
         F.when(F.col("_known").isNull(), "unknown_table")

@@ -80,12 +80,16 @@ def committed_offsets(commits: DataFrame, group_id: str | None = None) -> DataFr
 def starting_offsets_json(commits: DataFrame, group_id: str) -> str:
     """``startingOffsets`` for a Kafka source resuming a group from its commits.
 
-    Partitions without a commit start at the latest offset (-1), as a new
-    consumer group does.  The list is one entry per partition: metadata.
+    Partitions that only other groups have committed start at the latest
+    offset (-1), as a new consumer group does; the source wants every
+    partition listed.  There is one entry per partition: metadata.
     """
+    offsets, key = committed_offsets(commits, group_id), ["topic", "kafka_partition"]
+    partitions = commits.join(offsets.select("topic").distinct(), "topic", "left_semi").select(*key).distinct()
     per_topic: dict[str, dict[str, int]] = {}
-    for r in committed_offsets(commits, group_id).collect():
-        per_topic.setdefault(r.topic, {})[str(r.kafka_partition)] = int(r.committed_offset)
+    for r in partitions.join(offsets, key, "left").collect():
+        offset = -1 if r.committed_offset is None else int(r.committed_offset)
+        per_topic.setdefault(r.topic, {})[str(r.kafka_partition)] = offset
     return json.dumps(per_topic, sort_keys=True)
 
 

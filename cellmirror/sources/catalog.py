@@ -53,8 +53,7 @@ def catalog_join(
     """Selected tables with their key columns; a keyless table keeps one row of NULLs."""
     selected = catalog_tables(tables, table_names=table_names).select("table_schema", "table_name")
     keys = catalog_primary_keys(columns)
-    # the catalog is one row per column of the source database: small by nature
-    return selected.join(F.broadcast(keys), ["table_schema", "table_name"], "left")
+    return selected.join(keys, ["table_schema", "table_name"], "left")
 
 
 def table_key_specs(tables: DataFrame, columns: DataFrame, table_names: Iterable[str] | None = None) -> DataFrame:

@@ -86,3 +86,21 @@ def test_timestamps_ignore_the_session_time_zone(spark):
         seen.append([r.back for r in rows])
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert seen[0] == seen[1] == seen[2] == ["2026-03-08 02:30:00.0", "2026-11-01 01:30:00.25", "1969-12-31 23:59:59.999999", None, None]
+
+
+@pytest.mark.parametrize(
+    ("precision", "scale", "text"),
+    [
+        (18, 8, "1.12345678"),
+        (18, 18, "-0.123456789012345678"),
+        (18, 0, "-999999999999999999"),
+        (30, 2, "12345678901234567890.12"),
+        (38, 10, "-9999999999999999999999999999.9999999999"),
+        (38, 38, "0.12345678901234567890123456789012345678"),
+    ],
+)
+def test_decimals_keep_every_digit(spark, precision, scale, text):
+    kind = T.DecimalType(precision, scale)
+    df = spark.createDataFrame([(Decimal(text),), (None,)], T.StructType([T.StructField("d", kind)]))
+    rows = df.select("d", codec.decode_value(codec.encode_value(F.col("d"), kind), kind).alias("back")).collect()
+    assert [r.back for r in rows] == [r.d for r in rows] == [Decimal(text), None]

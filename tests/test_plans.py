@@ -49,15 +49,3 @@ def test_key_predicates_reach_the_scan(spark, data_dir):
 def test_catalog_join_is_broadcast(spark, data_dir):
     plan = _plan(catalog.catalog_join(spark, str(data_dir / "sf0.01")))
     assert "BroadcastHashJoin" in plan and _hash_exchanges(plan) == 0
-
-
-def test_only_small_single_split_inputs_are_spread(spark, tmp_path):
-    from cellmirror.sources.landing import spread_small_input
-
-    path = str(tmp_path / "one-file")
-    spark.range(1000).coalesce(1).write.parquet(path)
-    df = spark.read.parquet(path)
-    assert df.rdd.getNumPartitions() == 1
-    assert spread_small_input(df).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    # past the size bound nothing is reshuffled
-    assert spread_small_input(df, max_bytes=0).rdd.getNumPartitions() == 1

@@ -14,7 +14,7 @@ def test_starting_offsets_follow_the_latest_commit(spark):
         ],
         "group_id string, topic string, kafka_partition int, committed_offset long, commit_ts string",
     ).selectExpr("group_id", "topic", "kafka_partition", "committed_offset", "CAST(commit_ts AS TIMESTAMP) AS commit_ts")
-    assert json.loads(topic.starting_offsets_json(commits, "g")) == {"t": {"0": 12, "1": 9}}
+    assert json.loads(topic.starting_offsets_json(commits, "g")) == {"t": {"0": 12, "1": 9, "2": -1}}
 
 
 def test_resume_reads_from_the_committed_offset(spark):
