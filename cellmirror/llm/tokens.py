@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,9 @@ def _ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> Tokenizer:
-    """A tokenizer that treats the names of special tokens in a text as ordinary text."""
+    """A tokenizer that treats the names of special tokens in a text as ordinary text; each worker loads it once."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
@@ -60,8 +63,7 @@ def encode_words(tokenizer: Tokenizer, words: list[str], known: dict[str, bytes]
         cuts = map(slice, edges[:-1].tolist(), edges[1:].tolist())
         fresh.update(zip(new[i * 1000 : (i + 50) * 1000], map(data.__getitem__, cuts), strict=True))
     ids = [known[w] if w in known else fresh[w] for w in words]
-    if len(known) < KNOWN_WORDS:
-        known.update(fresh)
+    known.update(islice(fresh.items(), max(0, KNOWN_WORDS - len(known))))
     return ids
 
 
