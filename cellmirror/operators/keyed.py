@@ -3,7 +3,7 @@
 A keyed target holds cells ``(namespace, table_name, row_key, family,
 qualifier, value)`` with a version and a kind: ``put``, ``delete_cell``
 (masks one cell up to its version) or ``delete_row`` (masks every cell of
-the row and family up to its version).  :func:`cell_events` reads a cell
+the row, whatever its family, up to its version).  :func:`cell_events` reads a cell
 dump in the wide-column layout (``cell_type`` = ``Put`` / ``DeleteColumn`` /
 ``DeleteFamily``, version = ``cell_ts``) into that form; the state is then
 the fold of :mod:`cellmirror.operators.fold`.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cellmirror.operators.fold import DELETE_CELL, DELETE_ROW, PUT, resolve
 
-ROW = ["namespace", "table_name", "row_key", "family"]
+ROW = ["namespace", "table_name", "row_key"]
 CELL_KINDS = {"Put": PUT, "DeleteColumn": DELETE_CELL, "DeleteFamily": DELETE_ROW}
 
 
@@ -46,10 +46,19 @@ def for_target(cells: DataFrame, namespace: str, table: str) -> DataFrame:
     return cells.where((F.lower("namespace") == namespace.lower()) & (F.lower("table_name") == table.lower()))
 
 
+def row_state(events: DataFrame, version: str = "seq") -> DataFrame:
+    """Live cells of versioned events and the delete markers still needed.
+
+    A cell is named by family and qualifier; a row marker has neither.
+    """
+    cell = F.when(F.col("kind") != DELETE_ROW, F.struct("family", "qualifier"))
+    state = resolve(events.select(*ROW, cell.alias("qualifier"), "value", "kind", version), ROW, version)
+    return state.select(*ROW, "qualifier.family", "qualifier.qualifier", "value", "kind", version)
+
+
 def live_cells(events: DataFrame) -> DataFrame:
-    """Live cells of versioned events: ``ROW + qualifier, value, seq``."""
-    state = resolve(events, ROW, "seq")
-    return state.where(F.col("kind") == PUT).drop("kind")
+    """Live cells of versioned events: ``ROW + family, qualifier, value, seq``."""
+    return row_state(events).where(F.col("kind") == PUT).drop("kind")
 
 
 def keyed_scan(cells: DataFrame, namespace: str, table: str) -> DataFrame:

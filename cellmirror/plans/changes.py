@@ -9,7 +9,6 @@ aggregation.
 from __future__ import annotations
 
 from itertools import count
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from cellmirror.operators import ordered
 from cellmirror.operators.fold import DELETE_ROW, PUT, resolve_events
 from cellmirror.session import work_dir
 from cellmirror.sources.catalog import table_spec
+from cellmirror.sources.keyed_store import fresh_store, new_load
 from cellmirror.sources.landing import Landing
 
 TARGET_ROW = ["namespace", "table_name", "row_key"]
@@ -119,16 +119,13 @@ def changes_to_mutations(spark: SparkSession, folder: str) -> DataFrame:
 def route_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Split a mixed batch by target and operation: write each target's mutations, count each group.
 
-    The batch goes out in one write partitioned by target, so every group
-    lands in its own target without a pass per group.
+    The batch is computed once and kept while each target's part is written.
     """
-    from cellmirror.sources.keyed_store import KeyedStore
-
     m = all_mutations(_records(spark, folder))
     targets = [(r.namespace, r.target) for r in m.select("namespace", "target").distinct().collect()]
-    store = KeyedStore(spark, work_dir(spark, "routed"))
+    store = fresh_store(spark, "routed")
     store.provision(targets)
-    store.write(ch.mutation_events(m).withColumn("family", F.lit("properties")), f"batch-{uuid.uuid4().hex}")
+    store.write(ch.mutation_events(m).withColumn("family", F.lit("properties")), new_load("batch"))
     groups = m.groupBy("namespace", F.col("target").alias("table_name"), "op")
     return groups.agg(F.count_distinct("kafka_partition", "kafka_offset").alias("n_changes"))
 
@@ -254,7 +251,8 @@ def incremental_state_merge(spark: SparkSession, folder: str, split_ts: str = SP
     """Merge a later batch of changes into a saved compacted state.
 
     Batch 1 (landed before ``split_ts``) is compacted and written as a
-    table; batch 2 (the rest, late commits included) is folded into it.
+    table; batch 2 (the rest, late commits included) is folded into it and
+    the merged state is written as the next table.
     """
     recs = _records(spark, folder)
     cut = codec.text_to_utc_timestamp(F.lit(split_ts))
@@ -263,8 +261,10 @@ def incremental_state_merge(spark: SparkSession, folder: str, split_ts: str = SP
     path = f"{work_dir(spark, 'compacted_state')}/state"
     compact(state_events(first)).write.parquet(path)
     saved = spark.read.parquet(path)
-    merged = resolve_events(compacted_as_events(saved).unionByName(state_events(later)), TARGET_ROW)
-    return merged.where(F.col("kind") == PUT).select(*TARGET_ROW, "qualifier", "value")
+    merged_path = f"{work_dir(spark, 'merged_state')}/state"
+    compact(compacted_as_events(saved).unionByName(state_events(later))).write.parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    return merged.where(F.col("qualifier").isNotNull()).select(*TARGET_ROW, "qualifier", "value")
 
 
 # --------------------------------------------------------------------------
@@ -559,14 +559,12 @@ def retype_change_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def provision_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Create the keyed targets the change feed needs; existing ones are left as they are."""
-    from cellmirror.sources.keyed_store import KeyedStore
-
     recs = ch.filter_change_types(_records(spark, folder)).where(
         F.col("db").isNotNull() & F.col("table_name").isNotNull()
     )
     needed = recs.select(F.lower("db").alias("namespace"), F.lower("table_name").alias("table_name")).distinct()
     wanted = [(r.namespace, r.table_name) for r in needed.collect()]
-    store = KeyedStore(spark, work_dir(spark, "targets"))
+    store = fresh_store(spark, "targets")
     store.provision(wanted)
     store.provision(wanted)
     return store.targets().join(needed, ["namespace", "table_name"], "left_semi")

@@ -2,14 +2,12 @@
 
 A snapshot reads each selected source table, turns every row into a byte
 row key plus one cell per column, and writes the cells to the table's
-target as one load.  All tables of a run go out in a single write, so the
-output stage is as wide as the cluster whatever the size of each table.
+target as one load.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +17,8 @@ from cellmirror.functions import codec
 from cellmirror.operators import cells as cl
 from cellmirror.operators import keyed as kd
 from cellmirror.operators.fold import PUT
-from cellmirror.session import work_dir
 from cellmirror.sources import catalog as cat
-from cellmirror.sources.keyed_store import KeyedStore
+from cellmirror.sources.keyed_store import KeyedStore, fresh_store, new_load
 from cellmirror.sources.landing import Landing
 
 # source tables whose rows are landed as <db>_<table>.parquet
@@ -79,16 +76,11 @@ def snapshot_sync(
     """
     specs = selected_specs(tables, columns)
     store.provision([(s.db, s.table) for s in specs])
-    loads = []
+    load_id = new_load("snapshot")
     for spec in specs:
         rows = read_source(spec)
         if rows is not None:
-            loads.append(snapshot_events(rows, spec, seq))
-    if loads:
-        events = loads[0]
-        for more in loads[1:]:
-            events = events.unionByName(more)
-        store.write(events, f"snapshot-{uuid.uuid4().hex}")
+            store.write_target(spec.db, spec.table, snapshot_events(rows, spec, seq), load_id)
     return specs
 
 
@@ -134,7 +126,7 @@ def _store_output(store: KeyedStore, namespace: str | None = None, table: str |
 def snapshot_sync_job(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the selected source tables into a fresh store; return its live cells."""
     land = Landing(spark, folder)
-    store = KeyedStore(spark, work_dir(spark, "snapshot_sync"))
+    store = fresh_store(spark, "snapshot_sync")
     snapshot_sync(store, land.catalog_tables(), land.catalog_columns(), landed_reader(land))
     return _store_output(store)
 
@@ -143,11 +135,11 @@ def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
     """crm.contacts written twice as keyed rows into a new target, read back."""
     land = Landing(spark, folder)
     spec = cat.table_spec(land.catalog_columns(), "crm", "contacts")
-    store = KeyedStore(spark, work_dir(spark, "snapshot_write"))
+    store = fresh_store(spark, "snapshot_write")
     store.provision([("crm", "contacts")])
     rows = land.source_table("crm", "contacts")
     for _ in range(2):
-        store.write(snapshot_events(rows, spec), f"snapshot-{uuid.uuid4().hex}")
+        store.write_target("crm", "contacts", snapshot_events(rows, spec), new_load("snapshot"))
     return store.live("crm", "contacts").select("row_key", "family", "qualifier", "value")
 
 
@@ -156,29 +148,29 @@ def _import_cells(store: KeyedStore, cells: DataFrame) -> None:
     events = kd.cell_events(cells)
     targets = [(r.namespace, r.table_name) for r in events.select("namespace", "table_name").distinct().collect()]
     store.provision(targets)
-    store.write(events, f"import-{uuid.uuid4().hex}")
+    store.write(events, new_load("import"))
 
 
 def snapshot_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Truncate the stale crm:accounts target and reload it from crm.accounts."""
     land = Landing(spark, folder)
-    store = KeyedStore(spark, work_dir(spark, "full_refresh"))
+    store = fresh_store(spark, "full_refresh")
     _import_cells(store, land.replica_cells())
     store.truncate("crm", "accounts")
     spec = cat.table_spec(land.catalog_columns(), "crm", "accounts")
-    store.write(snapshot_events(land.source_table("crm", "accounts"), spec), f"snapshot-{uuid.uuid4().hex}")
+    store.write_target("crm", "accounts", snapshot_events(land.source_table("crm", "accounts"), spec), new_load("snapshot"))
     return store.live("crm", "accounts").select("row_key", "family", "qualifier", "value")
 
 
 def snapshot_onto_existing_target(spark: SparkSession, folder: str) -> DataFrame:
     """Put a snapshot of crm.accounts over the existing crm:accounts target, deleting nothing."""
     land = Landing(spark, folder)
-    store = KeyedStore(spark, work_dir(spark, "onto_existing"))
+    store = fresh_store(spark, "onto_existing")
     _import_cells(store, kd.for_target(land.replica_cells(), "crm", "accounts"))
     newest = kd.for_target(land.replica_cells(), "crm", "accounts").agg(F.max("cell_ts")).collect()[0][0] or 0
     version = max(int(time.time() * 1000), int(newest) + 1)
     spec = cat.spec_for_frame(land.source_table("crm", "accounts"), "crm", "accounts", ("account_id",))
-    store.write(snapshot_events(land.source_table("crm", "accounts"), spec, seq=version), f"snapshot-{uuid.uuid4().hex}")
+    store.write_target("crm", "accounts", snapshot_events(land.source_table("crm", "accounts"), spec, seq=version), new_load("snapshot"))
     return store.live("crm", "accounts").select("row_key", "qualifier", "value")
 
 
