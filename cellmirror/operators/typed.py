@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmirror.functions import codec
-from cellmirror.functions.sqltypes import parse_text_value
+from cellmirror.functions.sqltypes import TEXT_TYPES, parse_text_value
 from cellmirror.operators import changes as ch
 from cellmirror.operators.fold import DELETE_ROW, PUT, resolve_events
-from cellmirror.sources.catalog import TableSpec
+from cellmirror.sources.catalog import SourceColumn, TableSpec
+
 
 def _no_bytes() -> Column:
     return F.unhex(F.lit(""))
@@ -50,6 +51,28 @@ def parse_cell(raw: Column, spec: TableSpec, name: str) -> Column:
     return parse_text_value(raw, col.data_type, col.column_type).cast(col.spark_type)
 
 
+def retyped(raw: Column, column: SourceColumn) -> tuple[Column, Column]:
+    """A change value in the bytes a snapshot stores, and whether its text could be read.
+
+    Empty text is NULL except in text columns; unreadable text gives NULL and false.
+    """
+    parsed = parse_text_value(raw, column.data_type, column.column_type).cast(column.spark_type)
+    readable = parsed.isNotNull()
+    if column.data_type.lower() not in TEXT_TYPES:
+        readable = readable | (F.octet_length(raw) == 0)
+    return codec.encode_value(parsed, column.spark_type), F.coalesce(readable, F.lit(False))
+
+
+def retyped_cell(qualifier: Column, raw: Column, spec: TableSpec) -> tuple[Column, Column]:
+    """:func:`retyped` by the column that ``qualifier`` names; other cells keep their bytes, with false."""
+    value, typed = F.lit(None).cast("binary"), F.lit(False)
+    for c in spec.columns:
+        named, (new, readable) = qualifier == c.name.lower(), retyped(raw, c)
+        value, typed = F.when(named, new).otherwise(value), F.when(named, readable).otherwise(typed)
+    typed = F.coalesce(typed, F.lit(False))
+    return F.when(typed, value).otherwise(raw), typed
+
+
 def _key_value(fields: Column, name: str) -> Column:
     """Raw value of the last field named ``name`` (case ignored) in a field list."""
     named = F.filter(fields, lambda f: F.lower(f["fieldname"]) == name.lower())
@@ -105,6 +128,42 @@ def typed_mutations(records: DataFrame, spec: TableSpec, image: int = 0) -> Data
     return keyed.select(*cols, ch.keep_last_names(F.col("_cells")).alias("cells"))
 
 
+def _retyped_key(fields: Column, spec: TableSpec) -> Column:
+    """A snapshot's row key from an image's fields; NULL if a key column has no value."""
+    parts = []
+    for name in spec.row_key_columns:
+        raw = _key_value(fields, name)
+        value, readable = retyped(raw, spec.column(name))
+        parts.append(F.when(readable, value).otherwise(raw))
+    return row_key_of(parts) if spec.keyless else F.concat(*parts)
+
+
+def retyped_events(records: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Cell events of one table's complete row changes, keyed and encoded as its snapshot is.
+
+    The catalog's key columns make the row key, whatever a record's
+    ``primary`` says.  Also returns the records that cannot be applied, with
+    a ``reason``: no value for a key column, or no usable record id.
+    """
+    op, fields = F.col("record_type"), F.col("fields")
+    keyed = records.withColumns(
+        {
+            "seq": ch.seq_of(F.col("record_id")),
+            "row_key": _retyped_key(ch.image_fields(fields, op, 0), spec),
+            "old_key": F.when(op == "update", _retyped_key(ch.image_fields(fields, op, 1), spec)),
+            "_cells": ch.named_cells(ch.image_fields(fields, op, 0)),
+        }
+    )
+    mutations = keyed.select(
+        "table_name", F.lower("db").alias("namespace"), F.lower("table_name").alias("target"), "seq", op.alias("op"),
+        "row_key", "old_key", ch.keep_last_names(F.col("_cells")).alias("cells"),
+    )
+    events = ch.mutation_events(mutations)
+    reason = F.when(F.col("row_key").isNull(), "missing_key").when(F.col("seq").isNull(), "bad_record_id")
+    unusable = keyed.withColumn("reason", reason).where("reason IS NOT NULL").select(*records.columns, "reason")
+    return events.withColumn("value", retyped_cell(F.col("qualifier"), F.col("value"), spec)[0]), unusable
+
+
 def pivot_state(state: DataFrame, spec: TableSpec, keys: Sequence[str] = ("row_key",)) -> DataFrame:
     """One row per key of a resolved state: a tombstone flag and each column's raw cell."""
     put = F.col("kind") == PUT

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmirror.functions import codec
-from cellmirror.functions.sqltypes import TEXT_TYPES, parse_text_value
+from cellmirror.functions.sqltypes import parse_text_value
 from cellmirror.operators import changes as ch
 from cellmirror.operators import ordered
 from cellmirror.operators.fold import DELETE_ROW, PUT, resolve_events
+from cellmirror.operators.typed import retyped_cell
 from cellmirror.session import work_dir
 from cellmirror.sources.catalog import table_spec
 from cellmirror.sources.keyed_store import fresh_store, new_load
@@ -111,8 +112,14 @@ def change_row_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changes_to_mutations(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per message and named cell: the flattened mutation."""
-    cells = ch.explode_cells(mutations(_records(spark, folder)))
+    """One row per message and named cell: the flattened mutation.
+
+    Row changes without a database, table or field list are written to a
+    quarantine table with the reason.
+    """
+    good, bad = ch.to_mutations(ch.distinct_messages(_records(spark, folder)))
+    bad.write.parquet(f"{work_dir(spark, 'quarantine')}/records")
+    cells = ch.explode_cells(good)
     return cells.select(*ch.POSITION, "record_id", "db", "table_name", "op", "row_key", "qualifier", "value")
 
 
@@ -537,24 +544,8 @@ def retype_change_cells(spark: SparkSession, folder: str) -> DataFrame:
     key_cells = F.filter("cells", lambda c: c["qualifier"] == "account_id")
     account_id = parse_text_value(F.try_element_at(key_cells, F.lit(-1))["value"], "bigint")
     cells = ch.explode_cells(m.withColumn("row_key", codec.long_bytes(account_id)))
-    typed_value = F.lit(None).cast("binary")
-    parsed_ok = F.lit(False)
-    for c in spec.columns:
-        is_c = F.col("qualifier") == c.name.lower()
-        parsed = parse_text_value(F.col("value"), c.data_type, c.column_type).cast(c.spark_type)
-        dt = c.data_type.lower()
-        empty_is_null = dt not in TEXT_TYPES
-        ok = parsed.isNotNull() | ((F.octet_length("value") == 0) & F.lit(empty_is_null))
-        typed_value = F.when(is_c, codec.encode_value(parsed, c.spark_type)).otherwise(typed_value)
-        parsed_ok = F.when(is_c, ok).otherwise(parsed_ok)
-    typed = F.coalesce(parsed_ok, F.lit(False))
-    return cells.select(
-        *ch.POSITION,
-        "row_key",
-        "qualifier",
-        F.when(typed, typed_value).otherwise(F.col("value")).alias("value"),
-        typed.alias("typed"),
-    )
+    value, typed = retyped_cell(F.col("qualifier"), F.col("value"), spec)
+    return cells.select(*ch.POSITION, "row_key", "qualifier", value.alias("value"), typed.alias("typed"))
 
 
 def provision_targets(spark: SparkSession, folder: str) -> DataFrame:

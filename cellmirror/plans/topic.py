@@ -38,10 +38,26 @@ def quarantine_reason() -> F.Column:
     )
 
 
+def decode_to_tables(messages: DataFrame, path: str, reason: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Decode messages once and write them to ``path``; return ``(good records, bad messages)`` as read back.
+
+    Messages with a ``reason`` are the bad ones.  They keep their raw bytes
+    as ``value`` and lie in a partition of their own, the quarantine.
+    """
+    decoded = decode_envelopes(distinct_messages(messages), keep_value=True).withColumn("reason", reason)
+    bad = F.col("reason").isNotNull()
+    table = decoded.withColumn("value", F.when(bad, F.col("_raw"))).drop("_raw", "decode_error").withColumn("quarantined", bad)
+    table.write.partitionBy("quarantined").parquet(path)
+    written = messages.sparkSession.read.schema(table.schema).parquet(path)
+    good = written.where("NOT quarantined").drop("value", "reason", "quarantined")
+    return good, written.where("quarantined").select("topic", *ch.POSITION, "reason", "value")
+
+
 def decode_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The change records of every message that decodes."""
-    dec = decoded_messages(Landing(spark, folder).change_messages())
-    return dec.where(F.col("decode_error").isNull()).select(*ch.POSITION, *ENVELOPE_COLUMNS)
+    """The change records of every message that decodes; the others are written to a quarantine with the reason."""
+    path = f"{work_dir(spark, 'decoded')}/messages"
+    good, _ = decode_to_tables(Landing(spark, folder).change_messages(), path, F.col("decode_error"))
+    return good.select(*ch.POSITION, *ENVELOPE_COLUMNS)
 
 
 def encode_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,24 +66,15 @@ def encode_changes(spark: SparkSession, folder: str) -> DataFrame:
     return recs.select(*ch.POSITION, encode_envelope().alias("value"))
 
 
-def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode messages once; return ``(good records, bad messages with raw bytes and reason)``."""
-    dec = decode_envelopes(distinct_messages(messages), keep_value=True).withColumn("reason", quarantine_reason())
-    bad = dec.where(F.col("reason").isNotNull()).select("topic", *ch.POSITION, "reason", F.col("_raw").alias("value"))
-    good = dec.where(F.col("reason").isNull()).drop("reason", "_raw", "decode_error")
-    return good, bad
-
-
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that cannot be applied, with the first reason that applies.
 
-    The bad messages, raw bytes included, are written to a quarantine table;
-    the job returns that table's positions and reasons.
+    They are written to a quarantine, raw bytes included, and the good
+    messages to the table that later steps go on with.
     """
-    _, bad = split_quarantine(Landing(spark, folder).change_messages())
     path = f"{work_dir(spark, 'quarantine')}/messages"
-    bad.write.parquet(path)
-    return spark.read.parquet(path).select(*ch.POSITION, "reason")
+    _, bad = decode_to_tables(Landing(spark, folder).change_messages(), path, quarantine_reason())
+    return bad.select(*ch.POSITION, "reason")
 
 
 def committed_offsets(commits: DataFrame, group_id: str | None = None) -> DataFrame:
@@ -100,26 +107,42 @@ def resumed_messages(messages: DataFrame, commits: DataFrame, group_id: str) ->
     return joined.where(F.col("kafka_offset") >= F.col("committed_offset")).drop("committed_offset")
 
 
+def resume_group(messages: DataFrame, commits: DataFrame, group_id: str, path: str) -> DataFrame:
+    """Write the messages a group has yet to read, then its new commits; return the messages as written.
+
+    ``path`` gets the tables ``messages`` and ``commits``.  The commits are
+    computed from the written messages, so a stop in between repeats
+    messages and loses none.
+    """
+    spark = messages.sparkSession
+    decode_envelopes(resumed_messages(messages, commits, group_id)).write.parquet(f"{path}/messages")
+    written = spark.read.parquet(f"{path}/messages")
+    ends = written.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("committed_offset"))
+    ends.select(F.lit(group_id).alias("group_id"), "*", F.current_timestamp().alias("commit_ts")).write.parquet(f"{path}/commits")
+    return written
+
+
 def change_sync_resume(spark: SparkSession, folder: str, group_id: str = "replica-sync") -> DataFrame:
     """Messages a consumer group reads when it restarts from its committed offsets."""
     land = Landing(spark, folder)
-    read = resumed_messages(land.change_messages(), land.consumer_commits(), group_id)
-    dec = decode_envelopes(read)
-    return dec.select(*ch.POSITION, "record_id", "record_type")
+    read = resume_group(land.change_messages(), land.consumer_commits(), group_id, work_dir(spark, "resumed"))
+    return read.select(*ch.POSITION, "record_id", "record_type")
+
+
+def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Every consumer group against every topic partition: its committed offset, if any, and the lag."""
+    ends = messages.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("end_offset"))
+    groups = [r.group_id for r in commits.select("group_id").distinct().collect()]  # a handful of names
+    grid = ends.withColumn("group_id", F.explode(F.array(*map(F.lit, groups)).cast("array<string>")))
+    out = grid.join(committed_offsets(commits), ["group_id", "topic", "kafka_partition"], "left")
+    lag = F.col("end_offset") - F.col("committed_offset")
+    return out.select("group_id", "kafka_partition", "committed_offset", "end_offset", lag.alias("lag"))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each group's committed position trails the end of each partition."""
     land = Landing(spark, folder)
-    ends = land.change_messages().groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("end_offset"))
-    commits = land.consumer_commits()
-    groups = commits.select("group_id", "topic").distinct()
-    offsets = committed_offsets(commits)
-    grid = groups.join(ends, "topic")
-    out = grid.join(offsets, ["group_id", "topic", "kafka_partition"], "left")
-    return out.select(
-        "group_id", "kafka_partition", "committed_offset", "end_offset", (F.col("end_offset") - F.col("committed_offset")).alias("lag")
-    )
+    return group_lag(land.change_messages(), land.consumer_commits())
 
 
 def invoice_state(spark: SparkSession, folder: str) -> DataFrame:
