@@ -76,6 +76,9 @@ JOBS = {
     "change_sync_resume": topic.change_sync_resume,
     "consumer_lag": topic.consumer_lag,
     "invoice_state": topic.invoice_state,
+    "change_sync_audit": topic.change_sync_audit,
+    "orphaned_contacts": replica.orphaned_contacts,
+    "replica_repair": snapshot.replica_repair,
 }
 
 

@@ -362,48 +362,38 @@ def change_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
 def rename_chains(edges: DataFrame, root: str) -> DataFrame:
     """Follow key-changing edges from every old key to where the row ended up.
 
-    ``edges`` has ``namespace, table_name, key, to, seq, record_id``.  Each
-    round joins the moving chains to the edges out of their current key and
-    keeps, per chain, the edge with the smallest ``seq`` after the chain's
-    last one.  Chains that cannot move are appended to the result once;
-    only moving chains are carried, and each round is written out so the
-    plan stays short.
+    ``edges`` has ``namespace, table_name, key, to, seq, record_id``; a table
+    has one edge per ``seq``.  A running minimum over each key's edges links
+    every edge to the next one out of the key it leads to, without pairing a
+    busy key's edges.  Every round then doubles how far each edge sees, so
+    the rounds grow with the logarithm of the longest chain.
     """
-    spark = edges.sparkSession
-    chain = ["namespace", "table_name", "start_key"]
-    moving = edges.select(
-        "namespace", "table_name", F.col("key").alias("start_key"), F.col("key"),
-        F.lit(None).cast("long").alias("seq"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("last_record_id"),
-    ).distinct()
-    done_path = f"{root}/settled"
-    schema = moving.schema
-    moving.limit(0).write.parquet(done_path)
-    # every step moves a chain to a later edge, so the steps come to an end
+    spark, table = edges.sparkSession, ["namespace", "table_name"]
+    edges = edges.distinct()
+    sides = F.array(F.struct(F.col("key").alias("at"), F.lit(True).alias("leaves")), F.struct(F.col("to").alias("at"), F.lit(False).alias("leaves")))
+    # from the last edge back, the latest one seen that leaves a key is the next one for those that reach it
+    ends = edges.select(*table, "seq", (-F.col("seq")).alias("back"), F.inline(sides))
+    ends = ordered.running(ends, [*table, "at"], ["back", "leaves"], {"next": ("max", F.when(F.col("leaves"), F.col("back")))})
+    nexts = ends.where(~F.col("leaves")).select(*table, "seq", (-F.col("next")).alias("next"))
+    reached = edges.join(nexts, [*table, "seq"]).select(*table, "seq", "next", "to", "record_id", F.lit(1).alias("hops"))
     for step in count():
-        nxt = moving.alias("f").join(
-            edges.alias("e"),
-            (F.col("f.namespace") == F.col("e.namespace"))
-            & (F.col("f.table_name") == F.col("e.table_name"))
-            & (F.col("f.key") == F.col("e.key"))
-            & (F.col("f.seq").isNull() | (F.col("e.seq") > F.col("f.seq"))),
-        )
-        best = nxt.groupBy("f.namespace", "f.table_name", "f.start_key", "f.hops").agg(
-            F.min(F.struct(F.col("e.seq").alias("seq"), F.col("e.to").alias("to"), F.col("e.record_id").alias("rid"))).alias("b")
+        reached.write.parquet(f"{root}/reached-{step}")
+        reached = spark.read.parquet(f"{root}/reached-{step}")
+        if reached.where("next IS NOT NULL").isEmpty():
+            break
+        ahead = reached.select(
+            *table, F.col("seq").alias("next"), F.struct("next", "to", "record_id", "hops").alias("ahead")
         )
-        advanced = best.select(
-            *chain, F.col("b.to").alias("key"), F.col("b.seq").alias("seq"),
-            (F.col("hops") + 1).alias("hops"), F.col("b.rid").alias("last_record_id"),
+        joined = reached.join(ahead, [*table, "next"], "left")
+        reached = joined.select(
+            *table, "seq", "ahead.next", F.coalesce("ahead.to", "to").alias("to"),
+            F.coalesce("ahead.record_id", "record_id").alias("record_id"),
+            (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
         )
-        path = f"{root}/moving-{step}"
-        advanced.write.parquet(path)
-        advanced = spark.read.parquet(path)
-        settled = moving.join(advanced.select(*chain), chain, "left_anti").where(F.col("hops") > 0)
-        settled.write.mode("append").parquet(done_path)
-        moving = advanced
-        if moving.limit(1).count() == 0:
-            break
-    out = spark.read.schema(schema).parquet(done_path)
-    return out.select(*chain, F.col("key").alias("final_key"), F.col("hops").cast("int").alias("hops"), "last_record_id")
+    first = edges.groupBy(*table, F.col("key").alias("start_key")).agg(F.min("seq").alias("seq"))
+    return first.join(reached, [*table, "seq"]).select(
+        *table, "start_key", F.col("to").alias("final_key"), "hops", F.col("record_id").alias("last_record_id")
+    )
 
 
 def key_rename_chains(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ target as one load.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from cellmirror.functions import codec
 from cellmirror.operators import cells as cl
 from cellmirror.operators import keyed as kd
-from cellmirror.operators.fold import PUT
+from cellmirror.operators.fold import DELETE_ROW, PUT
+from cellmirror.session import work_dir
 from cellmirror.sources import catalog as cat
+from cellmirror.sources import jdbc
 from cellmirror.sources.keyed_store import KeyedStore, fresh_store, new_load
 from cellmirror.sources.landing import Landing
 
@@ -104,8 +107,6 @@ def jdbc_reader(spark: SparkSession, src, custom_schemas: dict | None = None, ro
     types are read whole.  ``custom_schemas`` maps ``db.table`` to a
     ``customSchema`` string where the driver's types need correcting.
     """
-    from cellmirror.sources import jdbc
-
     per_split = rows_per_split or jdbc.ROWS_PER_SPLIT
 
     def read(spec: cat.TableSpec) -> DataFrame | None:
@@ -115,6 +116,50 @@ def jdbc_reader(spark: SparkSession, src, custom_schemas: dict | None = None, ro
     return read
 
 
+def snapshot_over_jdbc(
+    store: KeyedStore,
+    src: jdbc.JdbcSource,
+    tables: DataFrame,
+    columns: DataFrame,
+    rows_per_split: int = jdbc.ROWS_PER_SPLIT,
+    custom_schemas: dict | None = None,
+    only: Iterable[tuple[str, str]] | None = None,
+) -> DataFrame:
+    """Copy every selected table of a database into its keyed target, in checked splits.
+
+    Each table is read once and written down with the number of the split
+    that read each row.  Its target is written only if the number and the
+    balance of the splits are right; else ValueError is raised.  Returns the
+    targets' live cells with ``split_no``.  ``only`` names the tables to read
+    where the database lacks some that the catalog lists; those get empty
+    targets.
+    """
+    spark, specs = store.spark, selected_specs(tables, columns)
+    store.provision([(s.db, s.table) for s in specs])
+    read, load_id, keys = jdbc_reader(spark, src, custom_schemas, rows_per_split), new_load("snapshot"), []
+    for spec in specs if only is None else [s for s in specs if (s.db.lower(), s.table.lower()) in set(only)]:
+        n_rows = jdbc.table_count(spark, src, spec.db, spec.table)
+        if not n_rows:
+            continue
+        path = work_dir(spark, "jdbc_rows")
+        # directly above the scan, a partition is a split
+        read(spec).withColumn("_split_no", F.spark_partition_id()).write.parquet(path)
+        rows = spark.read.parquet(path)
+        splits = jdbc.split_count(n_rows, rows_per_split) if spec.split_column else 1
+        jdbc.check_splits(rows, "_split_no", spec.split_column, splits)
+        source = rows.drop("_split_no")
+        store.write_target(spec.db, spec.table, snapshot_events(source, spec), load_id)
+        target = F.lit(spec.db.lower()).alias("namespace"), F.lit(spec.table.lower()).alias("table_name")
+        keys.append(rows.select(*target, cl.snapshot_row_key(source, spec).alias("row_key"), F.col("_split_no").alias("split_no")))
+    cells = _store_output(store)
+    if not keys:
+        return cells.withColumn("split_no", F.lit(None).cast("int"))
+    # rows of a keyless table that share a key come from its only split
+    row = ["namespace", "table_name", "row_key"]
+    split_of = reduce(DataFrame.unionByName, keys).groupBy(*row).agg(F.min("split_no").alias("split_no"))
+    return cells.join(split_of, row)
+
+
 def _store_output(store: KeyedStore, namespace: str | None = None, table: str | None = None) -> DataFrame:
     return store.live(namespace, table).select("namespace", "table_name", "row_key", "family", "qualifier", "value")
 
@@ -174,6 +219,45 @@ def snapshot_onto_existing_target(spark: SparkSession, folder: str) -> DataFrame
     return store.live("crm", "accounts").select("row_key", "qualifier", "value")
 
 
+def repair_mutations(live: DataFrame, source: DataFrame) -> DataFrame:
+    """The fewest mutations that make a target's live cells match the source's.
+
+    Both have ``row_key, qualifier, value``.  Returns ``op, row_key,
+    qualifier, value``: a ``put`` for each source cell with another value
+    than the live one (a missing cell counts as NULL), a ``delete`` for each
+    live row that the source lacks.
+    """
+    both = source.join(live.withColumnRenamed("value", "_live"), ["row_key", "qualifier"], "left")
+    puts = both.where(~F.col("value").eqNullSafe(F.col("_live"))).select(F.lit("put").alias("op"), "row_key", "qualifier", "value")
+    gone = live.select("row_key").distinct().join(source.select("row_key"), "row_key", "left_anti")
+    empty = F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("binary").alias("value")
+    return puts.unionByName(gone.select(F.lit("delete").alias("op"), "row_key", *empty))
+
+
+def repair_target(store: KeyedStore, namespace: str, table: str, source: DataFrame, family: str = "properties") -> DataFrame:
+    """Bring one target in line with ``source`` cells by writing only what differs; return the mutations."""
+    events = store.events(namespace, table)
+    path = work_dir(store.spark, "repair")
+    repair_mutations(store.live(namespace, table).select("row_key", "qualifier", "value"), source).write.parquet(path)
+    mutations = store.spark.read.parquet(path)
+    newest = events.agg(F.max("version.seq")).first()[0] or 0
+    version = F.lit(max(int(time.time() * 1000), newest + 1)).cast("long")
+    kind = F.when(F.col("op") == "put", PUT).otherwise(DELETE_ROW)
+    changes = mutations.select("row_key", F.lit(family).alias("family"), "qualifier", "value", kind.alias("kind"), version.alias("seq"))
+    store.write_target(namespace, table, changes, new_load("repair"))
+    return mutations
+
+
+def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """What it takes to bring the stale crm:accounts target in line with crm.accounts, applied to the target."""
+    land = Landing(spark, folder)
+    store = fresh_store(spark, "repair")
+    _import_cells(store, land.replica_cells())
+    key = codec.long_bytes(F.col("account_id")).alias("row_key")
+    source = cl.rows_to_cells(land.source_table("crm", "accounts"), keep=[key]).select("row_key", "qualifier", "value")
+    return repair_target(store, "crm", "accounts", source)
+
+
 def snapshot_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Source row counts against the distinct row keys a snapshot writes."""
     land = Landing(spark, folder)

@@ -35,6 +35,8 @@ def quarantine_reason() -> F.Column:
         .when(rt & F.col("db").isNull(), "missing_db")
         .when(rt & F.col("table_name").isNull(), "missing_table")
         .when(rt & F.col("fields").isNull(), "missing_fields")
+        # without a place in the commit order a change can't be applied
+        .when(rt & ch.seq_of(F.col("record_id")).isNull(), "bad_record_id")
     )
 
 
@@ -77,6 +79,39 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return bad.select(*ch.POSITION, "reason")
 
 
+def account_for_messages(messages: DataFrame) -> DataFrame:
+    """What became of every message of a topic partition: quarantined, skipped, repeated or applied.
+
+    Skipped messages are no row changes.  Of the row changes of a topic that
+    share a record id, the first to arrive is applied; the others repeat it.
+    """
+    kind = F.when(quarantine_reason().isNotNull(), "quarantined").when(F.col("record_type").isin(*ch.ROW_CHANGE_TYPES), "change")
+    decoded = decoded_messages(messages).select(*TOPIC_POSITION, "broker_ts", "record_id", F.coalesce(kind, F.lit("skipped")).alias("kind"))
+    path = work_dir(messages.sparkSession, "accounted")
+    decoded.write.parquet(path)  # read twice below, decoded once
+    decoded = messages.sparkSession.read.parquet(path)
+
+    place = ["topic", "kafka_partition"]
+    count = lambda kind: F.count(F.when(F.col("kind") == kind, 1))
+    kinds = decoded.groupBy(*place).agg(
+        F.count("*").alias("n_messages"),
+        count("quarantined").alias("n_quarantined"),
+        count("skipped").alias("n_skipped"),
+        count("change").alias("n_changes"),
+    )
+    first = F.min(F.struct("broker_ts", "kafka_partition", "kafka_offset"))["kafka_partition"].alias("kafka_partition")
+    applied = decoded.where("kind = 'change'").groupBy("topic", "record_id").agg(first).groupBy(*place).agg(F.count("*").alias("n_applied"))
+    rows = messages.groupBy(*place).agg(F.count("*").alias("n_rows"))
+    out = rows.join(kinds, place).join(applied, place, "left").withColumn("n_applied", F.coalesce("n_applied", F.lit(0).cast("long")))
+    repeated = (F.col("n_changes") - F.col("n_applied")).alias("n_repeated")
+    return out.select(*place, "n_rows", "n_messages", "n_quarantined", "n_skipped", repeated, "n_applied")
+
+
+def change_sync_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What a sync does with every message of the change topic, so that silent losses show."""
+    return account_for_messages(Landing(spark, folder).change_messages())
+
+
 def committed_offsets(commits: DataFrame, group_id: str | None = None) -> DataFrame:
     """Each group's committed offset per topic partition: its latest commit (ties: larger offset)."""
     c = commits if group_id is None else commits.where(F.col("group_id") == group_id)
@@ -84,15 +119,19 @@ def committed_offsets(commits: DataFrame, group_id: str | None = None) -> DataFr
     return c.groupBy("group_id", "topic", "kafka_partition").agg(last["committed_offset"].alias("committed_offset"))
 
 
-def starting_offsets_json(commits: DataFrame, group_id: str) -> str:
+def starting_offsets_json(commits: DataFrame, group_id: str, partitions: DataFrame | None = None) -> str:
     """``startingOffsets`` for a Kafka source resuming a group from its commits.
 
-    Partitions that only other groups have committed start at the latest
-    offset (-1), as a new consumer group does; the source wants every
-    partition listed.  There is one entry per partition: metadata.
+    The source wants every partition listed.  ``partitions`` has the topics'
+    ``topic, kafka_partition`` (repeats allowed); without it, they are those
+    that any group has committed.  Where the group has no commit it starts
+    at the latest offset (-1), as a new group does.  There is one entry per
+    partition: metadata.
     """
     offsets, key = committed_offsets(commits, group_id), ["topic", "kafka_partition"]
-    partitions = commits.join(offsets.select("topic").distinct(), "topic", "left_semi").select(*key).distinct()
+    if partitions is None:
+        partitions = commits.join(offsets.select("topic").distinct(), "topic", "left_semi")
+    partitions = partitions.select(*key).distinct()
     per_topic: dict[str, dict[str, int]] = {}
     for r in partitions.join(offsets, key, "left").collect():
         offset = -1 if r.committed_offset is None else int(r.committed_offset)
