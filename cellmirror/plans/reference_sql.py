@@ -778,6 +778,25 @@ CONTACTS_STATE = _typed_state(
 )
 
 # billing.invoices from decoded change messages registered as change_records
+ORPHANED_CONTACTS = f"""
+WITH {_FIELDS},
+ids AS (
+  SELECT seq, op, ts, image, arg_max(TRY_CAST(TRY(decode(fld.value)) AS BIGINT), i) AS id
+  FROM img WHERE ns = 'crm' AND tbl = 'accounts' AND lower(fld.fieldname) = 'account_id' AND seq IS NOT NULL
+  GROUP BY seq, op, ts, image
+),
+removals AS (
+  SELECT id, seq, ts, CAST(NULL AS BIGINT) AS moved_to FROM ids WHERE op = 'delete'
+  UNION ALL
+  SELECT o.id, o.seq, o.ts, n.id FROM ids o JOIN ids n ON n.seq = o.seq AND n.image = 0
+  WHERE o.op = 'update' AND o.image = 1 AND o.id <> n.id
+),
+last AS (SELECT * FROM removals QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+SELECT c.contact_no, c.account_id, to_timestamp(TRY_CAST(last.ts AS BIGINT)) AS removed_at, last.moved_to
+FROM ({CONTACTS_STATE}) c LEFT JOIN last ON last.id = c.account_id
+WHERE c.account_id NOT IN (SELECT account_id FROM ({REPLICA_STATE}))
+"""
+
 INVOICE_STATE_FROM_DECODED = _typed_state(
     "billing",
     "invoices",
@@ -796,6 +815,7 @@ INVOICE_STATE_FROM_DECODED = _typed_state(
 
 
 QUERIES = {
+    "orphaned_contacts": ORPHANED_CONTACTS,
     "decode_cells": DECODE_CELLS,
     "key_rename_chains": KEY_RENAME_CHAINS,
     "incremental_state_merge": INCREMENTAL_STATE_MERGE,
