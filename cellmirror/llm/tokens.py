@@ -20,6 +20,8 @@ from cellmirror.session import work_dir
 
 END_ID = 0
 KNOWN_WORDS = 300_000
+# texts encoded at a time; the arrays made from their words take many times the space of the texts
+TEXTS = 2500
 BLOCK_SCHEMA = (
     "shard int, start_in_shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "first_rule long, rules binary, rule_lengths binary, symbols binary"
@@ -67,6 +69,7 @@ def encode_words(tokenizer: Tokenizer, words: list[str], known: dict[str, bytes]
     return ids
 
 
+@lru_cache(maxsize=1)
 def word_openers(tokenizer: Tokenizer) -> np.ndarray:
     """Whether the token of each id opens with a space, which the vocabulary of a byte-level BPE writes as U+0120."""
     opens = np.zeros(tokenizer.get_vocab_size(), bool)
@@ -180,7 +183,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, bloc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known, shard, start = load_tokenizer(tokenizer_file), _KNOWN.setdefault(tokenizer_file, {}), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (whole.slice(i, TEXTS) for whole in batches for i in range(0, whole.num_rows, TEXTS)):
             ids, counts = encode_texts(tokenizer, batch["text"], known)
             ends = np.cumsum(counts)
             cuts = np.unique(np.append(np.searchsorted(ends, np.arange(block_tokens, ends[-1:].sum(), block_tokens)) + 1, len(ends)))
