@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +35,11 @@ NOISE = frozenset(
     "related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset(["article", "main"])
+HEADLINE = frozenset(["h1"])
+# hold pieces of an article, however much of its text they have
+PARTS = frozenset("h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption".split())
+# shares of a page's text: for its article elements to stand for the page, and for the host's container to be used on it
+NEARLY_ALL, LEAST_SHARE = 0.9, 0.4
 # never left out for their names
 KEPT = ARTICLE | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 Block = tuple[tuple[str, ...], str]
@@ -112,34 +117,51 @@ def text_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
+def _holds_article(part: list[Block], blocks: list[Block], share: float) -> bool:
+    """Whether some of a page's blocks have at least ``share`` of its text, and all its headlines."""
+    headlines = sum(_is_within(paths, HEADLINE) for paths, _ in blocks)
+    whole = sum(_is_within(paths, HEADLINE) for paths, _ in part) == headlines
+    return whole and sum(len(text) for _, text in part) >= share * sum(len(text) for _, text in blocks)
+
+
+def _is_within(paths: tuple[str, ...], tags: frozenset[str]) -> bool:
+    return any(path.rsplit("/", 1)[1].split(".")[0] in tags for path in paths)
+
+
 def best_container(blocks: list[Block]) -> str | None:
-    """The path of the container that holds most of a page's text.
+    """The path of the innermost container that holds all of a page's text blocks, null if no element does.
 
-    A block counts in full for the element around it, and half as much for
-    each element further out; ``article`` and ``main`` count triple.
+    Lists, tables and headings are parts of an article, not containers.
+    Text outside all ``article`` and ``main`` elements doesn't count if they
+    hold nearly all of the page.
     """
-    scores: dict[str, float] = defaultdict(float)
-    for paths, text in blocks:
-        for i, path in enumerate(reversed(paths)):
-            tag = path.rsplit("/", 1)[1].split(".")[0]
-            scores[path] += len(text) / 2**i * (3 if tag in ARTICLE else 1)
-    return max(scores, key=lambda path: (scores[path], path), default=None)
+    declared = [block for block in blocks if _is_within(block[0], ARTICLE)]
+    if declared and _holds_article(declared, blocks, NEARLY_ALL):
+        blocks = declared
+    shared = None
+    for paths, _ in blocks:
+        paths = tuple(takewhile(lambda path: not _is_within((path,), PARTS), paths))
+        shared = paths if shared is None else tuple(a for a, b in takewhile(lambda x: x[0] == x[1], zip(shared, paths)))
+    return shared[-1] if shared else None
 
 
 def main_text(html: str | None, container: str | None) -> str:
-    """The text blocks within ``container``, or within the page's own best one if it has none of that path."""
+    """The text blocks within ``container``, or within the page's own best one if that path holds too little of the page."""
     blocks = text_blocks(html)
-    if not any(container in paths for paths, _ in blocks):
-        container = best_container(blocks)
-    return "\n".join(text for paths, text in blocks if container in paths or container is None)
+    own = best_container(blocks)
+    if own is not None:
+        blocks = [block for block in blocks if own in block[0]]
+    inside = [block for block in blocks if container in block[0]]
+    return "\n".join(text for _, text in (inside if inside and _holds_article(inside, blocks, LEAST_SHARE) else blocks))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Extract the article of every page: ``page_id, url, text, n_chars``.
 
     Every page votes for its best container; the path with most votes on a
-    host is the one to extract there, ties by path.  Pages without it use
-    their own.  Blocks are joined by a line break.  Null and empty pages
+    host is the one to extract there, ties by path.  Pages where it is
+    missing, lacks the headline or holds a small part of the text use their
+    own.  Blocks are joined by a line break.  Null and empty pages
     have an empty text.  Pages without a host vote together.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))

@@ -1,7 +1,7 @@
 import numpy as np
 
 from cellmirror.llm.leaks import find_leaks
-from cellmirror.llm.pages import extract_main_text, text_blocks
+from cellmirror.llm.pages import best_container, extract_main_text, main_text, text_blocks
 from cellmirror.llm.quality import isotonic, score_quality
 from cellmirror.llm.quotations import link_quotations
 from cellmirror.llm.vectors import near_duplicate_vectors
@@ -59,6 +59,20 @@ def test_main_text(spark):
     assert found[3].text == "long text of the page itself"
 
 
+def test_whole_article_is_kept():
+    """Made-up pages whose text is spread over several elements."""
+    words = "many words of the article " * 20
+    apart = f"<div class=post><h1>Title</h1><div class=lead>Lead</div><div class=body><p>{words}</p></div></div>"
+    table = f"<article><h1>Title</h1><p>Intro</p><table><tr><td>{words}<td>{words}</table></article>"
+    for body, first in ((apart, ["Title", "Lead"]), (table, ["Title", "Intro"])):
+        own = best_container(text_blocks(page(body)))
+        for container in (own, "/html/body/div.post/div.body", "/html/body/div.post/div.lead"):
+            assert main_text(page(body), container).split("\n")[:2] == first
+    # the host's container holds a small part of this page
+    other = f"<div class=body>Short</div><div class=story><p>{words}</p></div>"
+    assert main_text(page(other), "/html/body/div.body") == f"Short\n{words.strip()}"
+
+
 def test_cut_off_tag_is_dropped():
     assert [text for _, text in text_blocks("<p>text</p><p class='a")] == ["text"]
 
