@@ -22,6 +22,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # their content is text up to the end tag, whatever it holds
 RAW = frozenset("script style noscript textarea title iframe template".split())
 BOILERPLATE = frozenset("head nav header footer aside form menu dialog button select svg".split()) | RAW
+# any other element, and any text, ends an open head
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -50,23 +52,29 @@ def text_blocks(html: str | None) -> list[Block]:
 
     A path names an element by the tags and classes from the root, with
     digits taken out.  Menus, headers, footers, sidebars, notices, adverts,
-    forms, scripts, styles and comments are left out.  Broken markup is
-    read as a browser would: a block element ends an open paragraph, and a
-    tag that the end of the page cuts off is dropped.
+    forms, scripts, styles and comments are left out.  A block element that
+    only its class, id or role marks as one of these stays if it holds the
+    page's longest article or, without an article elsewhere, most of the
+    page's text.  Broken markup is read as a
+    browser would: a block element ends an open paragraph, the body ends an
+    open head, and a tag that the end of the page cuts off is dropped.
     """
-    blocks: list[Block] = []
-    # open elements: tag, path, whether it is left out
-    stack: list[tuple[str, str, bool]] = []
+    blocks: list[tuple[Block, tuple[int, ...]]] = []
+    # articles, and elements with a name of boilerplate (likely: in part of the name, as in "with-sidebar"), by number
+    regions: list[str] = []
+    # open elements: tag, path, whether it is left out, the regions it is in
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
     text: list[str] = []
 
     def flush() -> None:
         words = SPACE.sub(" ", unescape("".join(text))).strip()
         if words:
-            blocks.append((tuple(path for tag, path, _ in stack if tag not in INLINE and tag != "p"), words))
+            paths = tuple(path for tag, path, _, _ in stack if tag not in INLINE and tag != "p")
+            blocks.append(((paths, words), stack[-1][3] if stack else ()))
         text.clear()
 
     def close(at: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in stack[at:]):
+        if any(tag not in INLINE for tag, _, _, _ in stack[at:]):
             flush()
         del stack[at:]
 
@@ -74,6 +82,8 @@ def text_blocks(html: str | None) -> list[Block]:
     while match := TOKEN.match(html, at):
         at = match.end()
         tag = (match[2] or "").lower()
+        if stack and stack[-1][0] == "head" and not match[1] and (tag not in IN_HEAD if tag else match[0][0] != "<" and match[0].strip()):
+            close(len(stack) - 1)
         if match[0] == "<" and OPEN_TAG.match(html, match.start()):
             # a tag with an open quote: skip to its likely end
             at = html.find(">", at) + 1
@@ -104,17 +114,38 @@ def text_blocks(html: str | None) -> list[Block]:
                     if stack[i][0] not in INLINE:
                         break
                 flush()
-            names = {part for m in NAMES.finditer(match[3]) for part in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            out = bool(stack and stack[-1][2]) or tag in BOILERPLATE or (tag not in KEPT and bool(names & NOISE))
+            words = " ".join(m[1] or m[2] or m[3] or "" for m in NAMES.finditer(match[3])).lower()
+            marks = NOISE.intersection(re.split(r"[^a-z]+", words))
+            out, inside = stack[-1][2:] if stack else (False, ())
+            out = out or tag in BOILERPLATE or (tag in INLINE and bool(marks))
+            if (tag in ARTICLE and not marks) or (tag not in KEPT and marks):
+                regions.append("article" if tag in ARTICLE else "boilerplate" if NOISE.intersection(words.split()) else "likely")
+                inside = (*inside, len(regions) - 1)
             found = CLASS.search(match[3])
             classes = sorted(re.sub(r"\d+", "", (found[1] or found[2] or found[3] or "").lower()).split()) if found else []
             if tag in RAW:
                 end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             else:
-                stack.append((tag, ".".join([f"{stack[-1][1] if stack else ''}/{tag}", *classes]), out))
+                stack.append((tag, ".".join([f"{stack[-1][1] if stack else ''}/{tag}", *classes]), out, inside))
     flush()
-    return blocks
+    return _without_named(blocks, regions)
+
+
+def _without_named(blocks: list[tuple[Block, tuple[int, ...]]], regions: list[str]) -> list[Block]:
+    """Drop the blocks in elements with a name of boilerplate, unless these hold the article or, if none is elsewhere, most text."""
+    lengths = [0] * len(regions)
+    around: dict[int, tuple[int, ...]] = {}
+    for (_, text), inside in blocks:
+        for i, region in enumerate(inside):
+            lengths[region] += len(text)
+            around[region] = inside[:i]
+    articles = [region for region in around if regions[region] == "article"]
+    kept = set(around[max(articles, key=lambda region: lengths[region])]) if articles else set()
+    if all(any(regions[i] != "article" for i in around[region]) for region in articles):
+        whole = sum(len(text) for (_, text), _ in blocks)
+        kept |= {i for i in around if lengths[i] > whole * (0.5 if regions[i] == "likely" else NEARLY_ALL)}
+    return [block for block, inside in blocks if all(regions[i] == "article" or i in kept for i in inside)]
 
 
 def _holds_article(part: list[Block], blocks: list[Block], share: float) -> bool:

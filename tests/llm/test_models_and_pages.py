@@ -73,6 +73,21 @@ def test_whole_article_is_kept():
     assert main_text(page(other), "/html/body/div.body") == f"Short\n{words.strip()}"
 
 
+def test_names_and_open_heads_leave_no_page_empty():
+    """Made-up pages."""
+
+    def texts(html):
+        return [text for _, text in text_blocks(html)]
+
+    side = "<div class=sidebar>side</div><div id=comments><article class=comment-body>a long comment on the article</article></div>"
+    for inner in ("<article>the article</article>", "<div><p>the article</p></div>"):
+        assert texts(page(f"<div class='site has-banner'><div class='content with-sidebar'>{inner}</div></div>")) == ["the article"]
+    assert texts(page(f"<div class='content with-sidebar'><article>the article</article>{side}</div>")) == ["the article"]
+    for start in ("<body>", "<div>", "", "</head>"):
+        assert texts(f"<html><head><meta charset=utf-8><title>x</title> <style>p</style>{start}the article") == ["the article"]
+    assert texts(page("<div class=ad>buy</div><p>the article</p>")) == ["the article"]
+
+
 def test_cut_off_tag_is_dropped():
     assert [text for _, text in text_blocks("<p>text</p><p class='a")] == ["text"]
 
