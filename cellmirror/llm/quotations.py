@@ -9,7 +9,9 @@ from cellmirror.llm.common import saved
 
 MARKS = r"^\s*(?:>\s?)+"
 ATTRIBUTION = r"(?i)\b(wrote|writes|schrieb|écrit|escribió)\s*:\s*$"
-SENTENCE_END = r"(?<=[.!?])\s+"
+# sentences run on over line breaks, but not over an empty line
+SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
+LINE_END = r"(?<=[.!?])\s+|\n"
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
@@ -36,17 +38,22 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 
 
 def _passages(text: Column) -> Column:
-    """The sentences of a text: a hash of the letters and digits of each, and how many it has."""
-    plain = F.transform(F.split(text, SENTENCE_END), lambda s: F.lower(F.regexp_replace(s, r"[^\p{L}\p{N}]+", "")))
-    return F.transform(
-        F.filter(plain, lambda s: s != ""), lambda s: F.struct(F.xxhash64(s).alias("passage"), F.length(s).alias("letters"))
-    )
+    """The sentences of a text, and those of each of its lines: a hash of the letters and digits of each, and how many it has."""
+
+    def split(end: str, by_line: bool) -> Column:
+        plain = F.transform(F.split(text, end), lambda s: F.lower(F.regexp_replace(s, r"[^\p{L}\p{N}]+", "")))
+        return F.transform(
+            F.filter(plain, lambda s: s != ""),
+            lambda s: F.struct(F.xxhash64(s).alias("passage"), F.length(s).alias("letters"), F.lit(by_line).alias("by_line")),
+        )
+
+    return F.concat(split(SENTENCE_END, False), split(LINE_END, True))
 
 
 def quotation_links(parsed: DataFrame) -> DataFrame:
     """The message that each message replies to: ``conv_id, turn, reply_to``, for messages with a quote that is found.
 
-    A quoted sentence comes from the latest earlier message of the
+    A quoted sentence or line comes from the latest earlier message of the
     conversation that has it outside quotes.  Of several messages quoted,
     the one quoted at the lowest level is answered, then the one with the
     most text quoted, then the latest.
@@ -54,18 +61,21 @@ def quotation_links(parsed: DataFrame) -> DataFrame:
     own = parsed.select("conv_id", "turn", F.inline(_passages(F.col("own"))))
     levels = F.array_distinct(F.transform(F.filter("lines", lambda x: x["level"] > 0), lambda x: x["level"]))
     quoted = parsed.select("conv_id", "turn", "lines", F.explode(levels).alias("level"))
-    at_level = F.filter("lines", lambda x: x["level"] == F.col("level"))
-    text = F.array_join(F.transform(at_level, lambda x: x["line"]), " ")
+    # other lines leave an empty one, which keeps separate quotes apart
+    at_level = F.transform("lines", lambda x: F.when(x["level"] == F.col("level"), x["line"]).otherwise(""))
+    text = F.array_join(at_level, "\n")
     quoted = saved(quoted.select("conv_id", "turn", "level", F.inline(_passages(text))), "quoted")
 
     key = ["conv_id", "passage"]
     own = own.join(quoted.select(*key).distinct(), key, "left_semi").select(*key, "turn").distinct()
-    both = own.select(*key, "turn", F.col("turn").alias("origin"), F.lit(None).cast("int").alias("level"), F.lit(0).alias("letters"))
+    both = own.select(*key, "turn", F.col("turn").alias("origin"), F.lit(None).cast("int").alias("level"), F.lit(0).alias("letters"), F.lit(False).alias("by_line"))
     both = both.unionByName(quoted.withColumn("origin", F.lit(None).cast(own.schema["turn"].dataType)))
     # one pass over a passage's messages in order; no pairs of them are formed
     earlier = Window.partitionBy(*key).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     found = both.withColumn("origin", F.max("origin").over(earlier)).where("level is not null and origin is not null")
-    found = found.groupBy("conv_id", "turn", "level", "origin").agg(F.sum("letters").alias("letters"))
+    # a text counts once, by its sentences or by its lines
+    letters = F.greatest(*(F.sum(F.when(F.col("by_line") == by_line, F.col("letters")).otherwise(0)) for by_line in (False, True)))
+    found = found.groupBy("conv_id", "turn", "level", "origin").agg(letters.alias("letters"))
     best = F.max_by("origin", F.struct(-F.col("level"), "letters", "origin"))
     return found.groupBy("conv_id", "turn").agg(best.alias("reply_to"))
 

@@ -131,3 +131,18 @@ def test_quotation_links(spark):
     assert found[1, 1] == ("Another subject.", None, 1) and found[1, 4] == (None, None, 4)
     assert found[1, 5] == ("kept", None, 5) and found[2, 0] == ("", None, 0) and found[2, None] == ("no turn", None, None)
     assert link_quotations(table.limit(0)).count() == 0
+
+
+def test_quoted_lines_without_end_marks(spark):
+    """Made-up mail threads."""
+    rows = [
+        (1, 0, "Hi Ann,\nWhere is the file? Thanks"),
+        (1, 1, "- the red one\n- the blue one\n- the green one"),
+        (1, 2, "> Where is the file?\nHere."),
+        (1, 3, "> the red one\nyes\n> the green one\nno"),
+        (1, 4, "> Hi Ann,\nHi"),
+        (1, 5, "> - the blue one\n> - the green one"),
+    ]
+    table = spark.createDataFrame([(c, t, "user", x) for c, t, x in rows], "conv_id long, turn int, role string, text string")
+    found = {r.turn: r.reply_to for r in link_quotations(table).collect()}
+    assert found == {0: None, 1: None, 2: 0, 3: 1, 4: 0, 5: 1}
