@@ -1,4 +1,7 @@
-"""A training corpus from raw documents: good, distinct, free of benchmark items, mixed to weights and tokenised."""
+"""A training corpus from raw documents: good, distinct, free of benchmark items, mixed to weights and tokenised.
+
+Documents without a doc_id take part in every stage and keep their null.
+"""
 
 from __future__ import annotations
 
@@ -14,22 +17,43 @@ from cellmirror.llm.simhash import near_duplicates
 from cellmirror.llm.tokens import token_ids
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Add ``_id``, the doc_id or in place of a null one a hash of the text, to join by."""
+    return docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """Add ``_id``, a hash that only rows of the same doc_id and text share, to join by."""
+    return docs.withColumn("_id", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
+def _by_id(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("_id")).drop("_id")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, learned from ``labels``, rejects."""
-    scored = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _identified(docs)
+    scored = score_quality(_by_id(rows), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    good = scored.where("predicted = 1").select(F.col("doc_id").alias("_id"))
+    return rows.join(good, "_id", "left_semi").select(docs.columns)
 
 
 def keep_distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates, the one with the smallest doc_id."""
+    rows = _told_apart(docs)
+    groups = near_duplicates(_by_id(rows)).select(F.col("doc_id").alias("_id"), "component_id").distinct()
+    members = groups.join(rows.select("_id", "doc_id").distinct(), "_id")
+    first = F.min_by("_id", F.struct(F.col("doc_id").isNull(), "doc_id", "_id")).alias("_id")
+    kept = members.groupBy("component_id").agg(first).select("_id")
+    return rows.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _told_apart(docs)
+    leaks = find_leaks(_by_id(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +62,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document occurs as often as the mix reads its words, rounded to whole
     documents.  Documents without words are not part of a mix.
     """
-    taken = words_taken(saved(sized_documents(docs), "sizes")).groupBy("doc_id").agg(F.sum("taken"), F.sum("size"))
-    copies = taken.where("`sum(size)` > 0").select("doc_id", F.round(F.expr("`sum(taken)` / `sum(size)`")).cast("int").alias("_copies"))
-    mixed = docs.join(copies.where("_copies > 0"), "doc_id")
+    rows = _identified(docs)
+    taken = words_taken(saved(sized_documents(_by_id(rows)), "sizes")).groupBy("doc_id").agg(F.sum("taken"), F.sum("size"))
+    copies = taken.where("`sum(size)` > 0")
+    copies = copies.select(F.col("doc_id").alias("_id"), F.round(F.expr("`sum(taken)` / `sum(size)`")).cast("int").alias("_copies"))
+    mixed = rows.join(copies.where("_copies > 0"), "_id")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
