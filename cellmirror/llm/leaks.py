@@ -10,6 +10,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from cellmirror.llm.common import split_words
 K1, B = 1.2, 0.75
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 NOT_WORD = re.compile(r"\W+")
+# white space that str.split() knows beyond the ASCII kinds that split_words() does
+WIDER_SPACE = r"[\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
 def normal_words(text: str) -> list[str]:
@@ -120,7 +123,7 @@ class ItemIndex:
 
 
 def _leaks_in_batch(index: ItemIndex, batch: pa.RecordBatch, threshold: float, min_overlap: float) -> list[tuple]:
-    codes, starts, dictionary = split_words(batch["text"])
+    codes, starts, dictionary = split_words(pc.replace_substring_regex(batch["text"], WIDER_SPACE, " "))
     names = [NOT_WORD.sub("", w.lower()) for w in dictionary.to_pylist()]
     known = np.fromiter((index.terms.get(w, -1) for w in names), np.int64, len(names))
     # passages are twice as long as the longest item and start at every such length, so each item fits into one

@@ -39,6 +39,13 @@ def test_leaks_need_question_and_answer(spark, documents):
     assert find_leaks(table, items.limit(0)).count() == 0 and find_leaks(table.limit(0), items).count() == 0
 
 
+def test_leaks_with_any_white_space(spark, documents):
+    item = "Which river runs through the old northern town of Aldermere? The winding Teal does."
+    spaces = [chr(i) for i in range(0x3001) if chr(i).isspace()]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert find_leaks(documents([item.replace(" ", space) for space in spaces]), items).count() == len(spaces)
+
+
 ARTICLE = "<article><h1>T &amp; U</h1><p><b>One\n  two<br><p>three<ul><li>four<li>five</ul></article>"
 
 
