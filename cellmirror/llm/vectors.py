@@ -76,7 +76,10 @@ def _link_cell(table: pa.Table, size: int, threshold: float, min_shared: int) ->
             found.append((a[close], b[close]))
     q, h = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
     nodes, place = np.unique(ids, return_inverse=True)
-    links = np.bincount(place[q], copies[h], len(nodes)).astype(np.int64)
+    links = np.bincount(place[q], copies[h], len(nodes))
+    # the home vector's own search misses a query whose nearest pivot isn't near it, so that link counts for both here
+    missed = (near[h] != near[q, :1]).all(1)
+    links = (links + np.bincount(place[h[missed]], copies[q[missed]], len(nodes))).astype(np.int64)
     member, root = spanning_stars(len(nodes), place[q], place[h])
     top = np.arange(len(nodes))
     top[member] = root
@@ -97,8 +100,9 @@ def near_duplicate_vectors(
     The index puts each vector into the list of its nearest pivot.  A vector
     looks through the lists of its ``depth`` nearest pivots, compares with
     those that share ``min_shared`` of their own, and verifies the cosine, so
-    no pair is below ``threshold``.  A link is missed if the nearest pivot of
-    one vector is not among the ``depth`` nearest of the other.  Equal
+    no pair is below ``threshold``.  A link that either search finds counts for
+    both vectors; it is missed if the nearest pivot of neither is among the
+    ``depth`` nearest of the other.  Equal
     vectors are one entry with a count.  Lists of over ``part_rows`` entries
     are cut into blocks that are compared block by block.
     """

@@ -120,6 +120,16 @@ def test_vectors_equal_brute_force(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vector_links_count_for_both_ends(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(600, 64))
+    vectors = np.concatenate([base, base + rng.normal(size=base.shape) * 0.35])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(table, depth=3, min_shared=1).orderBy("vec_id").collect()
+    links = np.array([r.n_links for r in found]).reshape(2, -1)
+    assert links.sum() > 600 and (links[0] == links[1]).all()
+
+
 def test_quotation_links(spark):
     """Made-up mail threads."""
     rows = [
