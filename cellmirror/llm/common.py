@@ -41,6 +41,17 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes, starts, encoded.dictionary
 
 
+def text_slices(batch: pa.RecordBatch, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts have about ``size`` bytes, so that the arrays made from them stay small.
+
+    The last text of a part may go beyond ``size``, whatever its length.
+    """
+    lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(lengths) - lengths) // size
+    edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+    return (batch.slice(i, j - i) for i, j in zip(edges, edges[1:]) if j > i)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Regroup batches of rows sorted by ``keys`` so that no group of equal keys is cut in two."""
     held: list[pa.RecordBatch] = []

@@ -14,6 +14,7 @@ from cellmirror.llm.pages import extract_main_text
 from cellmirror.llm.passages import remove_repeated_passages
 from cellmirror.llm.quality import score_quality
 from cellmirror.llm.quotations import link_quotations
+from cellmirror.llm.scoring import score_texts
 from cellmirror.llm.sharding import document_digests, shuffle_into_shards
 from cellmirror.llm.simhash import near_duplicates
 from cellmirror.llm.tokens import token_ids
@@ -84,3 +85,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = shuffle_into_shards(digests, "doc_id", SHARDS)
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is under a model learned from six sevenths of all documents."""
+    return score_texts(_table(spark, folder, "documents"), "crc32(CAST(doc_id AS STRING)) % 7 = 2")

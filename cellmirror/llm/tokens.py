@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cellmirror.llm.common import text_slices
 from cellmirror.session import work_dir
 
 END_ID = 0
 KNOWN_WORDS = 300_000
-# texts encoded at a time; the arrays made from their words take many times the space of the texts
-TEXTS = 2500
+# bytes of texts encoded at a time; the arrays made from their words take many times the space of the texts
+TEXT_BYTES = 2_500_000
 BLOCK_SCHEMA = (
     "shard int, start_in_shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "first_rule long, rules binary, rule_lengths binary, symbols binary"
@@ -183,7 +184,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, bloc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known, shard, start = load_tokenizer(tokenizer_file), _KNOWN.setdefault(tokenizer_file, {}), TaskContext.get().partitionId(), 0
-        for batch in (whole.slice(i, TEXTS) for whole in batches for i in range(0, whole.num_rows, TEXTS)):
+        for batch in (part for whole in batches for part in text_slices(whole, TEXT_BYTES)):
             ids, counts = encode_texts(tokenizer, batch["text"], known)
             ends = np.cumsum(counts)
             cuts = np.unique(np.append(np.searchsorted(ends, np.arange(block_tokens, ends[-1:].sum(), block_tokens)) + 1, len(ends)))
