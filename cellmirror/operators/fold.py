@@ -2,10 +2,11 @@
 
 This is the one rule every keyed read and every change application uses:
 
-* an event is a ``put`` of one cell, a ``delete_cell`` marker for one cell, or
-  a ``delete_row`` marker for a whole row, each with a version (``seq``);
-* a put is masked by a cell or row marker of the same row with a version
-  greater than or equal to its own;
+* an event is a ``put`` of one cell, a ``delete_cell`` marker for one cell, a
+  ``delete_family`` marker for one family of a row, or a ``delete_row`` marker
+  for a whole row, each with a version (``seq``);
+* a put is masked by a marker that covers its cell with a version greater than
+  or equal to its own;
 * a cell's value is its unmasked put with the highest version.
 
 The plan is two exchanges on already-reduced data, whatever the skew:
@@ -26,52 +27,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PUT = "put"
 DELETE_ROW = "delete_row"
 DELETE_CELL = "delete_cell"
+DELETE_FAMILY = "delete_family"
 
 
-def resolve(events: DataFrame, row_keys: Sequence[str], version: str = "seq") -> DataFrame:
+def resolve(events: DataFrame, row_keys: Sequence[str], version: str = "seq", families: bool = False) -> DataFrame:
     """Compact ``events`` to the live cells plus the markers still needed.
 
     ``events`` has ``row_keys``, ``qualifier`` (NULL for row markers),
     ``value``, ``kind`` and ``version``.  The result has the same columns:
     one ``put`` row per live cell (with the version that set it), one
     ``delete_row`` row per row that has row deletes (with the highest one)
-    and one ``delete_cell`` row per cell marker newer than that.
+    and one row per cell or family marker that no wider marker covers.
     Feeding the result back in with later events gives the same state as
     folding the full history.
+
+    With ``families``, ``qualifier`` is a struct of ``family`` and
+    ``qualifier``, and a ``delete_family`` marker has its family alone.
     """
     keys = list(row_keys)
     value_type = events.schema["value"].dataType
-    is_put = F.col("kind") == PUT
+    latest = lambda kind: F.max(F.when(F.col("kind") == kind, F.col(version)))
     per_cell = events.groupBy(*keys, "qualifier").agg(
-        F.max(F.when(is_put, F.struct(F.col(version).alias("v"), F.col("value").alias("value")))).alias("last_put"),
-        F.max(F.when(F.col("kind") == DELETE_CELL, F.col(version))).alias("cell_deleted"),
-        F.max(F.when(F.col("kind") == DELETE_ROW, F.col(version))).alias("row_deleted"),
-    )
-    row_deleted = F.max("row_deleted").over(Window.partitionBy(*keys))
-    masked = per_cell.withColumn("row_deleted", row_deleted)
-    mask = F.greatest(F.col("row_deleted"), F.col("cell_deleted"))
-    live = F.col("last_put").isNotNull() & (mask.isNull() | (F.col("last_put.v") > mask))
-    newer_cell_mark = F.col("cell_deleted").isNotNull() & (
-        F.col("row_deleted").isNull() | (F.col("cell_deleted") > F.col("row_deleted"))
+        F.max(F.when(F.col("kind") == PUT, F.struct(F.col(version).alias("v"), F.col("value").alias("value")))).alias("last_put"),
+        latest(DELETE_CELL).alias("cell_deleted"),
+        latest(DELETE_ROW).alias("row_deleted"),
+        *([latest(DELETE_FAMILY).alias("family_marked")] if families else []),
     )
-    entries = F.array(
+    wider = ["row_deleted"]
+    if families:
+        of_family = Window.partitionBy(*keys, "qualifier.family")
+        per_cell = per_cell.withColumn("family_deleted", F.max("family_marked").over(of_family))
+        wider.append("family_deleted")
+    masked = per_cell.withColumn("row_deleted", F.max("row_deleted").over(Window.partitionBy(*keys)))
+    above = F.greatest(*wider) if families else F.col("row_deleted")
+    newer = lambda mark, than: mark.isNotNull() & (than.isNull() | (mark > than))
+    live = newer(F.col("last_put.v"), F.greatest(*wider, "cell_deleted"))
+
+    def marker(kind: str, mark: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(mark).alias("v"), F.lit(None).cast(value_type).alias("value"))
+
+    entries = [
         F.when(live, F.struct(F.lit(PUT).alias("kind"), F.col("last_put.v").alias("v"), F.col("last_put.value").alias("value"))),
-        F.when(
-            F.col("qualifier").isNull() & F.col("row_deleted").isNotNull(),
-            F.struct(F.lit(DELETE_ROW).alias("kind"), F.col("row_deleted").alias("v"), F.lit(None).cast(value_type).alias("value")),
-        ),
-        F.when(
-            F.col("qualifier").isNotNull() & newer_cell_mark & ~live,
-            F.struct(F.lit(DELETE_CELL).alias("kind"), F.col("cell_deleted").alias("v"), F.lit(None).cast(value_type).alias("value")),
-        ),
-    )
-    out = masked.select(*keys, "qualifier", F.explode(entries).alias("e")).where(F.col("e").isNotNull())
+        F.when(F.col("qualifier").isNull() & F.col("row_deleted").isNotNull(), marker(DELETE_ROW, "row_deleted")),
+        F.when(F.col("qualifier").isNotNull() & newer(F.col("cell_deleted"), above) & ~live, marker(DELETE_CELL, "cell_deleted")),
+    ]
+    if families:
+        entries.append(F.when(newer(F.col("family_marked"), F.col("row_deleted")), marker(DELETE_FAMILY, "family_marked")))
+    out = masked.select(*keys, "qualifier", F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
     return out.select(*keys, "qualifier", "e.value", "e.kind", F.col("e.v").alias(version))
 
 

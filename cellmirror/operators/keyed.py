@@ -1,9 +1,9 @@
 """Keyed reads and writes over versioned cells.
 
 A keyed target holds cells ``(namespace, table_name, row_key, family,
-qualifier, value)`` with a version and a kind: ``put``, ``delete_cell``
-(masks one cell up to its version) or ``delete_row`` (masks every cell of
-the row, whatever its family, up to its version).  :func:`cell_events` reads a cell
+qualifier, value)`` with a version and a kind: ``put``, or a marker that masks
+cells up to its version: one (``delete_cell``), those of one family of a row
+(``delete_family``) or the whole row (``delete_row``).  :func:`cell_events` reads a cell
 dump in the wide-column layout (``cell_type`` = ``Put`` / ``DeleteColumn`` /
 ``DeleteFamily``, version = ``cell_ts``) into that form; the state is then
 the fold of :mod:`cellmirror.operators.fold`.
@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmirror.operators.fold import DELETE_CELL, DELETE_ROW, PUT, resolve
+from cellmirror.operators.fold import DELETE_CELL, DELETE_FAMILY, DELETE_ROW, PUT, resolve
 
 ROW = ["namespace", "table_name", "row_key"]
-CELL_KINDS = {"Put": PUT, "DeleteColumn": DELETE_CELL, "DeleteFamily": DELETE_ROW}
+CELL_KINDS = {"Put": PUT, "DeleteColumn": DELETE_CELL, "DeleteFamily": DELETE_FAMILY}
 
 
 def cell_events(cells: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def cell_events(cells: DataFrame) -> DataFrame:
         F.lower("table_name").alias("table_name"),
         "row_key",
         "family",
-        F.when(kind != DELETE_ROW, F.col("qualifier")).alias("qualifier"),
+        F.when(kind != DELETE_FAMILY, F.col("qualifier")).alias("qualifier"),
         F.when(kind == PUT, F.col("value")).alias("value"),
         kind.alias("kind"),
         F.col("cell_ts").alias("seq"),
@@ -49,10 +49,10 @@ def for_target(cells: DataFrame, namespace: str, table: str) -> DataFrame:
 def row_state(events: DataFrame, version: str = "seq") -> DataFrame:
     """Live cells of versioned events and the delete markers still needed.
 
-    A cell is named by family and qualifier; a row marker has neither.
+    A cell is named by family and qualifier; a family marker has no qualifier, a row marker neither.
     """
     cell = F.when(F.col("kind") != DELETE_ROW, F.struct("family", "qualifier"))
-    state = resolve(events.select(*ROW, cell.alias("qualifier"), "value", "kind", version), ROW, version)
+    state = resolve(events.select(*ROW, cell.alias("qualifier"), "value", "kind", version), ROW, version, families=True)
     return state.select(*ROW, "qualifier.family", "qualifier.qualifier", "value", "kind", version)
 
 

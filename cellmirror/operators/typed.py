@@ -63,14 +63,18 @@ def retyped(raw: Column, column: SourceColumn) -> tuple[Column, Column]:
     return codec.encode_value(parsed, column.spark_type), F.coalesce(readable, F.lit(False))
 
 
-def retyped_cell(qualifier: Column, raw: Column, spec: TableSpec) -> tuple[Column, Column]:
-    """:func:`retyped` by the column that ``qualifier`` names; other cells keep their bytes, with false."""
+def retyped_cell(qualifier: Column, raw: Column, spec: TableSpec, unreadable: str = "keep") -> tuple[Column, Column]:
+    """:func:`retyped` by the column that ``qualifier`` names; other cells keep their bytes, with false.
+
+    Text that can't be read is kept as well, or set to NULL if ``unreadable`` is ``null``.
+    """
     value, typed = F.lit(None).cast("binary"), F.lit(False)
     for c in spec.columns:
         named, (new, readable) = qualifier == c.name.lower(), retyped(raw, c)
         value, typed = F.when(named, new).otherwise(value), F.when(named, readable).otherwise(typed)
     typed = F.coalesce(typed, F.lit(False))
-    return F.when(typed, value).otherwise(raw), typed
+    kept = raw if unreadable == "keep" else F.when(~qualifier.isin(*(c.name.lower() for c in spec.columns)), raw)
+    return F.when(typed, value).otherwise(kept), typed
 
 
 def _key_value(fields: Column, name: str) -> Column:
@@ -128,29 +132,30 @@ def typed_mutations(records: DataFrame, spec: TableSpec, image: int = 0) -> Data
     return keyed.select(*cols, ch.keep_last_names(F.col("_cells")).alias("cells"))
 
 
-def _retyped_key(fields: Column, spec: TableSpec) -> Column:
+def _retyped_key(fields: Column, spec: TableSpec, unreadable: str) -> Column:
     """A snapshot's row key from an image's fields; NULL if a key column has no value."""
     parts = []
     for name in spec.row_key_columns:
         raw = _key_value(fields, name)
         value, readable = retyped(raw, spec.column(name))
-        parts.append(F.when(readable, value).otherwise(raw))
+        parts.append(F.when(readable, value).otherwise(raw if unreadable == "keep" else None))
     return row_key_of(parts) if spec.keyless else F.concat(*parts)
 
 
-def retyped_events(records: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+def retyped_events(records: DataFrame, spec: TableSpec, unreadable: str = "keep") -> tuple[DataFrame, DataFrame]:
     """Cell events of one table's complete row changes, keyed and encoded as its snapshot is.
 
     The catalog's key columns make the row key, whatever a record's
     ``primary`` says.  Also returns the records that cannot be applied, with
-    a ``reason``: no value for a key column, or no usable record id.
+    a ``reason``: no value for a key column, or no usable record id.  For
+    ``unreadable`` see :func:`retyped_cell`.
     """
     op, fields = F.col("record_type"), F.col("fields")
     keyed = records.withColumns(
         {
             "seq": ch.seq_of(F.col("record_id")),
-            "row_key": _retyped_key(ch.image_fields(fields, op, 0), spec),
-            "old_key": F.when(op == "update", _retyped_key(ch.image_fields(fields, op, 1), spec)),
+            "row_key": _retyped_key(ch.image_fields(fields, op, 0), spec, unreadable),
+            "old_key": F.when(op == "update", _retyped_key(ch.image_fields(fields, op, 1), spec, unreadable)),
             "_cells": ch.named_cells(ch.image_fields(fields, op, 0)),
         }
     )
@@ -161,7 +166,7 @@ def retyped_events(records: DataFrame, spec: TableSpec) -> tuple[DataFrame, Data
     events = ch.mutation_events(mutations)
     reason = F.when(F.col("row_key").isNull(), "missing_key").when(F.col("seq").isNull(), "bad_record_id")
     unusable = keyed.withColumn("reason", reason).where("reason IS NOT NULL").select(*records.columns, "reason")
-    return events.withColumn("value", retyped_cell(F.col("qualifier"), F.col("value"), spec)[0]), unusable
+    return events.withColumn("value", retyped_cell(F.col("qualifier"), F.col("value"), spec, unreadable)[0]), unusable
 
 
 def pivot_state(state: DataFrame, spec: TableSpec, keys: Sequence[str] = ("row_key",)) -> DataFrame:

@@ -79,11 +79,11 @@ def snapshot_sync(
     """
     specs = selected_specs(tables, columns)
     store.provision([(s.db, s.table) for s in specs])
-    load_id = new_load("snapshot")
-    for spec in specs:
-        rows = read_source(spec)
-        if rows is not None:
-            store.write_target(spec.db, spec.table, snapshot_events(rows, spec, seq), load_id)
+    read = [(spec, rows) for spec in specs if (rows := read_source(spec)) is not None]
+    if read:
+        # one job copies all tables side by side
+        events = reduce(DataFrame.unionByName, [snapshot_events(rows, spec, seq) for spec, rows in read])
+        store.write(events, new_load("snapshot"), [(spec.db, spec.table) for spec, _ in read])
     return specs
 
 

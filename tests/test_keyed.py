@@ -40,6 +40,22 @@ def test_versions_and_delete_markers(spark):
     assert live == {(b"k", "c"): b"5"}
 
 
+def test_a_family_marker_leaves_other_families(spark, tmp_path):
+    rows = [
+        ("ns", "t", b"k", "a", "x", 1, "Put", b"1"),
+        ("ns", "t", b"k", "a", "y", 6, "Put", b"6"),
+        ("ns", "t", b"k", "b", "x", 1, "Put", b"2"),
+        ("ns", "t", b"k", "a", None, 5, "DeleteFamily", None),
+    ]
+    events = kd.cell_events(_cells(spark, rows))
+    expected = {("a", "y"), ("b", "x")}
+    assert {(r.family, r.qualifier) for r in kd.live_cells(events).collect()} == expected
+    # the saved state keeps the marker, so an older put that comes later stays masked
+    late = kd.cell_events(_cells(spark, [("ns", "t", b"k", "a", "z", 4, "Put", b"4"), ("ns", "t", b"k", "b", "z", 4, "Put", b"4")]))
+    merged = kd.row_state(events).unionByName(late)
+    assert {(r.family, r.qualifier) for r in kd.live_cells(merged).collect()} == expected | {("b", "z")}
+
+
 def test_multi_get_answers_every_request(spark):
     cells = _cells(spark, [("ns", "t", b"a", "f", "q", 1, "Put", b"1"), ("ns", "t", b"a", "f", "r", 1, "Put", b"2")])
     requests = spark.createDataFrame(
