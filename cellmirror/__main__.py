@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cellmirror.plans import catalog, changes, keyed, replica, snapshot, topic
+from cellmirror.plans import catalog, changes, erasure, invoices, keyed, keyless, replica, snapshot, topic
 from cellmirror.session import RECOMMENDED_CONF
 
 JOBS = {
@@ -79,6 +79,10 @@ JOBS = {
     "change_sync_audit": topic.change_sync_audit,
     "orphaned_contacts": replica.orphaned_contacts,
     "replica_repair": snapshot.replica_repair,
+    "audit_trail_state": keyless.audit_trail_state,
+    "live_replica_check": invoices.live_replica_check,
+    "invoice_accounts_at_issue": invoices.invoice_accounts_at_issue,
+    "erase_deleted_accounts": erasure.erase_deleted_accounts,
 }
 
 

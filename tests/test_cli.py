@@ -13,11 +13,11 @@ def test_cli_knows_every_library_job():
     """Every public function of (spark, folder) in the job modules is a job."""
     from inspect import getmembers, isfunction, signature
 
-    from cellmirror.plans import catalog, changes, keyed, replica, snapshot, topic
+    from cellmirror.plans import catalog, changes, erasure, invoices, keyed, keyless, replica, snapshot, topic
 
     found = {
         f
-        for module in (catalog, changes, keyed, replica, snapshot, topic)
+        for module in (catalog, changes, erasure, invoices, keyed, keyless, replica, snapshot, topic)
         for name, f in getmembers(module, isfunction)
         if not name.startswith("_") and list(signature(f).parameters)[:2] == ["spark", "folder"]
     }
