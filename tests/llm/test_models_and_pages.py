@@ -1,7 +1,7 @@
 import numpy as np
 
 from cellmirror.llm.leaks import find_leaks
-from cellmirror.llm.pages import best_container, extract_main_text, main_text, text_blocks
+from cellmirror.llm.pages import extract_main_text, main_text, text_blocks
 from cellmirror.llm.quality import isotonic, score_quality
 from cellmirror.llm.quotations import link_quotations
 from cellmirror.llm.vectors import near_duplicate_vectors
@@ -55,36 +55,57 @@ def page(body):
 
 def test_main_text(spark):
     noise = "<div class='ad-1'>buy</div><div class=comments><p>first!</p></div><script>var a='</p>';</script><aside>side</aside>"
-    wide = "<div class=body-12><p>long text of the page itself</p></div><div class=box><p>aside but longer than the text of it</p></div>"
-    usual = "<div class=body-3><p>a page with much more text than its box has, so that it votes for the body</p></div>"
-    rows = [(0, "http://a.example/1", page(noise + ARTICLE)), (1, None, None), (2, "x", ""), (3, "http://b.example", page(wide))]
-    rows += [(i, "http://B.example/p", page(usual)) for i in (4, 5)] + [(6, "http://b.example", "<p>cut &am")]
+    links = "<div class=box{}><a href=x>one more</a> <a href=y>another</a></div>"
+    rows = [(0, "http://a.example/1", page(noise + ARTICLE)), (1, None, None), (2, "x", "")]
+    rows += [(i, "http://B.example/p", page(f"<div class=body-{i}><p>a page with more text than its box has</p></div>{links.format(i)}")) for i in (4, 5)]
+    # the text of this box is no link, but the host's other pages vote the box out
+    rows += [(3, "http://b.example", page("<div class=body-12><p>long text of the page itself</p></div><div class=box>teaser</div>"))]
+    rows += [(7, "http://c.example", page("<div class=body-12><p>long text of the page itself</p></div><div class=box>teaser</div>"))]
+    rows += [(6, "http://b.example", "<p>cut &am")]
     found = {r.page_id: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[0].text == "T & U\nOne two\nthree\nfour\nfive" and found[0].n_chars == 29
     assert (found[1].text, found[2].text, found[6].text) == ("", "", "cut &am")
-    # the other pages of the host outvote this one's longer box
     assert found[3].text == "long text of the page itself"
+    assert found[4].text == "a page with more text than its box has"
+    assert found[7].text == "long text of the page itself\nteaser"
+
+
+def test_repeated_containers_lose_but_articles_stay(spark):
+    """Made-up pages: a box with the same text on every page of its host, and copies of one article."""
+    box = "<div class=box>the same on all pages</div>"
+    rows = [(i, "http://a.example", page(f"<div class=post><p>{'word ' * 9}{i}</p></div>{box}")) for i in range(8)]
+    rows += [(i, "http://b.example", page(f"<div class=post><p>{'word ' * 9}</p></div><div class=more>{'text ' * (i - 9)}</div>")) for i in range(10, 18)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == f"{'word ' * 9}0" and found[10] == f"{('word ' * 9).strip()}\ntext"
 
 
 def test_whole_article_is_kept():
     """Made-up pages whose text is spread over several elements."""
-    words = "many words of the article " * 20
+    words = ("many words of the article " * 20).strip()
     apart = f"<div class=post><h1>Title</h1><div class=lead>Lead</div><div class=body><p>{words}</p></div></div>"
     table = f"<article><h1>Title</h1><p>Intro</p><table><tr><td>{words}<td>{words}</table></article>"
-    for body, first in ((apart, ["Title", "Lead"]), (table, ["Title", "Intro"])):
-        own = best_container(text_blocks(page(body)))
-        for container in (own, "/html/body/div.post/div.body", "/html/body/div.post/div.lead"):
-            assert main_text(page(body), container).split("\n")[:2] == first
-    # the host's container holds a small part of this page
-    other = f"<div class=body>Short</div><div class=story><p>{words}</p></div>"
-    assert main_text(page(other), "/html/body/div.body") == f"Short\n{words.strip()}"
+    two = f"<div class=body>Short</div><div class=story><p>{words}</p></div>"
+    head = f"<article><header><h1>Title</h1></header><div class=entry-header>Lead</div><p>{words}</p><footer>tags</footer></article>"
+    form = f"<form id=all><div class=search-box>find</div><h1>Title</h1><p>{words}</p></form>"
+    expected = [["Title", "Lead", words], ["Title", "Intro", words, words], ["Short", words], ["Title", "Lead", words], ["find", "Title", words]]
+    for body, texts in zip((apart, table, two, head, form), expected, strict=True):
+        assert main_text(page(body), ()).split("\n") == texts
+    # ASP-like pages have the menu in the form as well
+    whole = f"<body><form><header>site</header><nav>menu</nav><article>{words}</article></form>"
+    assert main_text(whole, ()) == words
+    assert main_text(page("<form><label>Name</label> <input> send</form>"), ()) == ""
+
+
+def test_many_unclosed_tags():
+    html = "".join(f"<div class=ad{i % 2 or ''}x><b>t{i}</i>" for i in range(10_000))
+    assert main_text(html, ()).count("\n") == 9_999
 
 
 def test_names_and_open_heads_leave_no_page_empty():
     """Made-up pages."""
 
     def texts(html):
-        return [text for _, text in text_blocks(html)]
+        return [block.text for block in text_blocks(html)]
 
     side = "<div class=sidebar>side</div><div id=comments><article class=comment-body>a long comment on the article</article></div>"
     for inner in ("<article>the article</article>", "<div><p>the article</p></div>"):
@@ -96,7 +117,7 @@ def test_names_and_open_heads_leave_no_page_empty():
 
 
 def test_cut_off_tag_is_dropped():
-    assert [text for _, text in text_blocks("<p>text</p><p class='a")] == ["text"]
+    assert [block.text for block in text_blocks("<p>text</p><p class='a")] == ["text"]
 
 
 def test_vectors_equal_brute_force(spark):
