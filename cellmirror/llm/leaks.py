@@ -98,19 +98,19 @@ class ItemIndex:
         ids, parts = [x[0] for x in split], [x[1] for x in split]
         return cls(ids, parts, terms, term_starts, np.append(starts, len(term)), block[starts], most, items, weights, block_size, max(sizes, default=1))
 
-    def search(self, passage: np.ndarray, term: np.ndarray, count: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, passage: np.ndarray, term: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All items that score ``threshold`` or more for a passage: passage numbers, item numbers and scores.
 
-        ``passage`` and ``term`` list the distinct terms of ``count``
-        passages.  The greatest weights of a passage's terms in a block add
+        ``passage`` and ``term`` list the distinct terms of the passages.  The greatest weights of a passage's terms in a block add
         up to a bound on its items; only blocks that can reach the threshold
         have their items scored.
         """
         n_blocks = int(self.blocks.max(initial=0)) + 1
         spans = self.term_starts[term + 1] - self.term_starts[term]
         at, owner = _spans(self.term_starts[term], spans), np.repeat(passage, spans)
-        cell = owner * n_blocks + self.blocks[at]
-        bound = np.bincount(cell, self.most[at], count * n_blocks)
+        # only the cells of passages and blocks that share a term
+        cells, cell = np.unique(owner * n_blocks + self.blocks[at], return_inverse=True)
+        bound = np.bincount(cell, self.most[at], len(cells))
         # sums of shares carry rounding errors
         open_ = bound[cell] >= threshold - 1e-9
         at, owner = at[open_], owner[open_]
@@ -136,7 +136,7 @@ def _leaks_in_batch(index: ItemIndex, batch: pa.RecordBatch, threshold: float, m
     passage = np.concatenate([first[text] + part, (first[text] + part - 1)[part > 0]])
     term = np.concatenate([term, term[part > 0]])
     pairs = np.unique((passage * len(index.terms) + term)[term >= 0])
-    found = index.search(pairs // len(index.terms), pairs % len(index.terms), int(n_passages.sum()), threshold)
+    found = index.search(pairs // len(index.terms), pairs % len(index.terms), threshold)
     rows = []
     for number, item, score in zip(*(x.tolist() for x in found), strict=True):
         row = int(np.searchsorted(first, number, "right")) - 1

@@ -44,7 +44,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     counts = np.diff(np.append(np.flatnonzero(first), len(words)))
     most = np.zeros(len(n_words))
     np.maximum.at(most, words[first] // max(len(dictionary), 1), counts)
-    pairs = np.sort((text[1:].astype(np.uint64) << np.uint64(44)) ^ (codes[1:].astype(np.uint64) * np.uint64(len(dictionary)) + codes[:-1].astype(np.uint64)))
+    pairs = (text[1:].astype(np.uint64) << np.uint64(44)) ^ (codes[1:].astype(np.uint64) * np.uint64(len(dictionary)) + codes[:-1].astype(np.uint64))
+    pairs = np.sort(pairs[inside])
     new = np.concatenate([[True], pairs[1:] != pairs[:-1]])[: len(pairs)]
     fresh = np.bincount((pairs[new] >> np.uint64(44)).astype(np.int64), minlength=len(n_words))[: len(n_words)] / np.maximum(n_words, 1)
     rest = [np.log1p(n_words), np.log1p(mean), np.log1p(spread), doubled, distinct, most / np.maximum(n_words, 1), fresh]

@@ -34,7 +34,7 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 
     messages = messages.withColumn("lines", lines)
     own = F.array_join(F.transform(F.filter("lines", is_own), lambda x: x["line"]), "\n")
-    return messages.withColumn("own", F.when(F.exists("lines", lambda x: x["level"] > 0), F.trim(own)).otherwise(F.col("text")))
+    return messages.withColumn("own", F.when(F.exists("lines", lambda x: x["level"] > 0), F.btrim(own, F.lit(" \t\r\n"))).otherwise(F.col("text")))
 
 
 def _passages(text: Column) -> Column:

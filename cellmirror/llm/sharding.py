@@ -74,9 +74,11 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 11)
     texts later.  An empty table gives an empty result.
     """
     count = rows.count()
-    placed = shuffled_positions(row_numbers(rows, key, count), "row_number", count, seed)
+    # the row's own columns stay together, whatever their names
+    held = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    placed = shuffled_positions(row_numbers(held, "key", count), "row_number", count, seed)
     shard, slot = (F.col("position") % shards).cast("int"), F.expr(f"position div {shards}")
-    return placed.select(*rows.columns, shard.alias("shard"), slot.alias("slot"))
+    return placed.select("row.*", shard.alias("shard"), slot.alias("slot"))
 
 
 def document_digests(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +19,15 @@ from cellmirror.llm.common import text_slices
 from cellmirror.session import work_dir
 
 END_ID = 0
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 # bytes of texts encoded at a time; the arrays made from their words take many times the space of the texts
-TEXT_BYTES = 2_500_000
+TEXT_BYTES = 4_000_000
 BLOCK_SCHEMA = (
     "shard int, start_in_shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "first_rule long, rules binary, rule_lengths binary, symbols binary"
 )
 # ids of words that a worker has met, by tokenizer file; tasks of one worker share them
-_KNOWN: dict[str, dict[str, bytes]] = {}
+_KNOWN: dict[str, WordIds] = {}
 # white space next to a space, or a space at either end: such texts can't be cut at their single spaces
 UNEVEN_SPACES = r"[\s\v\x{85}\pZ] | [\s\v\x{85}\pZ]|^ | $"
 
@@ -48,26 +47,40 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str], known: dict[str, bytes], opens_word: np.ndarray) -> list[bytes]:
-    """Ids of each word with a space before it, as little-endian 32-bit integers.
+class WordIds:
+    """The ids of words with a space before them; remembers those of the first ``KNOWN_WORDS`` words."""
+
+    def __init__(self) -> None:
+        self.words, self.ids, self.lengths = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def find(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids with the place and number of those of each of the distinct ``words``."""
+        place = pc.index_in(words, value_set=self.words)
+        unknown = pc.and_(pc.is_null(place), pc.not_equal(words, ""))
+        new = words.filter(unknown)
+        ids, lengths = encode_words(tokenizer, new.to_pylist(), word_openers(tokenizer))
+        every, counts = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths, [0]])
+        number = pc.fill_null(place, len(counts) - 1).to_numpy(zero_copy_only=False).astype(np.int64)
+        number[unknown.to_numpy(zero_copy_only=False)] = len(self.lengths) + np.arange(len(new))
+        kept = min(len(new), KNOWN_WORDS - len(self.words))
+        if kept > 0:
+            self.words = pa.concat_arrays([self.words, new.slice(0, kept)])
+            self.ids, self.lengths = every[: len(self.ids) + lengths[:kept].sum()], counts[: len(self.lengths) + kept]
+        return every, (np.cumsum(counts) - counts)[number], counts[number]
+
+
+def encode_words(tokenizer: Tokenizer, words: list[str], opens_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in a row, each with a space before it, and how many each has.
 
     Words don't begin or end with white space, so they are encoded as one
     text and cut where an id stands for a token that opens with a space.
-    ``known`` keeps the ids of the first ``KNOWN_WORDS`` words for later calls.
     """
-    new = [w for w in words if w and w not in known]
-    texts = [f" {' '.join(new[i : i + 1000])}" for i in range(0, len(new), 1000)]
-    fresh = {"": b""}
+    texts = [f" {' '.join(words[i : i + 1000])}" for i in range(0, len(words), 1000)]
+    parts = [np.zeros(0, "<u4")]
     for i in range(0, len(texts), 50):
-        found = tokenizer.encode_batch_fast(texts[i : i + 50], add_special_tokens=False)
-        ids = np.concatenate([np.array(x.ids, "<u4") for x in found])
-        edges = np.append(np.flatnonzero(opens_word[ids]), len(ids)) * 4
-        data = ids.tobytes()
-        cuts = map(slice, edges[:-1].tolist(), edges[1:].tolist())
-        fresh.update(zip(new[i * 1000 : (i + 50) * 1000], map(data.__getitem__, cuts), strict=True))
-    ids = [known[w] if w in known else fresh[w] for w in words]
-    known.update(islice(fresh.items(), max(0, KNOWN_WORDS - len(known))))
-    return ids
+        parts += [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts[i : i + 50], add_special_tokens=False)]
+    ids = np.concatenate(parts)
+    return ids, np.diff(np.append(np.flatnonzero(opens_word[ids]), len(ids)))
 
 
 @lru_cache(maxsize=1)
@@ -78,7 +91,7 @@ def word_openers(tokenizer: Tokenizer) -> np.ndarray:
     return opens
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes] | None = None) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: WordIds | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and how many each has, the end id after each text included.
 
     A byte-level BPE never joins a word to what stands before its space, so
@@ -93,15 +106,16 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]
     opening = pc.if_else(whole, texts, words.dictionary.take(words.indices.take(pa.array(first)))).to_pylist()
 
     # piece 0 is the end id, then come the words, then each text's opening
-    pieces = [np.array([END_ID], "<u4").tobytes()]
-    pieces += encode_words(tokenizer, words.dictionary.to_pylist(), {} if known is None else known, word_openers(tokenizer))
-    pieces += [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(opening, add_special_tokens=False)]
-    length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+    ids, starts, lengths = (known or WordIds()).find(tokenizer, words.dictionary)
+    openings = [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(opening, add_special_tokens=False)]
+    sizes = np.fromiter(map(len, openings), np.int64, len(openings))
+    flat = np.concatenate([np.array([END_ID], "<u4"), ids, *openings])
+    starts = np.concatenate([[0], starts + 1, 1 + len(ids) + np.cumsum(sizes) - sizes])
+    lengths = np.concatenate([[1], lengths, sizes])
     order = words.indices.to_numpy().astype(np.int64) + 1
     order[first] = 1 + len(words.dictionary) + np.arange(len(texts))
     order = np.insert(order, np.append(first[1:], len(order)), 0)
-    ids = _ragged_take(np.frombuffer(b"".join(pieces), "<u4"), (np.cumsum(length) - length)[order], length[order])
-    return ids, np.diff(np.cumsum(length[order])[order == 0], prepend=0)
+    return _ragged_take(flat, starts[order], lengths[order]), np.diff(np.cumsum(lengths[order])[order == 0], prepend=0)
 
 
 def build_grammar(ids: np.ndarray, min_count: int = 16, min_gain: float = 0.02) -> tuple[int, np.ndarray, np.ndarray]:
@@ -183,7 +197,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, bloc
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known, shard, start = load_tokenizer(tokenizer_file), _KNOWN.setdefault(tokenizer_file, {}), TaskContext.get().partitionId(), 0
+        tokenizer, known, shard, start = load_tokenizer(tokenizer_file), _KNOWN.setdefault(tokenizer_file, WordIds()), TaskContext.get().partitionId(), 0
         for batch in (part for whole in batches for part in text_slices(whole, TEXT_BYTES)):
             ids, counts = encode_texts(tokenizer, batch["text"], known)
             ends = np.cumsum(counts)

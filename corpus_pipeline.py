@@ -12,48 +12,46 @@ from cellmirror.llm.common import saved
 from cellmirror.llm.jobs import tokenizer_file
 from cellmirror.llm.leaks import find_leaks
 from cellmirror.llm.mixing import sized_documents, words_taken
-from cellmirror.llm.quality import score_quality
+from cellmirror.llm.quality import is_held_out, score_quality
 from cellmirror.llm.simhash import near_duplicates
 from cellmirror.llm.tokens import token_ids
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    """Add ``_id``, the doc_id or in place of a null one a hash of the text, to join by."""
-    return docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text")))
-
-
 def _told_apart(docs: DataFrame) -> DataFrame:
-    """Add ``_id``, a hash that only rows of the same doc_id and text share, to join by."""
-    return docs.withColumn("_id", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    """Each document as ``doc``, whatever its columns, and ``id``, a hash that only rows of the same doc_id and text share."""
+    return docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text").alias("id"))
 
 
-def _by_id(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_id", F.col("_id")).drop("_id")
+def _by_id(rows: DataFrame) -> DataFrame:
+    """The documents as an operator reads them, with the hash as their doc_id."""
+    return rows.select(F.col("id").alias("doc_id"), "doc.text", "doc.source")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, learned from ``labels``, rejects."""
-    rows = _identified(docs)
-    scored = score_quality(_by_id(rows), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    good = scored.where("predicted = 1").select(F.col("doc_id").alias("_id"))
-    return rows.join(good, "_id", "left_semi").select(docs.columns)
+    rows = _told_apart(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
+    labels = rows.select(F.col("doc.doc_id").alias("doc_id"), "id").join(labels.select("doc_id", "quality"), "doc_id")
+    scored = score_quality(_by_id(rows), labels.select(F.col("id").alias("doc_id"), "quality"))
+    good = scored.where("predicted = 1").select(F.col("doc_id").alias("id"))
+    return rows.join(good, "id", "left_semi").select("doc.*")
 
 
 def keep_distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, the one with the smallest doc_id."""
     rows = _told_apart(docs)
-    groups = near_duplicates(_by_id(rows)).select(F.col("doc_id").alias("_id"), "component_id").distinct()
-    members = groups.join(rows.select("_id", "doc_id").distinct(), "_id")
-    first = F.min_by("_id", F.struct(F.col("doc_id").isNull(), "doc_id", "_id")).alias("_id")
-    kept = members.groupBy("component_id").agg(first).select("_id")
-    return rows.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(docs.columns)
+    groups = near_duplicates(_by_id(rows)).select(F.col("doc_id").alias("id"), "component_id").distinct()
+    members = groups.join(rows.select("id", "doc.doc_id").distinct(), "id")
+    first = F.min_by("id", F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("id")
+    kept = members.groupBy("component_id").agg(first).select("id")
+    return rows.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``."""
     rows = _told_apart(docs)
     leaks = find_leaks(_by_id(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_anti").select(docs.columns)
+    return rows.join(leaks.select(F.col("doc_id").alias("id")).distinct(), "id", "left_anti").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +60,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document occurs as often as the mix reads its words, rounded to whole
     documents.  Documents without words are not part of a mix.
     """
-    rows = _identified(docs)
+    rows = _told_apart(docs)
     taken = words_taken(saved(sized_documents(_by_id(rows)), "sizes")).groupBy("doc_id").agg(F.sum("taken"), F.sum("size"))
     copies = taken.where("`sum(size)` > 0")
-    copies = copies.select(F.col("doc_id").alias("_id"), F.round(F.expr("`sum(taken)` / `sum(size)`")).cast("int").alias("_copies"))
-    mixed = rows.join(copies.where("_copies > 0"), "_id")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = copies.select(F.col("doc_id").alias("id"), F.round(F.expr("`sum(taken)` / `sum(size)`")).cast("int").alias("copies"))
+    mixed = rows.join(copies.where("copies > 0"), "id")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,14 +12,15 @@ def test_repeated_rows_and_null_ids(spark, tmp_path, monkeypatch):
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), tmp_path / "benchmark.parquet")
     monkeypatch.setattr(corpus, "score_quality", lambda docs, labels: docs.selectExpr("doc_id", "int(text != 'poor') as predicted"))
     one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue"))
-    rows = [(7, one), (7, one), (5, one), (5, two), (None, three), (None, three), (None, one), (None, ITEM), (None, "poor")]
-    docs = spark.createDataFrame([(i, text, "web") for i, text in rows], "doc_id long, text string, source string")
+    rows = [(7, one), (7, one), (5, one), (5, two), (None, three), (None, three), (None, one), (None, ITEM), (None, "poor"), (5, "poor")]
+    docs = spark.createDataFrame([(i, text, "web", 1) for i, text in rows], "doc_id long, text string, source string, id int")
 
     def ids(table):
         return sorted(((r.doc_id, r.text) for r in table.collect()), key=repr)
 
     good = corpus.keep_good_documents(spark, docs, str(tmp_path))
-    assert ids(good) == sorted(rows[:-1], key=repr)
+    assert ids(good) == sorted(rows[:-2], key=repr)
+    assert good.schema == docs.schema
     distinct = corpus.keep_distinct_documents(spark, good, str(tmp_path))
     assert ids(distinct) == sorted([(5, one), (5, two), (None, three), (None, ITEM)], key=repr)
     clean = corpus.drop_benchmark_leaks(spark, distinct, str(tmp_path))

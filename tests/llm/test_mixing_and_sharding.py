@@ -54,3 +54,12 @@ def test_shards_are_even_and_reproducible(documents):
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(8)}
     assert all(v == list(range(len(v))) and len(v) in (6, 7) for v in slots.values())
     assert {r.doc_id: r["size"] for r in rows if r.doc_id < 3} == {0: 1, 1: 1, 2: 3}
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["part", "inside", "before", "row_number", "position", "key", "row", "_high"]
+    rows = spark.range(50).selectExpr("id", *(f"id + {i} AS `{n}`" for i, n in enumerate(names)))
+    placed = shuffle_into_shards(rows, "id", 7).collect()
+    assert placed[0].asDict().keys() == {"id", *names, "shard", "slot"}
+    assert all(r[n] == r.id + i for r in placed for i, n in enumerate(names))
+    assert sorted(Counter(r.shard for r in placed).values()) == [7] * 6 + [8]

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from cellmirror.llm.jobs import tokenizer_file
-from cellmirror.llm.tokens import build_grammar, encode_texts, expand, expansion_lengths, load_tokenizer, read_ids, token_ids
+from cellmirror.llm.tokens import WordIds, build_grammar, encode_texts, expand, expansion_lengths, load_tokenizer, read_ids, token_ids
 
 TEXTS = [None, "", " ", "a", "one two  three", " lead", "trail ", "line\nbreak \n x", "it's 3,000 – ça va?", "the dogs' –. and (x). 5%, a's?! É*** ²., x٣.", "<|endoftext|> x", "again and again " * 300 + "end"]
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the tokenizer files")
@@ -17,7 +17,7 @@ def expected_ids(text):
 
 
 def test_distinct_words_encode_like_whole_texts():
-    known = {}
+    known = WordIds()
     for _ in range(2):  # the second time from the known words
         ids, counts = encode_texts(load_tokenizer(tokenizer_file()), pa.array(TEXTS), known)
         assert ids.tolist() == sum(map(expected_ids, TEXTS), [])
