@@ -8,6 +8,7 @@ aggregation.
 
 from __future__ import annotations
 
+import uuid
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -254,24 +255,53 @@ def compact_mutation_log(spark: SparkSession, folder: str) -> DataFrame:
 SPLIT_TS = "2026-03-15 00:00:00"
 
 
+def _place_buckets(state: DataFrame, table: str, path: str) -> None:
+    """Write a compacted state by the buckets of its rows and make these files the table's partitions."""
+    spark, folder = state.sparkSession, f"{path}/buckets-{uuid.uuid4().hex[:12]}"
+    state.repartition("bucket").sortWithinPartitions("bucket", *TARGET_ROW).write.partitionBy("bucket").parquet(folder)
+    for row in spark.read.parquet(folder).select("bucket").distinct().collect():  # as many as the table has buckets
+        part, where = f"PARTITION (bucket = {row.bucket})", f"'{folder}/bucket={row.bucket}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION {where}")
+        spark.sql(f"ALTER TABLE {table} {part} SET LOCATION {where}")
+    spark.catalog.refreshTable(table)
+
+
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*TARGET_ROW), F.lit(buckets)).cast("int"))
+
+
+def save_state(state: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+    """Save a compacted state as a Spark table of ``buckets`` partitions, by a hash of the row key, with its files under ``path``."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema)
+    state.sparkSession.sql(f"CREATE TABLE {table} ({columns}, bucket int) USING parquet PARTITIONED BY (bucket) LOCATION '{path}/table'")
+    _place_buckets(_with_bucket(state, buckets), table, path)
+
+
+def merge_into_state(events: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+    """Fold later events into a saved state; only buckets that they touch are read and written anew.
+
+    Merging the same events again changes nothing.
+    """
+    saved = events.sparkSession.table(table)
+    touched = [r.bucket for r in _with_bucket(events, buckets).select("bucket").distinct().collect()]
+    old = saved.where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = compact(compacted_as_events(old).unionByName(events))
+    _place_buckets(_with_bucket(merged, buckets), table, path)
+
+
 def incremental_state_merge(spark: SparkSession, folder: str, split_ts: str = SPLIT_TS) -> DataFrame:
     """Merge a later batch of changes into a saved compacted state.
 
-    Batch 1 (landed before ``split_ts``) is compacted and written as a
-    table; batch 2 (the rest, late commits included) is folded into it and
-    the merged state is written as the next table.
+    Batch 1 (landed before ``split_ts``) is compacted and saved as a table;
+    batch 2 (the rest, late commits included) is folded into the parts of the
+    table that it touches.
     """
     recs = _records(spark, folder)
     cut = codec.text_to_utc_timestamp(F.lit(split_ts))
-    first = recs.where(F.col("broker_ts") < cut)
-    later = recs.where(~(F.col("broker_ts") < cut))
-    path = f"{work_dir(spark, 'compacted_state')}/state"
-    compact(state_events(first)).write.parquet(path)
-    saved = spark.read.parquet(path)
-    merged_path = f"{work_dir(spark, 'merged_state')}/state"
-    compact(compacted_as_events(saved).unionByName(state_events(later))).write.parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
-    return merged.where(F.col("qualifier").isNotNull()).select(*TARGET_ROW, "qualifier", "value")
+    path, table = work_dir(spark, "state"), f"state_{uuid.uuid4().hex[:12]}"
+    save_state(compact(state_events(recs.where(F.col("broker_ts") < cut))), table, path)
+    merge_into_state(state_events(recs.where(~(F.col("broker_ts") < cut))), table, path)
+    return spark.table(table).where(F.col("qualifier").isNotNull()).select(*TARGET_ROW, "qualifier", "value")
 
 
 # --------------------------------------------------------------------------
