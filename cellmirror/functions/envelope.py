@@ -15,7 +15,8 @@ Unions list the value first, so index 0 is the value and 1 is NULL.
 Encoding (:func:`encode_envelope`) is a Spark SQL expression.  Decoding
 (:func:`decode_envelopes`) needs a byte cursor; written with SQL array
 functions it would cost several interpreted lambda calls per varint, so it
-runs as a ``mapInArrow`` step over Arrow batches instead.  It accepts
+runs as a ``mapInArrow`` step over Arrow batches instead, where the cursors
+of all messages of a batch move together, field by field.  It accepts
 exactly one complete record per message and reports why any other message
 fails.
 """
@@ -24,7 +25,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,109 +126,150 @@ def encode_envelope(record: Column | None = None) -> Column:
 # decoding, over Arrow batches
 
 
-def _decoder():
-    """The decoding function, built here so that it travels to tasks by value.
+class _Cursor:
+    """One byte position in every message of a batch.
 
-    The readers are defined once and pass the byte position along, so each
-    message costs only the reads it needs.
+    A read moves the positions of the given (distinct) rows together and
+    returns an array with a value for each.  A message that can't be read on
+    keeps the first reason, stays at its end and yields zeros from then on.
     """
 
-    class Bad(Exception):
-        pass
-
-    def read_long(buf, pos, end):
-        shift = 0
-        acc = 0
-        for _ in range(10):
-            if pos >= end:
-                raise Bad("truncated")
-            b = buf[pos]
-            pos += 1
-            acc |= (b & 0x7F) << shift
-            if not b & 0x80:
-                return (acc >> 1) ^ -(acc & 1), pos
-            shift += 7
-        raise Bad("varint too long")
-
-    def read_bytes(buf, pos, end):
-        n, pos = read_long(buf, pos, end)
-        if n < 0:
-            raise Bad("negative length")
-        if pos + n > end:
-            raise Bad("truncated")
-        return buf[pos : pos + n], pos + n
-
-    def read_string(buf, pos, end):
-        raw, pos = read_bytes(buf, pos, end)
+    def __init__(self, messages: pa.Array) -> None:
+        messages = messages.cast(pa.binary())
+        _, offsets, data = messages.buffers()
+        n = len(messages)
+        edges = np.frombuffer(offsets, np.int32)[messages.offset : messages.offset + n + 1].astype(np.int64)
+        self.data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(1, np.uint8)
+        self.pos, self.end = edges[:-1].copy(), edges[1:]
+        self.failed, self.error = np.zeros(n, bool), np.full(n, None, object)
+        self.fail(np.flatnonzero(messages.is_null().to_numpy(zero_copy_only=False)), "null_value")
+        self.fail(np.flatnonzero(self.pos == self.end), "empty_value")
+
+    def fail(self, rows: np.ndarray, reason: str) -> None:
+        if len(rows):
+            self.error[rows[~self.failed[rows]]] = reason
+            self.failed[rows] = True
+            self.pos[rows] = self.end[rows]
+
+    def byte(self, rows: np.ndarray) -> np.ndarray:
+        at = self.pos[rows]
+        short = at >= self.end[rows]
+        self.pos[rows] = at + 1
+        value = self.data[np.minimum(at, len(self.data) - 1)]
+        if short.any():
+            self.fail(rows[short], "undecodable: truncated")
+            value = np.where(short, 0, value)
+        return value
+
+    def long(self, rows: np.ndarray) -> np.ndarray:
+        first = self.byte(rows)
+        raw, more, shift = (first & 127).astype(np.uint64), np.flatnonzero(first > 127), 7
+        while len(more):
+            byte = self.byte(rows[more])
+            if shift == 63:  # the tenth byte has room for one bit
+                self.fail(rows[more[byte > 1]], "undecodable: varint too long")
+                byte = byte & 1
+            raw[more] |= (byte & 127).astype(np.uint64) << np.uint64(shift)
+            more, shift = more[byte > 127], shift + 7
+        value = (raw >> np.uint64(1)).astype(np.int64) ^ -(raw & np.uint64(1)).astype(np.int64)
+        return np.where(self.failed[rows], 0, value)
+
+    def span(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of the bytes or string that comes next."""
+        length, start = self.long(rows), self.pos[rows]
+        self.fail(rows[length < 0], "undecodable: negative length")
+        self.fail(rows[length > self.end[rows] - start], "undecodable: truncated")
+        length = np.where(self.failed[rows], 0, length)
+        self.pos[rows] += length
+        return start, length
+
+    def boolean(self, rows: np.ndarray) -> np.ndarray:
+        value = self.byte(rows)
+        self.fail(rows[value > 1], "undecodable: invalid boolean")
+        return value == 1
+
+    def present(self, rows: np.ndarray) -> np.ndarray:
+        """The rows whose union holds a value."""
+        branch = self.long(rows)
+        self.fail(rows[(branch != 0) & (branch != 1)], "undecodable: invalid union index")
+        return rows[branch == 0]
+
+    def copy(self, start: np.ndarray, length: np.ndarray) -> pa.Array:
+        """The bytes of spans that lie one after the other in the batch."""
+        if not len(start):
+            return pa.array([], pa.binary())
+        # every other value of this array is a span; those between them are the gaps
+        edges = np.stack([start, start + length], 1).ravel().astype(np.int32)
+        both = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(self.data)])
+        return both.take(pa.array(np.arange(0, len(edges), 2)))
+
+    def check_text(self, rows: np.ndarray, values: pa.Array) -> None:
+        """Fail the rows whose value isn't valid UTF-8."""
         try:
-            return raw.decode("utf-8"), pos
-        except UnicodeDecodeError:
-            raise Bad("invalid utf-8") from None
-
-    def read_boolean(buf, pos, end):
-        if pos >= end:
-            raise Bad("truncated")
-        b = buf[pos]
-        if b > 1:
-            raise Bad("invalid boolean")
-        return b == 1, pos + 1
-
-    def read_union(read, buf, pos, end):
-        i, pos = read_long(buf, pos, end)
-        if i == 0:
-            return read(buf, pos, end)
-        if i == 1:
-            return None, pos
-        raise Bad("invalid union index")
-
-    def read_fields(buf, pos, end):
-        items = []
-        while True:
-            count, pos = read_long(buf, pos, end)
-            if count == 0:
-                return items, pos
-            if count < 0:
-                count = -count
-                _, pos = read_long(buf, pos, end)  # the block's size in bytes, not needed here
-            for _ in range(count):
-                encoding, pos = read_string(buf, pos, end)
-                fieldname, pos = read_string(buf, pos, end)
-                type_, pos = read_string(buf, pos, end)
-                value, pos = read_bytes(buf, pos, end)
-                is_primary, pos = read_boolean(buf, pos, end)
-                items.append(
-                    {"encoding": encoding, "fieldname": fieldname, "type": type_, "value": value, "isPrimary": is_primary}
-                )
-
-    def decode_one(buf: bytes):
-        pos, end = 0, len(buf)
-        out = []
-        for _ in range(7):
-            v, pos = read_string(buf, pos, end)
-            out.append(v)
-        for _ in range(5):
-            v, pos = read_union(read_string, buf, pos, end)
-            out.append(v)
-        v, pos = read_union(read_boolean, buf, pos, end)
-        out.append(v)
-        v, pos = read_union(read_fields, buf, pos, end)
-        out.append(v)
-        if pos != end:
-            raise Bad("trailing bytes")
-        return out
-
-    def decode(v):
-        """``(values, error)`` for one message."""
-        if v is None:
-            return None, "null_value"
-        if len(v) == 0:
-            return None, "empty_value"
-        try:
-            return decode_one(bytes(v)), None
-        except Bad as e:
-            return None, f"undecodable: {e}"
+            values.cast(pa.string())
+        except pa.ArrowInvalid:
+            self.fail(rows[[not _is_utf8(v) for v in values.to_pylist()]], "undecodable: invalid utf-8")
+
 
-    return decode
+def _is_utf8(value: bytes) -> bool:
+    try:
+        value.decode("utf-8")
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _read_items(cursor: _Cursor, rows: np.ndarray) -> np.ndarray:
+    """All items of the rows' arrays in message order: row, start and length of four values, and the flag.
+
+    Each step reads one item of every message, so steps grow with the longest array only.
+    """
+    left, items = np.zeros(len(cursor.pos), np.int64), [np.zeros((10, 0), np.int64)]
+    while len(rows):
+        opening = rows[left[rows] == 0]
+        count = cursor.long(opening)
+        cursor.long(opening[count < 0])  # the block's size in bytes, not needed here
+        left[opening] = np.abs(count)
+        rows = rows[(left[rows] != 0) & ~cursor.failed[rows]]
+        spans = [part for _ in range(4) for part in cursor.span(rows)]
+        items.append(np.stack([rows, *spans, cursor.boolean(rows)]))
+        left[rows] -= 1
+    every = np.concatenate(items, 1)
+    return every[:, np.argsort(every[0], kind="stable")]
+
+
+def decode_batch(messages: pa.Array) -> tuple[list[pa.Array], pa.Array]:
+    """The envelope columns of a batch of messages, and why a message has none."""
+    cursor, every = _Cursor(messages), np.arange(len(messages))
+    texts = []
+    for name in REQUIRED_STRINGS + OPTIONAL_STRINGS:
+        rows = every if name in REQUIRED_STRINGS else cursor.present(every)
+        start, length, known = cursor.pos.copy(), np.zeros(len(every), np.int64), np.zeros(len(every), bool)
+        start[rows], length[rows] = cursor.span(rows)
+        known[rows] = True
+        texts.append((cursor.copy(start, length), known))
+        cursor.check_text(every, texts[-1][0])
+    flagged, flag = np.zeros(len(every), bool), np.zeros(len(every), bool)
+    rows = cursor.present(every)
+    flagged[rows], flag[rows] = True, cursor.boolean(rows)
+    listed = np.zeros(len(every), bool)
+    rows = cursor.present(every)
+    listed[rows] = True
+    items = _read_items(cursor, rows)
+    cursor.fail(np.flatnonzero(cursor.pos < cursor.end), "undecodable: trailing bytes")
+    for i in (1, 3, 5):
+        cursor.check_text(items[0], cursor.copy(items[i], items[i + 1]))
+
+    good = ~cursor.failed
+    columns = [pc.if_else(pa.array(known & good), text, None).cast(pa.string()) for text, known in texts]
+    columns.append(pa.array(flag, mask=~(flagged & good)))
+    items = items[:, good[items[0]]]
+    values = [cursor.copy(items[i], items[i + 1]) for i in (1, 3, 5, 7)]
+    values = [*(v.cast(pa.string()) for v in values[:3]), values[3], pa.array(items[9] == 1)]
+    edges = np.append(0, np.cumsum(np.bincount(items[0], minlength=len(every)))).astype(np.int32)
+    fields = pa.StructArray.from_arrays(values, FIELD_TYPE.names)
+    columns.append(pa.ListArray.from_arrays(pa.array(edges), fields, mask=pa.array(~(listed & good))))
+    return columns, pa.array(cursor.error, pa.string())
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -253,22 +297,11 @@ def decode_envelopes(
         passthrough.fields + ENVELOPE_TYPE.fields + [T.StructField("decode_error", T.StringType(), True)]
     )
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType), True) for f in out_schema.fields])
-    n_env = len(ENVELOPE_COLUMNS)
-
-    decode = _decoder()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = [[] for _ in range(n_env)]
-            errors = []
-            for v in batch.column(value).to_pylist():
-                row, err = decode(v)
-                for k, c in enumerate(cols):
-                    c.append(None if row is None else row[k])
-                errors.append(err)
-            arrays = [batch.column(c) for c in keep]
-            arrays += [pa.array(c, type=arrow_schema.field(len(keep) + i).type) for i, c in enumerate(cols)]
-            arrays.append(pa.array(errors, type=pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            columns, errors = decode_batch(batch.column(value))
+            arrays = [batch.column(c) for c in keep] + columns + [errors]
+            yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, arrow_schema, strict=True)], schema=arrow_schema)
 
     return messages.select(*keep, value).mapInArrow(run, out_schema)

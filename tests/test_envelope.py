@@ -1,6 +1,7 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cellmirror.functions.envelope import ENVELOPE_COLUMNS, decode_envelopes, encode_envelope
+from cellmirror.functions.envelope import ENVELOPE_COLUMNS, decode_batch, decode_envelopes, encode_envelope
 
 # a made-up message: ids "1", "i", "s", "c", "0", "0", insert into d.t keyed by id, one int field
 MESSAGE = bytes.fromhex(
@@ -71,3 +72,17 @@ def test_corrupted_messages_never_fail_the_batch(spark):
     assert len(rows) == len(values)
     for r in rows:
         assert (r.decode_error is None) == (r.record_id is not None)
+
+
+def test_messages_of_a_batch_are_read_apart():
+    # made-up messages: a character cut by the end of a value is no text, though the next value's bytes complete it
+    text = lambda b: bytes([len(b) * 2]) + b
+    item = text(b"utf8") + text(b"id") + text(b"int") + text(b"7") + b"\x01"
+    head = MESSAGE[: MESSAGE.index(item)]
+    fields = [head[:-1] + bytes([n * 2]) + item * n + b"\x00" if n else head[:-1] + b"\x00" for n in (3, 0, 1)]
+    cut = text(b"1\xc3") + text(b"\xa9") + MESSAGE[4:]
+    whole = text("é".encode()) + MESSAGE[2:]
+    columns, errors = decode_batch(pa.array([fields[0], cut, None, fields[1], whole, fields[2]], pa.binary()))
+    assert errors.to_pylist() == [None, "undecodable: invalid utf-8", "null_value", None, None, None]
+    assert columns[0].to_pylist() == ["1", None, None, "1", "é", "1"]
+    assert [None if f is None else len(f) for f in columns[-1].to_pylist()] == [3, None, None, 0, 1, 1]
