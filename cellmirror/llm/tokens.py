@@ -51,31 +51,42 @@ class WordIds:
     """The ids of words with a space before them; remembers those of the first ``KNOWN_WORDS`` words."""
 
     def __init__(self) -> None:
-        self.words, self.ids, self.lengths = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        self.words, self.ids = pa.array([], pa.large_string()), np.zeros(0, "<u4")
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def find(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids with the place and number of those of each of the distinct ``words``."""
-        place = pc.index_in(words, value_set=self.words)
-        unknown = pc.and_(pc.is_null(place), pc.not_equal(words, ""))
-        new = words.filter(unknown)
-        ids, lengths = encode_words(tokenizer, new.to_pylist(), word_openers(tokenizer))
-        every, counts = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths, [0]])
-        number = pc.fill_null(place, len(counts) - 1).to_numpy(zero_copy_only=False).astype(np.int64)
-        number[unknown.to_numpy(zero_copy_only=False)] = len(self.lengths) + np.arange(len(new))
+        # looking the remembered words up among these hashes fewer words than the other way round
+        spots = pc.fill_null(pc.index_in(self.words, value_set=words), -1).to_numpy()
+        known = np.flatnonzero(spots >= 0)
+        unknown = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+        unknown[spots[known]] = False
+        new = words.filter(pa.array(unknown))
+        new_ids, new_lengths = encode_words(tokenizer, new, word_openers(tokenizer))
+
+        order = np.concatenate([spots[known], np.flatnonzero(unknown)])
+        sizes = np.concatenate([self.lengths[known], new_lengths])
+        starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+        ids = np.concatenate([_ragged_take(self.ids, self.starts[known], self.lengths[known]), new_ids])
+
         kept = min(len(new), KNOWN_WORDS - len(self.words))
         if kept > 0:
             self.words = pa.concat_arrays([self.words, new.slice(0, kept)])
-            self.ids, self.lengths = every[: len(self.ids) + lengths[:kept].sum()], counts[: len(self.lengths) + kept]
-        return every, (np.cumsum(counts) - counts)[number], counts[number]
+            self.ids = np.concatenate([self.ids, new_ids[: new_lengths[:kept].sum()]])
+            self.lengths = np.concatenate([self.lengths, new_lengths[:kept]])
+            self.starts = np.cumsum(self.lengths) - self.lengths
+        return ids, starts, lengths
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str], opens_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode_words(tokenizer: Tokenizer, words: pa.Array, opens_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words in a row, each with a space before it, and how many each has.
 
     Words don't begin or end with white space, so they are encoded as one
     text and cut where an id stands for a token that opens with a space.
     """
-    texts = [f" {' '.join(words[i : i + 1000])}" for i in range(0, len(words), 1000)]
+    lists = pa.ListArray.from_arrays(pa.array(np.append(np.arange(0, len(words), 1000), len(words)), pa.int32()), words)
+    texts = [f" {text}" for text in pc.binary_join(lists, pa.scalar(" ", words.type)).to_pylist()]
     parts = [np.zeros(0, "<u4")]
     for i in range(0, len(texts), 50):
         parts += [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts[i : i + 50], add_special_tokens=False)]
