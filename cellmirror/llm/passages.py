@@ -1,4 +1,11 @@
-"""Removal of repeated passages: a count-min sketch finds the windows worth an exact count."""
+"""Removal of repeated passages: a count-min sketch finds the windows worth an exact count.
+
+The sketch doesn't hold the windows themselves but their anchors.  A window's
+anchor is the run of about half as many words in it that has the least hash.
+Equal windows have equal anchors at the same place, so a window that occurs
+twice has an anchor that does.  Neighbours mostly share their anchor, which
+leaves about a tenth as many entries.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +29,7 @@ REPEATED = 0xFFFFFFFF
 
 @dataclass
 class Sketch:
-    """A merged count-min sketch: one bit for each row and cell says if two or more windows fell into it."""
+    """A merged count-min sketch: one bit for each row and cell says if two or more anchors fell into it."""
 
     filled: np.ndarray
     bits: int
@@ -34,11 +41,11 @@ class Sketch:
         shape, self.bits, packed = state
         self.filled = np.frombuffer(pa.decompress(packed, shape[0] * shape[1], "zstd"), np.uint8).reshape(shape)
 
-    def repeated(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Which windows the sketch takes for repeated: all that are, and a few others."""
-        found = np.ones(len(a), bool)
+    def repeated(self, anchors: np.ndarray) -> np.ndarray:
+        """Which anchors the sketch takes for repeated: all that are, and a few others."""
+        found = np.ones(len(anchors), bool)
         for row, filled in enumerate(self.filled):
-            cells = _cells(a[found], b[found], row, self.bits)
+            cells = _cells(anchors[found], row, self.bits)
             found[found] = (filled[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1 == 1
         return found
 
@@ -63,32 +70,66 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def window_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Two 64-bit hashes of every run of ``width`` words in one text.
+class Windows:
+    """All runs of ``width`` words inside one text, for a number of texts.
 
-    Returns both hashes, the position of each run's first word among the
-    words of all texts, and the position of each text's first word.  The
-    hashes are sums of random word values times powers of an odd base, so
-    that all runs come from running sums.
+    ``spots`` has the position of each run's first word among the words of
+    all texts, ``starts`` that of each text's first word.  Hashes are sums of
+    random word values times powers of an odd base, so that those of all
+    runs of any length come from running sums.
     """
-    codes, starts, dictionary = split_words(texts)
-    digests = b"".join(xxhash.xxh3_128_digest(w) for w in dictionary.cast(pa.large_binary()).to_pylist())
-    values = np.frombuffer(digests, "<u8").reshape(-1, 2)
-    n = len(codes) - width + 1
-    inside = np.ones(max(n, 0), bool)
-    for end in starts[1:-1].tolist():
-        inside[max(0, end - width + 1) : end] = False
-    spots = np.flatnonzero(inside)
-    up, down, hashes = _powers(BASE, len(codes)), _powers(pow(BASE, -1, 2**64), max(n, 0)), []
-    for column in (0, 1):
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[codes, column] * up, dtype=np.uint64)])
-        hashes.append((sums[spots + width] - sums[spots]) * down[spots])
-    return *hashes, spots, starts
-
-
-def _cells(a: np.ndarray, b: np.ndarray, row: int, bits: int) -> np.ndarray:
-    """The cell of each window in one row of the sketch."""
-    mixed = (a + np.uint64(row) * b) * np.uint64(0xD6E8FEB86659FD93)
+
+    def __init__(self, texts: pa.Array, width: int):
+        codes, self.starts, dictionary = split_words(texts)
+        digests = b"".join(xxhash.xxh3_128_digest(w) for w in dictionary.cast(pa.large_binary()).to_pylist())
+        values = np.frombuffer(digests, "<u8").reshape(-1, 2)
+        self.width, self.n_words = width, len(codes)
+        self.inside = np.ones(max(self.n_words - width + 1, 0), bool)
+        for end in self.starts[1:-1].tolist():
+            self.inside[max(0, end - width + 1) : end] = False
+        self.spots = np.flatnonzero(self.inside)
+        up, self.down = _powers(BASE, self.n_words), _powers(pow(BASE, -1, 2**64), self.n_words)
+        self.sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[codes, i] * up, dtype=np.uint64)]) for i in (0, 1)]
+
+    def hashes(self, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two 64-bit hashes of the runs that start at ``spots``."""
+        a, b = ((sums[spots + self.width] - sums[spots]) * self.down[spots] for sums in self.sums)
+        return a, b
+
+    def _least(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """The hashes of all shorter runs, the least of them from each position on, and how many these are."""
+        short = (self.width + 1) // 2
+        n, reach = max(self.n_words - short + 1, 0), self.width - short + 1
+        runs = (self.sums[0][short:] - self.sums[0][:n]) * self.down[:n] if n else np.zeros(0, np.uint64)
+        return runs, _spread(runs, reach, np.minimum), reach
+
+    def anchors(self) -> np.ndarray:
+        """The hash of each run's anchor, in the order of ``spots``."""
+        return self._least()[1][self.spots]
+
+    def distinct_anchors(self) -> np.ndarray:
+        """The hashes of all anchors, once for each place that has one."""
+        runs, least, reach = self._least()
+        if not len(least):
+            return least
+        edge = np.zeros(reach - 1, np.uint64)
+        # a shorter run is an anchor if some run around it has no lesser one
+        return runs[_spread(np.concatenate([edge, np.where(self.inside, least, 0), edge]), reach, np.maximum) == runs]
+
+
+def _spread(values: np.ndarray, reach: int, best: np.ufunc) -> np.ndarray:
+    """The ``best`` of every ``reach`` values in a row."""
+    done = 1
+    while done < reach and len(values):
+        step = min(done, reach - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _cells(anchors: np.ndarray, row: int, bits: int) -> np.ndarray:
+    """The cell of each anchor in one row of the sketch."""
+    mixed = anchors * np.uint64(pow(BASE, 2 * row + 1, 2**64))
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)
 
 
@@ -106,7 +147,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def sketch_windows(documents: DataFrame, width: int, bits: int, rows: int) -> Sketch:
-    """Count all windows in a sketch of ``rows * 2**bits`` cells, merged from those of all partitions.
+    """Count the anchors of all windows in a sketch of ``rows * 2**bits`` cells, merged from those of all partitions.
 
     Counts above two make no difference here, so they stay at two.  Each
     task sends the cells it has used, block by block.
@@ -117,9 +158,9 @@ def sketch_windows(documents: DataFrame, width: int, bits: int, rows: int) -> Sk
         for batch in batches:
             used_cells: list[list[np.ndarray]] = [[] for _ in range(rows)]
             for part in _slices(batch):
-                a, b, _, _ = window_hashes(part["text"], width)
+                anchors = Windows(part["text"], width).distinct_anchors()
                 for row in range(rows):
-                    used_cells[row].append(_cells(a, b, row, bits).astype(np.uint32))
+                    used_cells[row].append(_cells(anchors, row, bits).astype(np.uint32))
             for row in range(rows):
                 cells = np.sort(np.concatenate(used_cells[row]))
                 cells = cells[np.concatenate([np.ones(2, bool), cells[2:] != cells[:-2]])[: len(cells)]]
@@ -171,11 +212,11 @@ def unique_windows(documents: DataFrame, width: int, sketch: Broadcast, buckets:
         for batch in batches:
             parts, first = [], 0
             for part in _slices(batch):
-                a, b, spots, starts = window_hashes(part["text"], width)
-                found = sketch.value.repeated(a, b)
-                spots = spots[found]
-                text = np.searchsorted(starts, spots, "right") - 1
-                parts.append((a[found], b[found] >> np.uint64(32), text + first, spots - starts[text]))
+                windows = Windows(part["text"], width)
+                spots = windows.spots[sketch.value.repeated(windows.anchors())]
+                a, b = windows.hashes(spots)
+                text = np.searchsorted(windows.starts, spots, "right") - 1
+                parts.append((a, b >> np.uint64(32), text + first, spots - windows.starts[text]))
                 first += part.num_rows
             a, b, text, spot = (np.concatenate(x) for x in zip(*parts, strict=True))
             # of a window seen twice here, one entry goes on, marked as repeated
@@ -224,16 +265,17 @@ def remove_repeated_passages(
     ``doc_id, text`` (the words kept, joined by one space), ``n_words`` and
     ``n_removed`` for every row.  Null, empty and short texts lose nothing.
 
-    A sketch of ``rows`` rows overestimates how often each window occurs.
-    Only windows it takes for repeated are counted exactly, by a 96-bit
-    hash; none is lost.  The sketch grows with the text up to
+    A sketch of ``rows`` rows overestimates how often each window's anchor
+    occurs.  Only windows whose anchor it takes for repeated are counted
+    exactly, by a 96-bit hash; none is lost.  The sketch grows with the text up to
     ``2**max_sketch_bits`` bits, as every task loads it.  Beyond that, more
     windows are counted exactly and the result stays the same.
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     words = int((documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6) + 1
-    bits = min((3 * words).bit_length(), max_sketch_bits - (rows - 1).bit_length())
+    # neighbouring windows share anchors: there are about four for every ``width`` words
+    bits = min((12 * words // width).bit_length(), max_sketch_bits - (rows - 1).bit_length())
     bits = max(bits, 3)
     sketch = spark.sparkContext.broadcast(sketch_windows(documents, width, bits, rows))
     single = unique_windows(documents, width, sketch, max(1, words // bucket_words))
@@ -242,9 +284,10 @@ def remove_repeated_passages(
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _slices(whole)):
-            a, b, spots, starts = window_hashes(batch["text"], width)
+            windows = Windows(batch["text"], width)
+            starts = windows.starts
             repeated = np.zeros(int(starts[-1]) + 1, np.int64)
-            repeated[spots[sketch.value.repeated(a, b)]] = 1
+            repeated[windows.spots[sketch.value.repeated(windows.anchors())]] = 1
             lists = batch["single"]
             single = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             counts = np.array([len(x) if x.is_valid else 0 for x in lists], np.int64)

@@ -1,8 +1,9 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from cellmirror.llm.passages import remove_repeated_passages
+from cellmirror.llm.passages import Windows, remove_repeated_passages
 
 
 def plain_removal(texts, width):
@@ -34,3 +35,16 @@ def test_repeated_rows_and_empty_table(documents):
     table = documents([" ".join(f"w{i}" for i in range(9))])
     assert [r.n_removed for r in remove_repeated_passages(table.union(table), width=7).collect()] == [9, 9]
     assert remove_repeated_passages(documents([])).count() == 0
+
+
+def test_sketch_holds_few_anchors_and_misses_no_repeated_window():
+    rng = np.random.default_rng(1)
+    words = [f"w{x}" for x in rng.integers(0, 5000, 6000)]
+    texts = pa.array([" ".join(words), None, " ".join(words[100:160]), "x " * 50])
+    windows = Windows(texts, 35)
+    assert len(windows.distinct_anchors()) < len(windows.spots) / 7
+    counts = Counter(windows.distinct_anchors().tolist())
+    a, _ = windows.hashes(windows.spots)
+    seen = Counter(a.tolist())
+    repeated = [anchor for hash_, anchor in zip(a.tolist(), windows.anchors().tolist(), strict=True) if seen[hash_] > 1]
+    assert len(repeated) == 2 * 26 + 16 and all(counts[anchor] > 1 for anchor in repeated)
