@@ -2,6 +2,9 @@
 
 import math
 
+from pyspark.sql.types import StructType, _parse_datatype_string
+
+from cellmirror.functions.envelope import ENVELOPE_TYPE
 from cellmirror.plans import changes
 from cellmirror.plans.reference_sql import _FIELDS
 from oracle import duck_rows
@@ -20,6 +23,15 @@ def test_distinct_changed_keys_within_three_percent(spark, data_dir):
         assert abs(got[(ns, t)][1] - n_keys) <= 0.03 * n_keys
 
 
+def test_record_ids_do_not_carry_estimators(spark, tmp_path):
+    schema = StructType([*ENVELOPE_TYPE.fields, *_parse_datatype_string("kafka_partition int, kafka_offset long").fields])
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "change_records.parquet"))
+    plan = changes.distinct_changed_keys_estimate(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert any("record_id" in line for line in grouped) and any("approx_count_distinct" in line for line in grouped)
+    assert not any("record_id" in line and "approx_count_distinct" in line for line in grouped)
+
+
 def test_lag_quantiles_within_rank_error(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     _, lags = duck_rows(
