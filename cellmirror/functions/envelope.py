@@ -57,27 +57,22 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_TYPE.fields]
 # encoding, as SQL expressions
 
 
-def _varint(n: Column) -> Column:
-    """Avro variable-length encoding of a non-negative long (already zig-zagged)."""
-    n = n.cast("long")
-    nbytes = F.lit(1)
-    for k in range(1, 9):
-        nbytes = F.when(n >= F.lit(1 << (7 * k)), F.lit(k + 1)).otherwise(nbytes)
-    digits = F.transform(
-        F.sequence(F.lit(0), nbytes - 1),
-        lambda i: F.lpad(
-            F.hex(
-                F.call_function("shiftrightunsigned", n, (i * 7).cast("int")).bitwiseAND(F.lit(127)).bitwiseOR(F.when(i < nbytes - 1, F.lit(128)).otherwise(F.lit(0)))
-            ),
-            2,
-            "0",
-        ),
-    )
-    return F.unhex(F.array_join(digits, ""))
+def _byte(n: Column) -> Column:
+    return F.substring(F.lit(bytearray(range(256))), n.cast("int") + 1, F.lit(1))
 
 
 def _zigzag_len(n: Column) -> Column:
-    return _varint(n.cast("long") * 2)
+    """Avro variable-length encoding of a length: seven bits a byte, and a flag on all bytes but the last.
+
+    Spelled out for each size, since array functions would cost several calls for every byte.
+    """
+    n = n.cast("long") * 2
+    part = lambda i: F.shiftright(n, 7 * i).bitwiseAND(F.lit(127))
+    sizes = [F.concat(*(_byte(part(i).bitwiseOR(F.lit(128))) for i in range(last)), _byte(part(last))) for last in range(5)]
+    out = F.when(n < 128, sizes[0])
+    for last in range(1, 4):
+        out = out.when(n < 1 << 7 * (last + 1), sizes[last])
+    return out.when(n.isNotNull(), sizes[4])
 
 
 def _avro_bytes(b: Column) -> Column:
@@ -110,11 +105,14 @@ def encode_envelope(record: Column | None = None) -> Column:
     """Avro binary of one envelope; columns are read by name from ``record``
     (a struct) or from the row when ``record`` is None."""
     get = (lambda n: record[n]) if record is not None else F.col
-    parts = [_avro_string(get(n)) for n in REQUIRED_STRINGS]
-    parts += [_nullable(get(n), _avro_string(get(n))) for n in OPTIONAL_STRINGS]
+    nothing = F.unhex(F.lit(""))
+    # one small function for all texts: spelled out for each, they'd be too much code for the JVM to compile
+    required = F.aggregate(F.array(*map(get, REQUIRED_STRINGS)), nothing, lambda acc, s: F.concat(acc, _avro_string(s)))
+    optional = F.aggregate(F.array(*map(get, OPTIONAL_STRINGS)), nothing, lambda acc, s: F.concat(acc, _nullable(s, _avro_string(s))))
+    parts = [required, optional]
     parts.append(_nullable(get("isFirstInLogevent"), _avro_bool(get("isFirstInLogevent"))))
     fields = get("fields")
-    items = F.aggregate(fields, F.unhex(F.lit("")), lambda acc, f: F.concat(acc, _field(f)))
+    items = F.aggregate(fields, nothing, lambda acc, f: F.concat(acc, _field(f)))
     block = F.when(
         F.size(fields) == 0, F.unhex(F.lit("00"))
     ).otherwise(F.concat(_zigzag_len(F.size(fields)), items, F.unhex(F.lit("00"))))

@@ -26,6 +26,16 @@ def test_reencode_is_byte_exact(spark):
     assert bytes(dec.select(encode_envelope().alias("v")).first().v) == MESSAGE
 
 
+def test_lengths_of_every_size_encode_without_array_functions(spark):
+    sizes = [0, 1, 63, 64, 8191, 8192, 1048575, 1048576]
+    record = decode_envelopes(_frame(spark, [MESSAGE])).drop("db")
+    long = record.crossJoin(spark.createDataFrame([(n,) for n in sizes], "n int")).withColumn("db", F.repeat(F.lit("d"), F.col("n")))
+    encoded = long.select("kafka_partition", F.col("n").cast("long").alias("kafka_offset"), encode_envelope().alias("value"))
+    back = decode_envelopes(encoded).select("kafka_offset", F.length("db"), "decode_error").collect()
+    assert sorted(map(tuple, back)) == [(n, n, None) for n in sizes]
+    assert "sequence(" not in encoded._jdf.queryExecution().analyzed().toString()
+
+
 def test_bad_messages_are_reported(spark):
     values = [None, b"", MESSAGE[:-3], MESSAGE + b"\x00", b"\x01\x02", MESSAGE.replace(b"\x00\x02\x64", b"\x04\x02\x64", 1)]
     errors = [r.decode_error for r in decode_envelopes(_frame(spark, values)).orderBy("kafka_offset").collect()]
