@@ -225,7 +225,7 @@ def snapshot_onto_existing_target(spark: SparkSession, folder: str) -> DataFrame
     newest = kd.for_target(land.replica_cells(), "crm", "accounts").agg(F.max("cell_ts")).collect()[0][0] or 0
     version = max(int(time.time() * 1000), int(newest) + 1)
     spec = cat.spec_for_frame(land.source_table("crm", "accounts"), "crm", "accounts", ("account_id",))
-    store.write_target("crm", "accounts", snapshot_events(land.source_table("crm", "accounts"), spec, seq=version), new_load("snapshot"))
+    write_snapshot(store, land.source_table("crm", "accounts"), spec, version)
     return store.live("crm", "accounts").select("row_key", "qualifier", "value")
 
 
