@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from cellmirror.functions.envelope import ENVELOPE_TYPE
-from cellmirror.operators.typed import merge_snapshot
+from cellmirror.functions.sqltypes import parse_text_value
+from cellmirror.operators.typed import merge_snapshot, retyped
 from cellmirror.sources.catalog import SourceColumn, TableSpec
 
 SPEC = TableSpec(
@@ -75,3 +76,11 @@ def test_composite_key_replica_matches_reference(spark, data_dir):
         got = typed_replica(land.source_table("crm", "contacts"), land.change_records(), land.catalog_columns(), "crm", "contacts")
         spark_only, ref_only = diff(got, str(folder), CONTACTS_STATE)
         assert not spark_only and not ref_only, (name, list(spark_only)[:2], list(ref_only)[:2])
+
+
+def test_the_text_of_a_time_parses_the_change_value_once(spark):
+    rows = spark.createDataFrame([(bytearray(b"2026-03-01 10:00:00.50"),), (bytearray(b"2026-02-30 10:00:00"),)], "raw binary")
+    value, _ = retyped(F.col("raw"), SourceColumn("at", "datetime", "datetime", 1))
+    assert [r.v and bytes(r.v) for r in rows.select(value.alias("v")).collect()] == [b"2026-03-01 10:00:00.5", None]
+    parses = lambda c: rows.select(c.alias("v"))._jdf.queryExecution().analyzed().toString().count("regexp_extract(")
+    assert parses(value) == parses(parse_text_value(F.col("raw"), "datetime")) > 0
