@@ -27,6 +27,8 @@ from cellmirror.sources.landing import Landing
 # source tables whose rows are landed as <db>_<table>.parquet
 LANDED_SOURCES = (("crm", "accounts"), ("crm", "contacts"), ("crm", "audit_trail"))
 FIRST_LOAD_SEQ = -1
+# source cells that a task compares with those of a target
+CELLS_PER_TASK = 250_000
 
 SourceReader = Callable[[cat.TableSpec], "DataFrame | None"]
 
@@ -237,9 +239,13 @@ def repair_mutations(live: DataFrame, source: DataFrame) -> DataFrame:
     than the live one (a missing cell counts as NULL), a ``delete`` for each
     live row that the source lacks.
     """
-    both = source.join(live.withColumnRenamed("value", "_live"), ["row_key", "qualifier"], "left")
+    # cells compress so well that parts of even size in bytes would hold very many of them to sort
+    parts, cell = source.count() // CELLS_PER_TASK + 1, ["row_key", "qualifier"]
+    known = live.withColumnRenamed("value", "_live").repartition(parts, *cell)
+    both = source.repartition(parts, *cell).join(known, cell, "left")
     puts = both.where(~F.col("value").eqNullSafe(F.col("_live"))).select(F.lit("put").alias("op"), "row_key", "qualifier", "value")
-    gone = live.select("row_key").distinct().join(source.select("row_key"), "row_key", "left_anti")
+    # a row's cells repeat its key, which compresses so well that one task would get the keys of very many rows
+    gone = live.select("row_key").distinct().join(source.select("row_key").distinct(), "row_key", "left_anti")
     empty = F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("binary").alias("value")
     return puts.unionByName(gone.select(F.lit("delete").alias("op"), "row_key", *empty))
 
@@ -248,8 +254,10 @@ def repair_target(store: KeyedStore, namespace: str, table: str, source: DataFra
     """Bring one target in line with ``source`` cells by writing only what differs; return the mutations."""
     events = store.events(namespace, table)
     path = work_dir(store.spark, "repair")
-    repair_mutations(store.live(namespace, table).select("row_key", "qualifier", "value"), source).write.parquet(path)
-    mutations = store.spark.read.parquet(path)
+    # written down, as both the cells and the keys of live rows are compared
+    store.live(namespace, table).select("row_key", "qualifier", "value").write.parquet(f"{path}/live")
+    repair_mutations(store.spark.read.parquet(f"{path}/live"), source).write.parquet(f"{path}/mutations")
+    mutations = store.spark.read.parquet(f"{path}/mutations")
     newest = events.agg(F.max("version.seq")).first()[0] or 0
     version = F.lit(max(int(time.time() * 1000), newest + 1)).cast("long")
     kind = F.when(F.col("op") == "put", PUT).otherwise(DELETE_ROW)

@@ -62,3 +62,12 @@ def test_a_group_starts_at_its_commits(spark):
     starts = topic.starting_offsets_json(commits, "g", messages)
     assert json.loads(starts) == {"changes": {"0": -1, "1": 4, "2": -1}}
     assert sorted((r.kafka_partition, r.kafka_offset) for r in from_offsets(messages, starts).collect()) == [(1, 4), (1, 5)]
+
+
+def test_repair_compares_a_bounded_number_of_cells_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(sn, "CELLS_PER_TASK", 50)
+    cells = spark.range(600).select(F.col("id").cast("string").cast("binary").alias("row_key"), F.lit("a").alias("qualifier"), F.lit(b"x").alias("value"))
+    puts = sn.repair_mutations(cells.where("row_key > X'35'"), cells).where("op = 'put'")
+    per_task = [r["count"] for r in puts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == cells.where("row_key <= X'35'").count()
+    assert len(per_task) > 8
